@@ -116,7 +116,7 @@ def truthy_text(x: ColumnOrName) -> Column:
     number that truncates to non-zero; false otherwise, null included.
     """
     t = F.lower(F.trim(col(x).cast("string")))
-    as_num = F.try_cast(t, "double")
+    as_num = t.try_cast("double")
     numeric_true = F.coalesce(
         F.when(F.isnan(as_num), F.lit(False)).otherwise(F.abs(as_num) >= 1.0), F.lit(False))
     return F.coalesce(t.isin("1", "true", "yes", "y"), F.lit(False)) | numeric_true

@@ -127,3 +127,26 @@ def grouped_medians(df: DataFrame, group_cols: Sequence[str], value_cols: Sequen
     q = grouped_quantiles(stacked, [*group_cols, "_measure"], "_value", [0.5], num_partitions)
     return (q.groupBy(*group_cols).pivot("_measure", list(value_cols)).agg(F.first("value"))
             .select(*group_cols, *[F.col(c).alias(prefix + c) for c in value_cols]))
+
+
+def segmented_running_sum(df: DataFrame, segment_cols: Sequence[str], order_cols: Sequence[str],
+                          value_col: str, out_col: str, block_rows: int = 1 << 20,
+                          num_partitions: int | None = None) -> DataFrame:
+    """Inclusive running sum of ``value_col`` within each segment, in ``order_cols`` order.
+
+    A plain window per segment puts a whole segment in one task; a hot segment
+    (a pooled account) would then dominate the job. Here rows are globally
+    ranked, cut into blocks of at most ``block_rows`` consecutive rows, and
+    summed in two levels: a window per (segment, block), bounded in size,
+    plus the running total of the earlier blocks of the same segment, taken
+    from the (much smaller) table of block totals.
+    """
+    ranked = global_rank(df, [*segment_cols, *order_cols], "_r", num_partitions)
+    with_block = ranked.withColumn("_blk", F.floor((F.col("_r") - 1) / F.lit(block_rows)).cast("long"))
+    totals = with_block.groupBy(*segment_cols, "_blk").agg(F.sum(value_col).alias("_bt"))
+    earlier = Window.partitionBy(*segment_cols).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*segment_cols, "_blk", F.coalesce(F.sum("_bt").over(earlier), F.lit(0)).alias("_bo"))
+    inside = Window.partitionBy(*segment_cols, "_blk").orderBy("_r").rowsBetween(Window.unboundedPreceding, 0)
+    return (with_block.join(offsets, [*segment_cols, "_blk"])
+            .withColumn(out_col, F.col("_bo") + F.sum(value_col).over(inside))
+            .drop("_r", "_blk", "_bo"))
