@@ -151,3 +151,41 @@ def listed_benchmarks(statements: DataFrame) -> DataFrame:
     medians = grouped_medians(kept, ["industry"], LISTED_MEASURES)
     return companies.join(medians, "industry", "left").select(
         "industry", "companies", *[f"median_{m}" for m in LISTED_MEASURES])
+
+
+def _blend(x, bench, lo: float, hi: float) -> F.Column:
+    """Halfway to the benchmark, clipped; with no benchmark the measure is left as it is."""
+    from lendlens.functions.exprs import clip, lit_double
+    return F.when(bench.isNull(), x).otherwise(clip((x + bench) / lit_double(2.0), lo, hi))
+
+
+def blend_measures(df: DataFrame) -> DataFrame:
+    """Nine borrower measures blended with their industry benchmarks, as ``blended_*`` columns.
+
+    Expects the borrower's FY0 statement and ratios, bank and underwriting
+    measures, the listed-company medians and margin of its own industry, and
+    the transaction and invoice benchmark rows chosen with fallbacks.
+    """
+    from lendlens.functions.exprs import lit_double
+    c = F.col
+    margin_bench = F.coalesce(c("median_ebitda_margin"), c("ebitda_margin_pct_latest") / lit_double(100.0))
+    out = df.withColumn("blended_ebitda_margin", _blend(c("ebitda_margin"), margin_bench, 0.03, 0.35))
+    debt_bench = c("median_debt_to_ebitda") * F.greatest(c("blended_ebitda_margin"), lit_double(0.05))
+    debtor_days = safe_div("debtors", "revenue") * lit_double(365.0)
+    delay_bench = F.greatest(c("median_delay_days") + lit_double(30.0), lit_double(15.0))
+    return out.withColumns({
+        "blended_debt_to_revenue": _blend(safe_div("total_debt", "revenue"), debt_bench, 0.08, 0.55),
+        "blended_debtor_days": _blend(debtor_days, delay_bench, 20.0, 95.0),
+        "blended_current_ratio": _blend(c("current_ratio"), c("median_current_ratio"), 0.90, 1.80),
+        "blended_turnover_volatility": _blend(c("credit_turnover_cv"), c("median_credit_cv"), 0.03, 0.30),
+        "blended_top_5_debtor_share": _blend(c("top_5_debtor_concentration_pct"), c("top_customer_share"),
+                                             0.10, 0.90),
+        "blended_aged_receivables": _blend(c("aged_receivables_90dpd_pct"), c("severe_late_rate"), 0.0, 0.45),
+        "blended_dilution": _blend(c("dilution_pct"), c("dilution_rate"), 0.0, 0.20),
+        "blended_card_cash_advance": _blend(c("card_cash_advance_pct"), c("median_cash_advance_rate"), 0.0, 0.45),
+    })
+
+
+BLEND_COLUMNS = ("blended_ebitda_margin", "blended_debt_to_revenue", "blended_debtor_days", "blended_current_ratio",
+                 "blended_turnover_volatility", "blended_top_5_debtor_share", "blended_aged_receivables",
+                 "blended_dilution", "blended_card_cash_advance")
