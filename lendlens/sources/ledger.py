@@ -61,28 +61,44 @@ class LedgerIngest:
     quarantine: DataFrame
 
 
-def ingest_ledger(raw: DataFrame) -> LedgerIngest:
-    """Split the feed into clean transactions (one per txn_id) and quarantined lines with a reason."""
-    once = raw.dropDuplicates(["txn_id"])
+def standardise_lines(raw: DataFrame) -> DataFrame:
+    """Validate and standardise every line (a pure projection, usable on a stream).
+
+    Adds ``_reason`` (null for a valid line) and the standardised columns;
+    invalid lines keep their raw text so that they can be quarantined.
+    """
     t_amount = F.trim(F.col("amount"))
     txn_time = parse_timestamp_text(F.col("transaction_date"))
     amount_ok = F.coalesce(t_amount.rlike(PLAIN_DECIMAL), F.lit(False))
     reason = (F.when(txn_time.isNull(), F.lit("invalid transaction_date"))
               .when(~amount_ok, F.lit("invalid amount")))
-    checked = once.withColumns({"txn_time": txn_time, "_reason": reason})
+    signed = signed_amount(t_amount.try_cast("double"), F.col("direction"))
+    return raw.withColumns({"txn_time": txn_time, "_reason": reason}).withColumns({
+        "_amount": F.when(F.col("_reason").isNull(), signed),
+        "_account_id": F.coalesce(F.col("account_id"), F.lit(POOLED_PROXY)),
+        "_failed": contains_any(F.col("status"), FAILED_WORDS),
+        "_cash_advance": contains_any(F.col("category"), CASH_ADVANCE_WORDS),
+        "_industry": canonical_or_all(F.col("industry")),
+    })
+
+
+def clean_lines(checked: DataFrame) -> DataFrame:
+    """The valid lines of ``standardise_lines`` in the clean-transaction layout."""
     valid = checked.where(F.col("_reason").isNull())
-    amount = signed_amount(F.trim(F.col("amount")).try_cast("double"), F.col("direction"))
-    clean = valid.withColumn("amount", amount).withColumns({
-        "account_id": F.coalesce(F.col("account_id"), F.lit(POOLED_PROXY)),
-        "credit": F.greatest(F.col("amount"), F.lit(0.0)),
-        "debit": F.greatest(-F.col("amount"), F.lit(0.0)),
-        "failed": contains_any(F.col("status"), FAILED_WORDS),
-        "cash_advance": contains_any(F.col("category"), CASH_ADVANCE_WORDS),
-        "industry": canonical_or_all(F.col("industry")),
-    }).select(*CLEAN_COLUMNS)
+    return valid.select(
+        "txn_id", F.col("_account_id").alias("account_id"), "txn_time", F.col("_amount").alias("amount"),
+        F.greatest(F.col("_amount"), F.lit(0.0)).alias("credit"),
+        F.greatest(-F.col("_amount"), F.lit(0.0)).alias("debit"),
+        F.col("_failed").alias("failed"), F.col("_cash_advance").alias("cash_advance"),
+        F.col("_industry").alias("industry"), "balance", "posted_at", "source_file")
+
+
+def ingest_ledger(raw: DataFrame) -> LedgerIngest:
+    """Split the feed into clean transactions (one per txn_id) and quarantined lines with a reason."""
+    checked = standardise_lines(raw.dropDuplicates(["txn_id"]))
     quarantine = checked.where(F.col("_reason").isNotNull()).select(
-        *[c for c in raw.columns], F.col("_reason").alias("reason"))
-    return LedgerIngest(clean, quarantine)
+        *raw.columns, F.col("_reason").alias("reason"))
+    return LedgerIngest(clean_lines(checked), quarantine)
 
 
 def running_balance(clean: DataFrame) -> DataFrame:
