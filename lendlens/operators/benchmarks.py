@@ -27,22 +27,43 @@ def sum_money(c) -> F.Column:
     return F.sum(cents(c)) / 100.0
 
 
+MONTHLY_KEYS = ("industry", "account_id", "month")
+# Additive partial sums behind one monthly cash-flow row: money in cents, counts, balance sum and count.
+MONTHLY_PARTIALS = ("credit_cents", "debit_cents", "failed_events", "cash_advances", "txn_count",
+                    "balance_cents", "balance_count")
+
+
+def monthly_partials(txns: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """Additive per-(industry, account_id, month) sums of transactions with a ``running_balance``.
+
+    ``extra_keys`` keeps a finer grain (a stream keeps one set of partials per
+    feed file); summing partials over it and calling ``finish_monthly`` gives
+    the same result as aggregating the transactions at once.
+    """
+    bal_cents = F.rint(F.col("running_balance") * 100.0).cast("long")
+    return (txns.withColumn("month", F.date_format(F.col("txn_time"), "yyyy-MM"))
+            .groupBy(*extra_keys, *MONTHLY_KEYS)
+            .agg(F.sum(cents("credit")).alias("credit_cents"), F.sum(cents("debit")).alias("debit_cents"),
+                 F.count_if(F.col("failed")).alias("failed_events"),
+                 F.count_if(F.col("cash_advance")).alias("cash_advances"),
+                 F.count(F.lit(1)).alias("txn_count"),
+                 F.sum(bal_cents).alias("balance_cents"), F.count("running_balance").alias("balance_count")))
+
+
+def finish_monthly(partials: DataFrame) -> DataFrame:
+    """Monthly cash-flow rows from partial sums already at (industry, account_id, month) grain."""
+    return partials.select(
+        *MONTHLY_KEYS,
+        (F.col("credit_cents") / 100.0).alias("credits"), (F.col("debit_cents") / 100.0).alias("debits"),
+        ((F.col("credit_cents") - F.col("debit_cents")) / 100.0).alias("net_cash"),
+        "failed_events", "cash_advances", "txn_count",
+        F.when(F.col("balance_count") > 0,
+               F.col("balance_cents") / F.col("balance_count") / 100.0).alias("mean_balance"))
+
+
 def account_monthly_cashflow(txns: DataFrame) -> DataFrame:
     """Per (industry, account_id, month): flows, event counts and mean balance."""
-    month = F.date_format(F.col("txn_time"), "yyyy-MM")
-    bal_cents = F.rint(F.col("running_balance") * 100.0).cast("long")
-    agg = (txns.withColumn("month", month)
-           .groupBy("industry", "account_id", "month")
-           .agg(F.sum(cents("credit")).alias("_c"), F.sum(cents("debit")).alias("_d"),
-                F.count_if(F.col("failed")).alias("failed_events"),
-                F.count_if(F.col("cash_advance")).alias("cash_advances"),
-                F.count(F.lit(1)).alias("txn_count"),
-                F.sum(bal_cents).alias("_b"), F.count("running_balance").alias("_nb")))
-    return agg.select("industry", "account_id", "month",
-                      (F.col("_c") / 100.0).alias("credits"), (F.col("_d") / 100.0).alias("debits"),
-                      ((F.col("_c") - F.col("_d")) / 100.0).alias("net_cash"),
-                      "failed_events", "cash_advances", "txn_count",
-                      F.when(F.col("_nb") > 0, F.col("_b") / F.col("_nb") / 100.0).alias("mean_balance"))
+    return finish_monthly(monthly_partials(txns))
 
 
 def account_conduct(monthly: DataFrame) -> DataFrame:
