@@ -384,4 +384,5 @@ def stratified_split(spark, data_dir, seed: int = sc.DEFAULT_SEED):
     """Every labelled borrower tagged train or test, 30% of each default class in test."""
     labels = _t(spark, data_dir, "default_flags").select(
         "borrower_id", F.col("default_12m").cast("int").alias("default_12m"))
-    return sc.stratified_split(labels, "borrower_id", "default_12m", seed)
+    return sc.stratified_split(labels, "borrower_id", "default_12m", seed).select(
+        "borrower_id", "default_12m", "data_split")

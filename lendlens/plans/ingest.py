@@ -338,3 +338,187 @@ def precomputed_benchmark_scan(spark, data_dir, precomputed_dir: str | None = No
         except Exception:  # an unreadable ready-made table falls through to the raw records
             pass
     return txn_benchmarks(spark, data_dir).withColumn("benchmark_source", F.lit("raw_records"))
+
+
+# --- plain SQL statements of the ingest results ---------------------------------
+# Written directly from the rules above for DuckDB over the raw tables (each
+# registered as a view under its name); the tests compare the Spark jobs with them.
+
+def _sql_clean_industry(c: str) -> str:
+    return (f"trim(regexp_replace(regexp_replace(replace(lower({c}), '&', ' and '), '[-/,]', ' ', 'g'), "
+            r"'[\s\p{Z}\x{85}\x{0B}\x{1C}-\x{1F}]+', ' ', 'g'))")
+
+
+# The nine canonical industries and the accepted aliases, as (spelling, canonical name).
+_SQL_CANON = (
+    "canon AS (SELECT " + _sql_clean_industry("spelling") + " AS k, canonical FROM (VALUES "
+    "('Accommodation and Food Services', 'Accommodation and Food Services'), "
+    "('Agriculture, Forestry and Fishing', 'Agriculture, Forestry and Fishing'), "
+    "('Construction - Trade Services', 'Construction - Trade Services'), "
+    "('Health Care and Social Assistance', 'Health Care and Social Assistance'), "
+    "('Manufacturing', 'Manufacturing'), "
+    "('Professional, Scientific and Technical Services', 'Professional, Scientific and Technical Services'), "
+    "('Retail Trade', 'Retail Trade'), "
+    "('Transport, Postal and Warehousing', 'Transport, Postal and Warehousing'), "
+    "('Wholesale Trade', 'Wholesale Trade'), "
+    "('construction', 'Construction - Trade Services'), "
+    "('construction engineering and mining', 'Construction - Trade Services'), "
+    "('health care', 'Health Care and Social Assistance'), "
+    "('retail', 'Retail Trade'), "
+    "('transport and logistics', 'Transport, Postal and Warehousing'), "
+    "('transport logistics', 'Transport, Postal and Warehousing'), "
+    "('wholesale and distribution', 'Wholesale Trade')) t(spelling, canonical))")
+
+
+def _sql_has(c: str, words: tuple[str, ...]) -> str:
+    return "coalesce(" + " OR ".join(f"contains(lower({c}), '{w}')" for w in words) + ", false)"
+
+
+INDUSTRY_CANONICALISE_SQL = f"""
+WITH {_SQL_CANON},
+raw AS (SELECT industry AS raw_industry FROM fin_statements UNION SELECT industry FROM ledger_txns
+        UNION SELECT industry FROM invoices UNION SELECT industry_name FROM industry_scores)
+SELECT raw_industry, canon.canonical AS industry
+FROM raw LEFT JOIN canon ON canon.k = {_sql_clean_industry("raw.raw_industry")}
+"""
+
+_SQL_LEDGER_CTE = f"""
+{_SQL_CANON},
+lines AS (SELECT DISTINCT * FROM ledger_txns),
+parsed AS (
+  SELECT *, trim(transaction_date) AS td, trim(amount) AS ta, lower(direction) AS d FROM lines),
+checked AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(td, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+           THEN try_strptime(td, '%Y-%m-%d %H:%M:%S')
+         WHEN regexp_full_match(td, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN try_strptime(td, '%Y-%m-%d') END AS tt,
+    coalesce(regexp_full_match(ta, '[+-]?\\d+(\\.\\d+)?'), false) AS amount_ok
+  FROM parsed),
+clean AS (
+  SELECT txn_id, coalesce(account_id, 'portfolio_proxy') AS account_id, tt AS txn_time,
+    CASE WHEN {_sql_has("d", ("debit", "dr", "withdrawal", "purchase", "outflow", "payment made"))}
+           THEN -abs(CAST(ta AS DOUBLE))
+         WHEN {_sql_has("d", ("credit", "cr", "deposit", "inflow", "payment received"))}
+           THEN abs(CAST(ta AS DOUBLE))
+         ELSE CAST(ta AS DOUBLE) END AS amount,
+    {_sql_has("status", ("declin", "fail", "reject", "reverse"))} AS failed,
+    {_sql_has("category", ("cash advance", "atm", "cash withdrawal", "cashout"))} AS cash_advance,
+    coalesce(canon.canonical, 'All Industries') AS industry, balance, posted_at, source_file
+  FROM checked LEFT JOIN canon ON canon.k = {_sql_clean_industry("checked.industry")}
+  WHERE tt IS NOT NULL AND amount_ok),
+nobal AS (SELECT source_file FROM clean GROUP BY source_file HAVING count(balance) = 0),
+with_balance AS (
+  SELECT clean.*,
+    CASE WHEN source_file IN (SELECT source_file FROM nobal)
+           THEN sum(amount) OVER (PARTITION BY source_file, account_id ORDER BY txn_time, txn_id
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         ELSE balance END AS running_balance
+  FROM clean),
+monthly AS (
+  SELECT industry, account_id, strftime(txn_time, '%Y-%m') AS month,
+    sum(greatest(amount, 0)) AS credits, sum(greatest(-amount, 0)) AS debits,
+    sum(greatest(amount, 0)) - sum(greatest(-amount, 0)) AS net_cash,
+    count(*) FILTER (WHERE failed) AS failed_events, count(*) FILTER (WHERE cash_advance) AS cash_advances,
+    count(*) AS txn_count, avg(running_balance) AS mean_balance
+  FROM with_balance GROUP BY ALL)
+"""
+
+LEDGER_INGEST_SQL = f"""
+WITH {_SQL_LEDGER_CTE}
+SELECT txn_id, account_id, txn_time, amount, greatest(amount, 0) AS credit, greatest(-amount, 0) AS debit,
+  failed, cash_advance, industry, balance, posted_at, source_file
+FROM clean
+"""
+
+RUNNING_BALANCE_SQL = f"""
+WITH {_SQL_LEDGER_CTE}
+SELECT txn_id, source_file, account_id, txn_time, running_balance FROM with_balance
+"""
+
+ACCOUNT_MONTHLY_CASHFLOW_SQL = f"""
+WITH {_SQL_LEDGER_CTE}
+SELECT * FROM monthly
+"""
+
+ACCOUNT_CONDUCT_SQL = f"""
+WITH {_SQL_LEDGER_CTE}
+SELECT industry, account_id, count(*) AS months, avg(credits) AS mean_monthly_credits,
+  avg(debits) AS mean_monthly_debits, count(*) FILTER (WHERE net_cash < 0) AS negative_net_months,
+  count(*) FILTER (WHERE failed_events > 0) / count(*) AS failed_month_share,
+  count(*) FILTER (WHERE cash_advances > 0) / count(*) AS cash_advance_month_share,
+  CASE WHEN avg(credits) = 0 THEN 0.0 ELSE stddev_pop(credits) / avg(credits) END AS credit_cv
+FROM monthly GROUP BY industry, account_id
+"""
+
+_SQL_INVOICE_CTE = f"""
+{_SQL_CANON},
+versions AS (SELECT DISTINCT * FROM invoices),
+counted AS (SELECT *, count(*) OVER (PARTITION BY invoice_id) AS versions,
+                   row_number() OVER (PARTITION BY invoice_id ORDER BY updated_at DESC) AS rn FROM versions),
+latest AS (SELECT * FROM counted WHERE rn = 1),
+typed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(trim(due_date), '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+         THEN CAST(try_strptime(trim(due_date), '%Y-%m-%d') AS DATE) END AS due,
+    CASE WHEN regexp_full_match(trim(payment_date), '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+         THEN CAST(try_strptime(trim(payment_date), '%Y-%m-%d') AS DATE) END AS paid
+  FROM latest),
+kept AS (
+  SELECT invoice_id, seller_borrower_id, coalesce(customer_id, 'portfolio_proxy') AS customer_id, invoice_amount,
+    due AS due_date, paid AS payment_date, status,
+    CAST(coalesce(paid - due, 0) AS INTEGER) AS delay_days,
+    {_sql_has("status", ("credit", "revers", "cancel", "adjust"))}
+      OR {_sql_has("type", ("credit", "adjust", "return"))} AS dilution,
+    coalesce(canon.canonical, 'All Industries') AS industry, versions, updated_at
+  FROM typed LEFT JOIN canon ON canon.k = {_sql_clean_industry("typed.industry")}
+  WHERE invoice_amount IS NOT NULL AND due IS NOT NULL)
+"""
+
+INVOICE_INGEST_SQL = f"""
+WITH {_SQL_INVOICE_CTE}
+SELECT invoice_id, seller_borrower_id, customer_id, invoice_amount, due_date, payment_date, status, delay_days,
+  delay_days > 0 AS late, delay_days > 90 AS severe, dilution, industry, versions, updated_at
+FROM kept
+"""
+
+CUSTOMER_CONCENTRATION_SQL = f"""
+WITH {_SQL_INVOICE_CTE},
+per_customer AS (SELECT industry, customer_id, sum(invoice_amount) AS v FROM kept GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY industry ORDER BY v DESC, customer_id) AS rn,
+                  sum(v) OVER (PARTITION BY industry) AS total_value FROM per_customer)
+SELECT industry, total_value, customer_id AS top_customer,
+  CASE WHEN total_value = 0 THEN NULL ELSE v / total_value END AS top_customer_share
+FROM ranked WHERE rn = 1
+"""
+
+STATEMENT_INGEST_SQL = f"""
+WITH {_SQL_CANON},
+ranked AS (SELECT *, count(*) OVER (PARTITION BY borrower_id, period) AS versions,
+                  row_number() OVER (PARTITION BY borrower_id, period ORDER BY received_at DESC, statement_id DESC)
+                    AS rn FROM fin_statements)
+SELECT borrower_id, period, statement_id, fiscal_year, received_at, canon.canonical AS canonical_industry, versions
+FROM ranked LEFT JOIN canon ON canon.k = {_sql_clean_industry("ranked.industry")}
+WHERE rn = 1
+"""
+
+
+def _sql_flag(c: str) -> str:
+    t = f"lower(trim({c}))"
+    return (f"coalesce({t} IN ('1', 'true', 'yes', 'y') OR "
+            f"coalesce(abs(trunc(try_cast({t} AS DOUBLE))) >= 1 AND NOT isnan(try_cast({t} AS DOUBLE)), false), "
+            f"false)")
+
+
+BUREAU_LATEST_REPORT_SQL = f"""
+WITH ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY borrower_id) AS reports,
+         row_number() OVER (PARTITION BY borrower_id ORDER BY pulled_at DESC, report_id DESC) AS rn
+  FROM bureau_reports)
+SELECT borrower_id, report_id, pulled_at, bureau_score, commercial_defaults_24m, recent_credit_inquiries_6m,
+  days_beyond_terms_avg, {_sql_flag("tax_arrears_flag")} AS tax_arrears,
+  {_sql_flag("writs_judgements_flag")} AS writs_judgements,
+  {_sql_flag("external_administration_flag")} AS external_administration,
+  {_sql_flag("director_adverse_history_flag")} AS director_adverse_history,
+  coalesce(tax_arrears_flag = 'No', false) AS tax_arrears_clear, reports
+FROM ranked WHERE rn = 1
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -48,6 +49,11 @@ def _close(a, b, rel=1e-9, abs_=1e-9) -> bool:
     a, b = _norm(a), _norm(b)
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, datetime.date) and isinstance(b, datetime.date):
+        if isinstance(a, datetime.datetime) != isinstance(b, datetime.datetime):
+            a = a.date() if isinstance(a, datetime.datetime) else a
+            b = b.date() if isinstance(b, datetime.datetime) else b
+        return a == b
     if isinstance(a, bool) or isinstance(b, bool):
         return bool(a) == bool(b)
     if isinstance(a, (int, float)) and isinstance(b, (int, float)):
