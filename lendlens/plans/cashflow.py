@@ -386,3 +386,102 @@ def stratified_split(spark, data_dir, seed: int = sc.DEFAULT_SEED):
         "borrower_id", F.col("default_12m").cast("int").alias("default_12m"))
     return sc.stratified_split(labels, "borrower_id", "default_12m", seed).select(
         "borrower_id", "default_12m", "data_split")
+
+
+# --- plain SQL statements of the borrower features ---------------------------------
+# Written directly from the rules for DuckDB over the raw tables; the tests compare the jobs with them.
+
+_SQL_LATEST_STATEMENTS = """
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY borrower_id, period
+                                              ORDER BY received_at DESC, statement_id DESC) AS rn
+                 FROM fin_statements) WHERE rn = 1),
+ratios AS (
+  SELECT *,
+    ebitda / nullif(revenue, 0) AS ebitda_margin, ebit / nullif(revenue, 0) AS ebit_margin,
+    operating_cash_flow / nullif(revenue, 0) AS ocf_margin,
+    (operating_cash_flow - capex - dividends) / nullif(revenue, 0) AS free_cash_flow_margin,
+    requested_limit / nullif(revenue, 0) AS requested_limit_to_revenue,
+    total_debt / nullif(ebitda, 0) AS debt_to_ebitda,
+    total_debt / nullif(operating_cash_flow, 0) AS debt_to_cashflow,
+    current_assets / nullif(current_liabilities, 0) AS current_ratio,
+    (cash + debtors) / nullif(current_liabilities, 0) AS quick_ratio,
+    ebit / nullif(interest_expense, 0) AS icr,
+    operating_cash_flow / nullif(interest_expense + scheduled_principal, 0) AS dscr,
+    ebitda / nullif(interest_expense + lease_expense + tax_expense + scheduled_principal, 0) AS fccr,
+    current_assets - current_liabilities AS working_capital,
+    operating_cash_flow - capex - dividends AS free_cash_flow,
+    net_worth - intangibles AS tangible_net_worth
+  FROM latest)
+"""
+
+FINANCIAL_RATIOS_SQL = f"""
+WITH {_SQL_LATEST_STATEMENTS}
+SELECT borrower_id, period, ebitda_margin, ebit_margin, ocf_margin, free_cash_flow_margin,
+  requested_limit_to_revenue, debt_to_ebitda, debt_to_cashflow, current_ratio, quick_ratio, icr, dscr, fccr,
+  working_capital, free_cash_flow, tangible_net_worth
+FROM ratios
+"""
+
+TREND_FEATURES_SQL = f"""
+WITH {_SQL_LATEST_STATEMENTS},
+placed AS (SELECT *, CAST(row_number() OVER (PARTITION BY borrower_id ORDER BY fiscal_year, period) AS DOUBLE)
+                     AS pos FROM ratios),
+agg AS (
+  SELECT borrower_id, count(*) AS periods, arg_min_null(revenue, pos) AS first_rev, arg_max_null(revenue, pos) AS last_rev,
+    CASE WHEN count(ebitda_margin) >= 2 THEN regr_slope(ebitda_margin, pos) END AS ebitda_margin_slope,
+    CASE WHEN count(operating_cash_flow) >= 2 THEN regr_slope(operating_cash_flow, pos) END AS ocf_slope,
+    CASE WHEN count(debt_to_ebitda) >= 2 THEN regr_slope(debt_to_ebitda, pos) END AS debt_to_ebitda_slope,
+    CASE WHEN count(dscr) >= 2 THEN regr_slope(dscr, pos) END AS dscr_slope
+  FROM placed GROUP BY borrower_id)
+SELECT borrower_id, periods,
+  CASE WHEN first_rev IS NULL OR first_rev <= 0 THEN 0.0
+       WHEN last_rev IS NOT NULL THEN
+         CASE WHEN last_rev >= 0 THEN sqrt(last_rev / first_rev) - 1 ELSE CAST('nan' AS DOUBLE) END
+  END AS revenue_cagr_2y,
+  ebitda_margin_slope, ocf_slope, debt_to_ebitda_slope, dscr_slope
+FROM agg
+"""
+
+BANK_STATEMENT_SUMMARY_SQL = """
+WITH months AS (SELECT DISTINCT * FROM bank_months),
+agg AS (
+  SELECT borrower_id, count(*) AS bank_statement_months, avg(monthly_credits) AS avg_monthly_credits,
+    avg(monthly_debits) AS avg_monthly_debits, avg(end_balance) AS avg_end_balance,
+    min(end_balance) AS min_end_balance,
+    count(*) FILTER (WHERE net_cash_movement < 0) AS months_negative_net_cash,
+    count(*) FILTER (WHERE end_balance < 0) AS months_overdrawn,
+    sum(unpaid_direct_debits) AS unpaid_direct_debits_12m, sum(nsf_count) AS nsf_count_12m,
+    stddev_samp(monthly_credits) AS credit_sd, max(utilisation_pct) AS peak_utilisation
+  FROM months GROUP BY borrower_id)
+SELECT *,
+  coalesce(credit_sd / nullif(avg_monthly_credits, 0), 0.0) AS credit_turnover_cv,
+  coalesce(avg_end_balance / nullif(avg_monthly_credits, 0), 0.0) AS avg_end_balance_to_turnover,
+  CASE WHEN months_overdrawn <= 1 AND nsf_count_12m = 0 THEN 'Green'
+       WHEN months_overdrawn <= 3 AND nsf_count_12m <= 2 THEN 'Amber' ELSE 'Red' END AS conduct_flag
+FROM agg
+"""
+
+FLOORED_BALANCE_SQL = f"""
+WITH RECURSIVE {_SQL_LATEST_STATEMENTS},
+terms AS (
+  SELECT borrower_id, requested_limit AS lim,
+    greatest(0.55 * coalesce(cash, 0.0), 0.02 * requested_limit) AS b0,
+    CASE WHEN facility_type = 'Business Overdraft' THEN -requested_limit ELSE -0.10 * requested_limit END AS fl
+  FROM latest WHERE period = 'FY0'),
+months AS (
+  SELECT DISTINCT m.borrower_id, m.month_index, m.net_cash_movement,
+    row_number() OVER (PARTITION BY m.borrower_id ORDER BY m.month_index) AS step
+  FROM (SELECT DISTINCT borrower_id, month_index, net_cash_movement FROM bank_months) m
+  JOIN terms t ON t.borrower_id = m.borrower_id),
+roll(borrower_id, step, month_index, bal) AS (
+  SELECT m.borrower_id, m.step, m.month_index, greatest(t.b0 + m.net_cash_movement, t.fl)
+  FROM months m JOIN terms t USING (borrower_id) WHERE m.step = 1
+  UNION ALL
+  SELECT m.borrower_id, m.step, m.month_index, greatest(r.bal + m.net_cash_movement, t.fl)
+  FROM roll r JOIN months m ON m.borrower_id = r.borrower_id AND m.step = r.step + 1
+  JOIN terms t ON t.borrower_id = r.borrower_id)
+SELECT r.borrower_id, r.month_index, r.bal AS floored_balance,
+  CASE WHEN t.lim = 0 THEN 0.0 ELSE greatest(-r.bal, 0) / t.lim END AS utilisation
+FROM roll r JOIN terms t USING (borrower_id)
+"""
