@@ -485,3 +485,26 @@ SELECT r.borrower_id, r.month_index, r.bal AS floored_balance,
   CASE WHEN t.lim = 0 THEN 0.0 ELSE greatest(-r.bal, 0) / t.lim END AS utilisation
 FROM roll r JOIN terms t USING (borrower_id)
 """
+
+ELIGIBLE_RECEIVABLES_SQL = """
+SELECT borrower_id, share AS borrowing_base_share, share * debtor_book_value AS borrowing_base
+FROM (SELECT borrower_id, debtor_book_value,
+        CASE WHEN top_5_debtor_concentration_pct IS NOT NULL AND aged_receivables_90dpd_pct IS NOT NULL
+               AND dilution_pct IS NOT NULL
+             THEN least(greatest(0.88 - 0.20 * top_5_debtor_concentration_pct - 0.45 * aged_receivables_90dpd_pct
+                                 - 0.30 * dilution_pct, 0.35), 0.92) END AS share
+      FROM underwriting)
+"""
+
+POLICY_GAP_FEATURES_SQL = """
+SELECT borrower_id,
+  coalesce(greatest((30 - clean_down_days_12m) / 30, 0), 0) AS clean_down_gap,
+  coalesce(greatest(0.60 - eligible_receivables_pct, 0), 0) + coalesce(greatest(aged_receivables_90dpd_pct - 0.15, 0), 0)
+    + coalesce(greatest(top_5_debtor_concentration_pct - 0.60, 0), 0) AS receivables_gap,
+  coalesce(greatest(card_utilisation_avg_pct - 0.85, 0), 0) + coalesce(greatest(card_cash_advance_pct - 0.20, 0), 0)
+    + coalesce(card_days_past_due_12m / 10, 0) AS card_gap,
+  coalesce(greatest(trade_cycle_days - 150, 0) / 150, 0) + coalesce(greatest(supplier_concentration_pct - 0.70, 0), 0)
+    + coalesce(documentary_discrepancies_12m / 10, 0) AS trade_gap,
+  coalesce(guarantee_call_flag, 0) + coalesce(greatest(2 - counterparty_strength_score, 0) / 2, 0) AS contingent_gap
+FROM underwriting
+"""

@@ -522,3 +522,69 @@ SELECT borrower_id, report_id, pulled_at, bureau_score, commercial_defaults_24m,
   coalesce(tax_arrears_flag = 'No', false) AS tax_arrears_clear, reports
 FROM ranked WHERE rn = 1
 """
+
+SCENARIO_TABLE_SCAN_SQL = """
+SELECT scenario, pd_multiplier, lgd_multiplier, ccf_multiplier, property_value_haircut, as_of_date, updated_at
+FROM (SELECT lower(trim(scenario)) AS scenario, pd_multiplier, lgd_multiplier, ccf_multiplier,
+             property_value_haircut, as_of_date, updated_at,
+             row_number() OVER (PARTITION BY lower(trim(scenario)) ORDER BY updated_at DESC, scenario DESC) AS rn
+      FROM downturn_overlays WHERE pd_multiplier IS NOT NULL)
+WHERE rn = 1
+"""
+
+_SQL_SCORE_SCAN_CTE = f"""
+{_SQL_CANON},
+named AS (SELECT canon.canonical AS industry, s.*
+          FROM industry_scores s LEFT JOIN canon ON canon.k = {_sql_clean_industry("s.industry_name")}),
+scan AS (
+  SELECT industry, classification_score, macro_score, industry_risk_score,
+    CASE WHEN risk_level IS NOT NULL THEN trim(risk_level)
+         WHEN industry_risk_score <= 2 THEN 'Low' WHEN industry_risk_score <= 2.75 THEN 'Medium'
+         WHEN industry_risk_score <= 3.5 THEN 'Elevated' ELSE 'High' END AS risk_level,
+    ebitda_margin_pct_latest, employment_yoy_growth_pct, demand_yoy_growth_pct, cash_rate_pct, updated_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY industry ORDER BY updated_at DESC, industry_name DESC) AS rn
+        FROM named WHERE industry IS NOT NULL AND industry_risk_score IS NOT NULL)
+  WHERE rn = 1)
+"""
+
+INDUSTRY_SCORE_SCAN_SQL = f"""
+WITH {_SQL_SCORE_SCAN_CTE}
+SELECT * FROM scan
+"""
+
+
+def _sql_macro_fill(c: str) -> str:
+    return (f"coalesce(scan.{c}, "
+            f"(SELECT n.{c} FROM named n WHERE n.industry = scan.industry AND n.{c} IS NOT NULL "
+            f"ORDER BY n.updated_at DESC LIMIT 1), "
+            f"(SELECT s.{c} FROM industry_scores s WHERE s.{c} IS NOT NULL ORDER BY s.updated_at LIMIT 1)) AS {c}")
+
+
+MACRO_ENRICH_SQL = f"""
+WITH {_SQL_SCORE_SCAN_CTE}
+SELECT industry, {_sql_macro_fill("macro_score")}, {_sql_macro_fill("employment_yoy_growth_pct")},
+  {_sql_macro_fill("demand_yoy_growth_pct")}, {_sql_macro_fill("cash_rate_pct")}
+FROM scan
+"""
+
+# Built-in industry overlay: classification, macro and final score with the risk level, per canonical industry.
+INDUSTRY_OVERLAY_SQL = f"""
+WITH {_SQL_SCORE_SCAN_CTE},
+defaults(industry, classification_score, macro_score, industry_risk_score, risk_level) AS (VALUES
+  ('Agriculture, Forestry and Fishing', 3.75, 3.20, 3.09, 'Elevated'),
+  ('Manufacturing', 3.75, 3.20, 3.09, 'Elevated'),
+  ('Retail Trade', 3.25, 3.20, 2.91, 'Medium'),
+  ('Wholesale Trade', 3.25, 3.20, 2.91, 'Medium'),
+  ('Accommodation and Food Services', 2.75, 2.60, 2.56, 'Medium'),
+  ('Construction - Trade Services', 2.75, 2.60, 2.56, 'Medium'),
+  ('Health Care and Social Assistance', 1.75, 2.80, 2.27, 'Medium'),
+  ('Professional, Scientific and Technical Services', 2.00, 2.40, 2.24, 'Medium'),
+  ('Transport, Postal and Warehousing', 2.25, 2.00, 2.20, 'Medium'))
+SELECT d.industry,
+  CAST(coalesce(s.classification_score, d.classification_score) AS DOUBLE) AS classification_score,
+  CAST(coalesce(s.macro_score, d.macro_score) AS DOUBLE) AS macro_score,
+  CAST(coalesce(s.industry_risk_score, d.industry_risk_score) AS DOUBLE) AS industry_risk_score,
+  coalesce(s.risk_level, d.risk_level) AS risk_level,
+  CASE WHEN s.industry IS NULL THEN 'default' ELSE 'upstream' END AS industry_overlay_source
+FROM defaults d LEFT JOIN scan s USING (industry)
+"""
