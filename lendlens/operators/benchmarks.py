@@ -151,10 +151,19 @@ def invoice_benchmarks(invoices: DataFrame) -> DataFrame:
                     "median_delay_days", "late_rate", "severe_late_rate", "dilution_rate", "top_customer_share"))
 
 
-def approx_invoice_customer_counts(invoices: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_invoice_customer_counts(invoices: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Exact invoice counts and sketched distinct customers per (industry, seller).
+
+    The DataSketches HLL sketch keeps a small group's customers as an exact
+    coupon list and switches to a fixed-size sketch (2^lg_config_k buckets,
+    about 0.8% standard error at 14) only once a group grows large, so a
+    seller with a handful of customers is counted exactly and a huge one in
+    bounded memory.
+    """
     return (invoices.groupBy("industry", "seller_borrower_id")
             .agg(F.count(F.lit(1)).alias("invoices"),
-                 F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).cast("double")
+                 .alias("approx_customers")))
 
 
 LISTED_MEASURES = ("revenue", "ebitda_margin", "ocf_margin", "current_ratio", "debt_to_ebitda")

@@ -588,3 +588,57 @@ SELECT d.industry,
   CASE WHEN s.industry IS NULL THEN 'default' ELSE 'upstream' END AS industry_overlay_source
 FROM defaults d LEFT JOIN scan s USING (industry)
 """
+
+TRANSACTION_BENCHMARKS_SQL = f"""
+WITH {_SQL_LEDGER_CTE},
+conduct AS (
+  SELECT industry, account_id, avg(credits) AS mean_monthly_credits, avg(debits) AS mean_monthly_debits,
+    count(*) FILTER (WHERE net_cash < 0) AS negative_net_months,
+    count(*) FILTER (WHERE failed_events > 0) / count(*) AS failed_month_share,
+    count(*) FILTER (WHERE cash_advances > 0) / count(*) AS cash_advance_month_share,
+    CASE WHEN avg(credits) = 0 THEN 0.0 ELSE stddev_pop(credits) / avg(credits) END AS credit_cv
+  FROM monthly GROUP BY industry, account_id)
+SELECT industry, count(*) AS account_count, count(*) AS transaction_record_count,
+  median(mean_monthly_credits) AS median_monthly_credits, median(mean_monthly_debits) AS median_monthly_debits,
+  median(CAST(negative_net_months AS DOUBLE)) AS median_negative_net_months,
+  median(failed_month_share) AS median_failed_month_share,
+  median(cash_advance_month_share) AS median_cash_advance_rate, median(credit_cv) AS median_credit_cv
+FROM conduct GROUP BY industry
+"""
+
+INVOICE_BENCHMARKS_SQL = f"""
+WITH {_SQL_INVOICE_CTE},
+per_customer AS (SELECT industry, customer_id, sum(invoice_amount) AS v FROM kept GROUP BY ALL),
+top AS (SELECT industry, CASE WHEN sum(v) = 0 THEN NULL ELSE max(v) / sum(v) END AS top_customer_share
+        FROM per_customer GROUP BY industry)
+SELECT industry, count(*) AS invoices, count(DISTINCT customer_id) AS customers,
+  median(invoice_amount) AS median_amount, median(CAST(delay_days AS DOUBLE)) AS median_delay_days,
+  avg(CASE WHEN delay_days > 0 THEN 1.0 ELSE 0.0 END) AS late_rate,
+  avg(CASE WHEN delay_days > 90 THEN 1.0 ELSE 0.0 END) AS severe_late_rate,
+  avg(CASE WHEN dilution THEN 1.0 ELSE 0.0 END) AS dilution_rate,
+  any_value(top.top_customer_share) AS top_customer_share
+FROM kept JOIN top USING (industry) GROUP BY industry
+"""
+
+APPROX_INVOICE_CUSTOMER_COUNTS_SQL = f"""
+WITH {_SQL_INVOICE_CTE}
+SELECT industry, seller_borrower_id, count(*) AS invoices, CAST(count(DISTINCT customer_id) AS DOUBLE)
+  AS approx_customers
+FROM kept GROUP BY industry, seller_borrower_id
+"""
+
+LISTED_BENCHMARKS_SQL = f"""
+WITH {_SQL_CANON},
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY borrower_id, period
+                                                       ORDER BY received_at DESC, statement_id DESC) AS rn
+                          FROM fin_statements) WHERE rn = 1),
+kept AS (SELECT canon.canonical AS industry, latest.*
+         FROM latest JOIN canon ON canon.k = {_sql_clean_industry("latest.industry")}
+         WHERE revenue IS NOT NULL)
+SELECT industry, count(DISTINCT borrower_id) AS companies, median(revenue) AS median_revenue,
+  median(ebitda / nullif(revenue, 0)) AS median_ebitda_margin,
+  median(operating_cash_flow / nullif(revenue, 0)) AS median_ocf_margin,
+  median(current_assets / nullif(current_liabilities, 0)) AS median_current_ratio,
+  median(total_debt / nullif(ebitda, 0)) AS median_debt_to_ebitda
+FROM kept GROUP BY industry
+"""
