@@ -22,7 +22,7 @@ from lendlens.operators import scorecard as sc
 from lendlens.operators.benchmarks import listed_benchmarks as listed_bm
 from lendlens.operators.eligibility import eligibility_checks, with_product_terms
 from lendlens.operators.validation import band_of
-from lendlens.session import run_folder
+from lendlens.session import reliable_checkpoint, run_folder
 from lendlens.sources import reference as ref
 from lendlens.sources.bureau import latest_bureau_report
 from lendlens.sources.sinks import write_table
@@ -78,7 +78,8 @@ def _t(spark, d, name):
 
 
 def borrower_base(spark: SparkSession, data_dir: str) -> BorrowerBase:
-    stmts = merge_statements(_t(spark, data_dir, "fin_statements"))
+    # the merged statements feed ratios, trends, the snapshot and the benchmarks: stored once, read by each
+    stmts = reliable_checkpoint(merge_statements(_t(spark, data_dir, "fin_statements")))
     ratios = bo.financial_ratios(stmts)
     fy0 = ratios.where(F.col("period") == "FY0")
     trends = bo.trend_features(ratios)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lendlens.functions.industry import ALL_INDUSTRIES, canonical_industry
 from lendlens.operators import benchmarks as bm
-from lendlens.session import run_folder
+from lendlens.session import reliable_checkpoint, run_folder
 from lendlens.sources import reference as ref
 from lendlens.sources.bureau import latest_bureau_report
 from lendlens.sources.invoices import ingest_invoices
@@ -29,10 +29,14 @@ def _t(spark, d, name):
     return read_table(spark, d, name)
 
 
-# --- shared lazy pieces -----------------------------------------------------
+# --- shared pieces ------------------------------------------------------------
+# The de-duplicated, standardised fact tables are stored once per job (in the
+# shared checkpoint folder) because every job below reads them along several
+# branches: without that, each branch would re-scan and re-shuffle the raw
+# table. Small aggregates that fan out (monthly cash flow) are stored too.
 
 def clean_ledger(spark, d) -> DataFrame:
-    return ingest_ledger(_t(spark, d, "ledger_txns")).clean
+    return reliable_checkpoint(ingest_ledger(_t(spark, d, "ledger_txns")).clean)
 
 
 def ledger_with_balance(spark, d) -> DataFrame:
@@ -40,7 +44,7 @@ def ledger_with_balance(spark, d) -> DataFrame:
 
 
 def monthly_cashflow(spark, d) -> DataFrame:
-    return bm.account_monthly_cashflow(ledger_with_balance(spark, d))
+    return reliable_checkpoint(bm.account_monthly_cashflow(ledger_with_balance(spark, d)))
 
 
 def conduct(spark, d) -> DataFrame:
@@ -48,11 +52,11 @@ def conduct(spark, d) -> DataFrame:
 
 
 def clean_invoices(spark, d) -> DataFrame:
-    return ingest_invoices(_t(spark, d, "invoices")).clean
+    return reliable_checkpoint(ingest_invoices(_t(spark, d, "invoices")).clean)
 
 
 def statements(spark, d) -> DataFrame:
-    return merge_statements(_t(spark, d, "fin_statements"))
+    return reliable_checkpoint(merge_statements(_t(spark, d, "fin_statements")))
 
 
 def txn_benchmarks(spark, d) -> DataFrame:
