@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -59,6 +60,11 @@ class LogisticModel:
         return spark.createDataFrame(rows, "term string, beta double")
 
 
+# Training rows per partition during the fit: each optimiser step is one aggregation over the partitions,
+# so partitions are sized to the data rather than to the cluster.
+ROWS_PER_FIT_PARTITION = 500_000
+
+
 def logistic_fit(df: DataFrame, features: list[str], label_col: str, prefix: str = "woe_",
                  max_iter: int = 500, tol: float = 1e-10) -> LogisticModel:
     """Minimise sum(log loss) + 0.5 * ||beta||^2 with a free intercept.
@@ -77,7 +83,14 @@ def logistic_fit(df: DataFrame, features: list[str], label_col: str, prefix: str
         df.select(*cols, F.col(label_col).cast("double").alias("_y")))
     lr = LogisticRegression(featuresCol="_x", labelCol="_y", regParam=1.0 / max(n, 1), elasticNetParam=0.0,
                             standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol)
-    model = lr.fit(data)
+    # every optimiser step reads the training vectors: keep them (one row per borrower, a few dozen
+    # doubles) in executor storage for the fit instead of re-deriving them each time
+    parts = max(1, min(data.rdd.getNumPartitions(), math.ceil(n / ROWS_PER_FIT_PARTITION)))
+    data = data.coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = lr.fit(data)
+    finally:
+        data.unpersist()
     return LogisticModel(float(model.intercept), {f: float(b) for f, b in zip(features, model.coefficients)})
 
 

@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -61,14 +62,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise df in the shared checkpoint folder, cutting its lineage.
+    """Materialise df as a Parquet table in the shared checkpoint folder and read it back.
 
     Used where a result is read more than once and must not change between
     reads (for example ranks derived from partition positions), and where a
-    lost executor must not force a recomputation through a long lineage.
+    lost executor must not force a recomputation through a long lineage. A
+    written table costs one pass (an eager RDD checkpoint computes its input
+    twice unless cached) and reads back column by column, so later scans prune
+    columns and push filters. Frames with a column of void type, which Parquet
+    cannot hold, use Spark's reliable RDD checkpoint instead.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    if any(isinstance(f.dataType, T.NullType) for f in df.schema.fields):
+        checkpoint_root(spark)
+        return df.checkpoint(eager=True)
+    path = run_folder(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
