@@ -646,3 +646,11 @@ SELECT industry, count(DISTINCT borrower_id) AS companies, median(revenue) AS me
   median(total_debt / nullif(ebitda, 0)) AS median_debt_to_ebitda
 FROM kept GROUP BY industry
 """
+
+SCOPE_KEYWORD_CHECK_SQL = """
+WITH keywords(keyword) AS (VALUES ('property'), ('development'), ('subdivision'), ('land banking'))
+SELECT k.keyword,
+  count(DISTINCT CASE WHEN contains(lower(s.facility_type), k.keyword) OR contains(lower(s.purpose), k.keyword)
+                      THEN s.borrower_id END) AS borrowers
+FROM keywords k CROSS JOIN fin_statements s GROUP BY k.keyword
+"""

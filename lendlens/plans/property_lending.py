@@ -286,3 +286,79 @@ def property_rating_run(spark, data_dir, output_dir: str | None = None):
     write_table(downturn(stored, scen), f"{out}/downturn_scenarios")
     return stored.select("facility_id", "product_type", "property_segment", "score", "score_band", "exit_risk_band",
                          "pd_raw", "pd_final", "pd_grade", "watchlist_flag")
+
+
+# --- plain SQL statements of the property rules --------------------------------------
+# Written directly from the rules for DuckDB over the raw tables; the tests compare the jobs with them.
+
+_SQL_MATCHED_LOANS = """
+markets AS (SELECT DISTINCT ON (property_segment, region) * FROM property_markets
+            ORDER BY property_segment, region),
+first_of_segment AS (SELECT DISTINCT ON (property_segment) * FROM markets ORDER BY property_segment, region),
+first_row AS (SELECT * FROM markets ORDER BY property_segment, region LIMIT 1),
+matched AS (
+  SELECT l.*,
+    coalesce(e.region, s.region, f.region) AS matched_region,
+    coalesce(e.property_segment, s.property_segment, f.property_segment) AS matched_segment,
+    CASE WHEN e.region IS NOT NULL THEN e.region_group WHEN s.region IS NOT NULL THEN s.region_group
+         ELSE f.region_group END AS region_group,
+    CASE WHEN e.region IS NOT NULL THEN e.region_risk_score WHEN s.region IS NOT NULL THEN s.region_risk_score
+         ELSE f.region_risk_score END AS region_risk_score,
+    CASE WHEN e.region IS NOT NULL THEN e.market_softness_score
+         WHEN s.region IS NOT NULL THEN s.market_softness_score ELSE f.market_softness_score END
+      AS market_softness_score,
+    CASE WHEN e.region IS NOT NULL THEN e.cycle_stage WHEN s.region IS NOT NULL THEN s.cycle_stage
+         ELSE f.cycle_stage END AS cycle_stage,
+    1.75 AS macro_housing_risk_score,
+    CASE WHEN e.region IS NOT NULL THEN 'segment_region' WHEN s.region IS NOT NULL THEN 'segment'
+         ELSE 'fallback' END AS match_level
+  FROM property_loans l
+  LEFT JOIN markets e ON e.property_segment = l.property_segment AND e.region = l.region
+  LEFT JOIN first_of_segment s ON s.property_segment = l.property_segment
+  CROSS JOIN first_row f),
+staged AS (
+  SELECT *,
+    CASE lower(trim(completion_stage)) WHEN 'early stage' THEN 0.20 WHEN 'mid stage' THEN 0.12
+      WHEN 'practical completion' THEN 0.05 WHEN 'completed / sale pending' THEN 0.03 WHEN 'stabilised' THEN 0.0
+      ELSE 0.08 END AS stage_weight
+  FROM matched),
+signalled AS (
+  SELECT *,
+    4 * coalesce(greatest(current_lvr - 0.65, 0), 0) + 0.9 * coalesce(greatest(1.2 - dscr, 0), 0)
+    + 1.6 * coalesce(greatest(0.65 - presales_ratio, 0), 0)
+    + 0.8 * coalesce(greatest(market_softness_score - 2.5, 0), 0) + 3 * stage_weight
+    + CASE WHEN product_type = 'Bridging Loan' THEN 0.30 ELSE 0 END
+    + CASE WHEN product_type = 'Development Facility' THEN 0.45 ELSE 0 END
+    - 0.25 * coalesce(guarantor_support_flag, 0) AS signal
+  FROM staged),
+banded AS (
+  SELECT *, CASE WHEN signal >= 2.10 THEN 'High' WHEN signal >= 1.30 THEN 'Elevated'
+                 WHEN signal >= 0.70 THEN 'Medium' ELSE 'Low' END AS exit_risk_band
+  FROM signalled)
+"""
+
+PROPERTY_REFERENCE_JOIN_SQL = f"""
+WITH {_SQL_MATCHED_LOANS}
+SELECT facility_id, matched_region, matched_segment, region_group, region_risk_score, market_softness_score,
+  cycle_stage, macro_housing_risk_score, match_level
+FROM matched
+"""
+
+EXIT_RISK_BAND_SQL = f"""
+WITH {_SQL_MATCHED_LOANS}
+SELECT facility_id, CAST(stage_weight AS DOUBLE) AS stage_weight, CAST(signal AS DOUBLE) AS signal, exit_risk_band
+FROM banded
+"""
+
+PROPERTY_RISK_FLAGS_SQL = f"""
+WITH {_SQL_MATCHED_LOANS}
+SELECT facility_id,
+  CAST(coalesce(arrears_days >= 30, false) OR coalesce(fund_to_complete_flag = 1, false)
+       OR exit_risk_band = 'High'
+       OR (coalesce(product_type = 'Development Facility', false)
+           AND coalesce(lower(trim(completion_stage)) = 'early stage', false)
+           AND coalesce(presales_ratio < 0.35, false)) AS INTEGER) AS watchlist_flag,
+  CAST(coalesce(current_lvr >= 0.80, false) OR coalesce(ltc >= 0.75, false) OR coalesce(presales_ratio < 0.45, false)
+       OR coalesce(arrears_days >= 60, false) OR exit_risk_band = 'High' AS INTEGER) AS policy_override_flag
+FROM banded
+"""
