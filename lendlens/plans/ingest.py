@@ -386,8 +386,7 @@ SELECT raw_industry, canon.canonical AS industry
 FROM raw LEFT JOIN canon ON canon.k = {_sql_clean_industry("raw.raw_industry")}
 """
 
-_SQL_LEDGER_CTE = f"""
-{_SQL_CANON},
+_SQL_LEDGER_BODY = f"""
 lines AS (SELECT DISTINCT * FROM ledger_txns),
 parsed AS (
   SELECT *, trim(transaction_date) AS td, trim(amount) AS ta, lower(direction) AS d FROM lines),
@@ -427,6 +426,8 @@ monthly AS (
   FROM with_balance GROUP BY ALL)
 """
 
+_SQL_LEDGER_CTE = _SQL_CANON + ",\n" + _SQL_LEDGER_BODY
+
 LEDGER_INGEST_SQL = f"""
 WITH {_SQL_LEDGER_CTE}
 SELECT txn_id, account_id, txn_time, amount, greatest(amount, 0) AS credit, greatest(-amount, 0) AS debit,
@@ -454,8 +455,7 @@ SELECT industry, account_id, count(*) AS months, avg(credits) AS mean_monthly_cr
 FROM monthly GROUP BY industry, account_id
 """
 
-_SQL_INVOICE_CTE = f"""
-{_SQL_CANON},
+_SQL_INVOICE_BODY = f"""
 versions AS (SELECT DISTINCT * FROM invoices),
 counted AS (SELECT *, count(*) OVER (PARTITION BY invoice_id) AS versions,
                    row_number() OVER (PARTITION BY invoice_id ORDER BY updated_at DESC) AS rn FROM versions),
@@ -478,6 +478,8 @@ kept AS (
   WHERE invoice_amount IS NOT NULL AND due IS NOT NULL)
 """
 
+_SQL_INVOICE_CTE = _SQL_CANON + ",\n" + _SQL_INVOICE_BODY
+
 INVOICE_INGEST_SQL = f"""
 WITH {_SQL_INVOICE_CTE}
 SELECT invoice_id, seller_borrower_id, customer_id, invoice_amount, due_date, payment_date, status, delay_days,
@@ -536,8 +538,7 @@ FROM (SELECT lower(trim(scenario)) AS scenario, pd_multiplier, lgd_multiplier, c
 WHERE rn = 1
 """
 
-_SQL_SCORE_SCAN_CTE = f"""
-{_SQL_CANON},
+_SQL_SCORE_SCAN_BODY = f"""
 named AS (SELECT canon.canonical AS industry, s.*
           FROM industry_scores s LEFT JOIN canon ON canon.k = {_sql_clean_industry("s.industry_name")}),
 scan AS (
@@ -551,6 +552,8 @@ scan AS (
   WHERE rn = 1)
 """
 
+_SQL_SCORE_SCAN_CTE = _SQL_CANON + ",\n" + _SQL_SCORE_SCAN_BODY
+
 INDUSTRY_SCORE_SCAN_SQL = f"""
 WITH {_SQL_SCORE_SCAN_CTE}
 SELECT * FROM scan
@@ -654,3 +657,124 @@ SELECT k.keyword,
                       THEN s.borrower_id END) AS borrowers
 FROM keywords k CROSS JOIN fin_statements s GROUP BY k.keyword
 """
+
+# Composable pieces for the statements that join several benchmark tables.
+_SQL_TXN_BENCH = """
+conduct AS (
+  SELECT industry, account_id, avg(credits) AS mean_monthly_credits,
+    count(*) FILTER (WHERE cash_advances > 0) / count(*) AS cash_advance_month_share,
+    CASE WHEN avg(credits) = 0 THEN 0.0 ELSE stddev_pop(credits) / avg(credits) END AS credit_cv
+  FROM monthly GROUP BY industry, account_id),
+txn_bench AS (
+  SELECT industry, count(*) AS account_count, median(credit_cv) AS median_credit_cv,
+    median(cash_advance_month_share) AS median_cash_advance_rate
+  FROM conduct GROUP BY industry)
+"""
+
+_SQL_INV_BENCH = """
+inv_customer AS (SELECT industry, customer_id, sum(invoice_amount) AS v FROM kept GROUP BY ALL),
+inv_top AS (SELECT industry, CASE WHEN sum(v) = 0 THEN NULL ELSE max(v) / sum(v) END AS top_customer_share
+            FROM inv_customer GROUP BY industry),
+inv_bench AS (
+  SELECT industry, count(*) AS invoices, median(CAST(delay_days AS DOUBLE)) AS median_delay_days,
+    avg(CASE WHEN delay_days > 90 THEN 1.0 ELSE 0.0 END) AS severe_late_rate,
+    avg(CASE WHEN dilution THEN 1.0 ELSE 0.0 END) AS dilution_rate,
+    any_value(inv_top.top_customer_share) AS top_customer_share
+  FROM kept JOIN inv_top USING (industry) GROUP BY industry)
+"""
+
+_SQL_STATEMENTS = f"""
+merged AS (
+  SELECT canon.canonical AS canonical_industry, m.*
+  FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY borrower_id, period
+                                                    ORDER BY received_at DESC, statement_id DESC) AS rn
+                       FROM fin_statements) WHERE rn = 1) m
+  LEFT JOIN canon ON canon.k = {_sql_clean_industry("m.industry")}),
+listed AS (
+  SELECT canonical_industry AS industry, count(DISTINCT borrower_id) AS companies,
+    median(ebitda / nullif(revenue, 0)) AS median_ebitda_margin,
+    median(current_assets / nullif(current_liabilities, 0)) AS median_current_ratio,
+    median(total_debt / nullif(ebitda, 0)) AS median_debt_to_ebitda
+  FROM merged WHERE canonical_industry IS NOT NULL AND revenue IS NOT NULL GROUP BY canonical_industry)
+"""
+
+# Built-in industry overlay: classification, macro and final score with the risk level, per canonical industry.
+_SQL_OVERLAY = """
+defaults(industry, classification_score, macro_score, industry_risk_score, risk_level) AS (VALUES
+  ('Agriculture, Forestry and Fishing', 3.75, 3.20, 3.09, 'Elevated'),
+  ('Manufacturing', 3.75, 3.20, 3.09, 'Elevated'),
+  ('Retail Trade', 3.25, 3.20, 2.91, 'Medium'),
+  ('Wholesale Trade', 3.25, 3.20, 2.91, 'Medium'),
+  ('Accommodation and Food Services', 2.75, 2.60, 2.56, 'Medium'),
+  ('Construction - Trade Services', 2.75, 2.60, 2.56, 'Medium'),
+  ('Health Care and Social Assistance', 1.75, 2.80, 2.27, 'Medium'),
+  ('Professional, Scientific and Technical Services', 2.00, 2.40, 2.24, 'Medium'),
+  ('Transport, Postal and Warehousing', 2.25, 2.00, 2.20, 'Medium')),
+overlay AS (
+  SELECT d.industry, CAST(coalesce(s.industry_risk_score, d.industry_risk_score) AS DOUBLE) AS industry_risk_score,
+    coalesce(s.risk_level, d.risk_level) AS risk_level,
+    CASE WHEN s.industry IS NULL THEN 'default' ELSE 'upstream' END AS industry_overlay_source
+  FROM defaults d LEFT JOIN scan s USING (industry))
+"""
+
+_SQL_PROFILES = f"""
+{_SQL_CANON},
+{_SQL_LEDGER_BODY},
+{_SQL_TXN_BENCH},
+{_SQL_INVOICE_BODY},
+{_SQL_INV_BENCH},
+{_SQL_SCORE_SCAN_BODY},
+{_SQL_OVERLAY},
+{_SQL_STATEMENTS},
+profiles AS (
+  SELECT o.industry, o.industry_risk_score, o.risk_level, o.industry_overlay_source, l.companies,
+    l.median_ebitda_margin, l.median_current_ratio, l.median_debt_to_ebitda, t.account_count, t.median_credit_cv,
+    t.median_cash_advance_rate, i.invoices, i.median_delay_days, i.severe_late_rate, i.dilution_rate,
+    i.top_customer_share
+  FROM overlay o LEFT JOIN listed l USING (industry) LEFT JOIN txn_bench t USING (industry)
+  LEFT JOIN inv_bench i USING (industry))
+"""
+
+INDUSTRY_PROFILES_SQL = f"""
+WITH {_SQL_PROFILES}
+SELECT * FROM profiles
+"""
+
+INDUSTRY_PROFILE_JOIN_SQL = f"""
+WITH {_SQL_PROFILES}
+SELECT m.borrower_id, m.period, m.canonical_industry AS industry, p.industry_risk_score, p.risk_level,
+  p.industry_overlay_source,
+  CASE WHEN p.industry IS NULL THEN NULL WHEN p.companies IS NOT NULL THEN 'listed_benchmarks'
+       ELSE 'not_available' END AS financial_benchmark_source
+FROM merged m LEFT JOIN profiles p ON p.industry = m.canonical_industry
+"""
+
+
+def _sql_pick(bench: str, prefix: str, cols: tuple[str, ...]) -> str:
+    """Columns of the chosen benchmark row: own industry, else All Industries, else the smallest industry."""
+    pick = (f"CASE WHEN own_{prefix}.industry IS NOT NULL THEN own_{prefix}.{{c}} "
+            f"WHEN all_{prefix}.industry IS NOT NULL THEN all_{prefix}.{{c}} ELSE first_{prefix}.{{c}} END")
+    level = (f"CASE WHEN own_{prefix}.industry IS NOT NULL THEN 'industry' "
+             f"WHEN all_{prefix}.industry IS NOT NULL THEN 'all_industries' ELSE 'fallback' END")
+    return ", ".join([pick.format(c="industry") + f" AS {prefix}_benchmark_industry",
+                      level + f" AS {prefix}_match_level",
+                      *[pick.format(c=c) + f" AS {c}" for c in cols]])
+
+
+BENCHMARK_FALLBACK_JOIN_SQL = f"""
+WITH {_SQL_PROFILES},
+borrowers AS (
+  SELECT b.borrower_id, m.canonical_industry AS industry
+  FROM (SELECT DISTINCT borrower_id FROM fin_statements) b
+  LEFT JOIN merged m ON m.borrower_id = b.borrower_id AND m.period = 'FY0')
+SELECT b.borrower_id, b.industry,
+  {_sql_pick("txn_bench", "txn", ("median_credit_cv", "median_cash_advance_rate"))},
+  {_sql_pick("inv_bench", "inv", ("median_delay_days", "severe_late_rate", "dilution_rate", "top_customer_share"))}
+FROM borrowers b
+LEFT JOIN txn_bench own_txn ON own_txn.industry = b.industry
+LEFT JOIN (SELECT * FROM txn_bench WHERE industry = 'All Industries') all_txn ON true
+LEFT JOIN (SELECT * FROM txn_bench ORDER BY industry LIMIT 1) first_txn ON true
+LEFT JOIN inv_bench own_inv ON own_inv.industry = b.industry
+LEFT JOIN (SELECT * FROM inv_bench WHERE industry = 'All Industries') all_inv ON true
+LEFT JOIN (SELECT * FROM inv_bench ORDER BY industry LIMIT 1) first_inv ON true
+"""

@@ -45,3 +45,17 @@ def test_approx_medians_are_near_rank_values(spark, folder):
             hi_rank = n - values[::-1].index(got)
             mid = (n + 1) / 2
             assert lo_rank - slack <= mid + 0.5 and hi_rank + slack >= mid - 0.5, (industry, out, got)
+
+
+PROFILE_CASES = [
+    (I.industry_profiles, I.INDUSTRY_PROFILES_SQL, ["industry"]),
+    (I.industry_profile_join, I.INDUSTRY_PROFILE_JOIN_SQL, ["borrower_id", "period"]),
+    (I.benchmark_fallback_join, I.BENCHMARK_FALLBACK_JOIN_SQL, ["borrower_id"]),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql,keys", PROFILE_CASES, ids=[c[0].__name__ for c in PROFILE_CASES])
+def test_profiles_match_sql(spark, job, sql, keys, folder):
+    d = f"{data_root()}/{folder}"
+    compare(job(spark, d), run_sql(d, sql), keys, rel=1e-7)
