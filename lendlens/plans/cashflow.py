@@ -509,3 +509,93 @@ SELECT borrower_id,
   coalesce(guarantee_call_flag, 0) + coalesce(greatest(2 - counterparty_strength_score, 0) / 2, 0) AS contingent_gap
 FROM underwriting
 """
+
+# Product terms: facility type, family, minimum years trading, turnover range, minimum accounting months.
+PRODUCT_ELIGIBILITY_SQL = f"""
+WITH {_SQL_LATEST_STATEMENTS},
+terms(facility_type, family, min_years, min_turnover, max_turnover, min_accounting) AS (VALUES
+  ('Business Overdraft', 'Revolving Liquidity', 1, 75000.0, 75000000.0, 0),
+  ('Working Capital Revolver', 'Revolving Liquidity', 1, 100000.0, 75000000.0, 6),
+  ('Unsecured Term Loan', 'Term Cash Flow', 2, 100000.0, 75000000.0, 6),
+  ('Trade Finance Line', 'Trade Finance', 1, 250000.0, 100000000.0, 6),
+  ('Invoice Finance', 'Receivables Finance', 1, 250000.0, 100000000.0, 6),
+  ('Trade Receivables Finance', 'Receivables Finance', 1, 250000.0, 150000000.0, 6),
+  ('Business Credit Card', 'Business Cards', 1, 75000.0, 25000000.0, 0),
+  ('Bank Guarantee', 'Contingent Facilities', 2, 150000.0, 150000000.0, 6)),
+bureau AS (
+  SELECT borrower_id, commercial_defaults_24m, bureau_score, coalesce(tax_arrears_flag = 'No', false) AS tax_clear
+  FROM (SELECT *, row_number() OVER (PARTITION BY borrower_id ORDER BY pulled_at DESC, report_id DESC) AS rn
+        FROM bureau_reports) WHERE rn = 1),
+bank AS (
+  SELECT borrower_id, sum(nsf_count) AS nsf, count(*) FILTER (WHERE net_cash_movement < 0) AS negative_months
+  FROM (SELECT DISTINCT * FROM bank_months) GROUP BY borrower_id),
+j AS (
+  SELECT r.borrower_id, r.facility_type, t.family, r.years_trading, r.gst_registered_years, r.revenue, r.dscr,
+    r.funding_type, t.min_years, t.min_turnover, t.max_turnover, t.min_accounting,
+    b.commercial_defaults_24m, b.bureau_score, b.tax_clear, k.nsf, k.negative_months,
+    u.linked_bank_account_months, u.accounting_software_months, u.clean_down_days_12m,
+    u.peak_limit_utilisation_pct, u.eligible_receivables_pct, u.aged_receivables_90dpd_pct,
+    u.top_5_debtor_concentration_pct, u.dilution_pct, u.card_utilisation_avg_pct, u.card_cash_advance_pct,
+    u.card_days_past_due_12m, u.trade_cycle_days, u.supplier_concentration_pct, u.documentary_discrepancies_12m,
+    u.guarantee_call_flag, u.counterparty_strength_score, u.guarantee_tenor_months
+  FROM ratios r JOIN terms t USING (facility_type)
+  LEFT JOIN bureau b USING (borrower_id) LEFT JOIN bank k USING (borrower_id)
+  LEFT JOIN underwriting u USING (borrower_id)
+  WHERE r.period = 'FY0'),
+f AS (
+  SELECT borrower_id, facility_type,
+    NOT coalesce(years_trading >= min_years, false) AS f1,
+    NOT coalesce(gst_registered_years >= 1, false) AS f2,
+    NOT coalesce(revenue >= min_turnover, false) AS f3,
+    NOT coalesce(revenue <= max_turnover, false) AS f4,
+    NOT coalesce(linked_bank_account_months >= 6, false) AS f5,
+    NOT coalesce(accounting_software_months >= min_accounting, false) AS f6,
+    NOT coalesce(dscr >= CASE WHEN funding_type = 'Funded' THEN 1.10 ELSE 1.00 END, false) AS f7,
+    NOT coalesce(commercial_defaults_24m = 0 AND bureau_score >= 520, false) AS f8,
+    NOT coalesce(tax_clear, false) AS f9,
+    NOT coalesce(nsf <= 2 AND negative_months <= 7, false) AS f10,
+    facility_type = 'Business Overdraft'
+      AND NOT coalesce(clean_down_days_12m >= 30 AND peak_limit_utilisation_pct <= 1.10, false) AS f11,
+    family = 'Receivables Finance'
+      AND NOT coalesce(eligible_receivables_pct >= 0.60 AND aged_receivables_90dpd_pct <= 0.15
+                       AND top_5_debtor_concentration_pct <= 0.60 AND dilution_pct <= 0.12, false) AS f12,
+    family = 'Business Cards'
+      AND NOT coalesce(card_utilisation_avg_pct <= 0.85 AND card_cash_advance_pct <= 0.20
+                       AND card_days_past_due_12m <= 1, false) AS f13,
+    family = 'Trade Finance'
+      AND NOT coalesce(trade_cycle_days <= 150 AND supplier_concentration_pct <= 0.70
+                       AND documentary_discrepancies_12m <= 3, false) AS f14,
+    family = 'Contingent Facilities'
+      AND NOT coalesce(guarantee_call_flag = 0 AND counterparty_strength_score >= 2
+                       AND guarantee_tenor_months <= 24, false) AS f15
+  FROM j),
+counted AS (
+  SELECT *,
+    CAST(f1::INT + f2::INT + f3::INT + f4::INT + f7::INT + f8::INT + f9::INT + f10::INT + f11::INT + f12::INT
+         + f13::INT AS INTEGER) AS hard_fail_count,
+    CAST(f5::INT + f6::INT + f14::INT + f15::INT AS INTEGER) AS soft_fail_count
+  FROM f)
+SELECT borrower_id, facility_type,
+  CASE WHEN hard_fail_count > 0 THEN 'Outside Criteria' WHEN soft_fail_count > 0 THEN 'Conditional'
+       ELSE 'Eligible' END AS eligibility_status,
+  hard_fail_count = 0 AND soft_fail_count = 0 AS eligible_flag, hard_fail_count, soft_fail_count,
+  list_filter([CASE WHEN f1 THEN 1 END, CASE WHEN f2 THEN 2 END, CASE WHEN f3 THEN 3 END, CASE WHEN f4 THEN 4 END,
+               CASE WHEN f5 THEN 5 END, CASE WHEN f6 THEN 6 END, CASE WHEN f7 THEN 7 END, CASE WHEN f8 THEN 8 END,
+               CASE WHEN f9 THEN 9 END, CASE WHEN f10 THEN 10 END, CASE WHEN f11 THEN 11 END,
+               CASE WHEN f12 THEN 12 END, CASE WHEN f13 THEN 13 END, CASE WHEN f14 THEN 14 END,
+               CASE WHEN f15 THEN 15 END], lambda x: x IS NOT NULL) AS failed_checks,
+  concat_ws('; ',
+    CASE WHEN f1 THEN 'below minimum years trading' END, CASE WHEN f2 THEN 'below minimum GST history' END,
+    CASE WHEN f3 THEN 'turnover below product minimum' END, CASE WHEN f4 THEN 'turnover above product maximum' END,
+    CASE WHEN f5 THEN 'too few months of bank statements' END,
+    CASE WHEN f6 THEN 'too few months of accounting data' END,
+    CASE WHEN f7 THEN 'debt service cover below threshold' END,
+    CASE WHEN f8 THEN 'recent commercial default or bureau score below 520' END,
+    CASE WHEN f9 THEN 'tax arrears not clear' END, CASE WHEN f10 THEN 'weak statement conduct' END,
+    CASE WHEN f11 THEN 'clean-down or peak utilisation outside policy' END,
+    CASE WHEN f12 THEN 'receivables quality outside borrowing-base policy' END,
+    CASE WHEN f13 THEN 'card utilisation or payment behaviour outside policy' END,
+    CASE WHEN f14 THEN 'trade cycle or document controls outside policy' END,
+    CASE WHEN f15 THEN 'guarantee tenor, call history or counterparty outside policy' END) AS reasons
+FROM counted
+"""

@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("fin_statements", "bureau_reports", "bank_months", "underwriting", "ledger_txns", "invoices",
@@ -33,11 +34,12 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
-    if hasattr(v, "item") and not isinstance(v, (list, tuple)):
-        try:
-            v = v.item()
-        except (ValueError, AttributeError):
-            pass
+    if isinstance(v, np.ndarray):
+        return [_norm(x) for x in v.tolist()]
+    if isinstance(v, (list, tuple)):
+        return [_norm(x) for x in v]
+    if isinstance(v, np.generic):
+        v = v.item()
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if v is pd.NaT:

@@ -11,6 +11,7 @@ CASES = [
     (C.trend_features, C.TREND_FEATURES_SQL, ["borrower_id"]),
     (C.bank_statement_summary, C.BANK_STATEMENT_SUMMARY_SQL, ["borrower_id"]),
     (C.floored_balance, C.FLOORED_BALANCE_SQL, ["borrower_id", "month_index"]),
+    (C.product_eligibility, C.PRODUCT_ELIGIBILITY_SQL, ["borrower_id"]),
 ]
 
 
