@@ -22,6 +22,7 @@ from lendlens.operators import scorecard as sc
 from lendlens.operators.benchmarks import listed_benchmarks as listed_bm
 from lendlens.operators.eligibility import eligibility_checks, with_product_terms
 from lendlens.operators.validation import band_of
+from lendlens.plans.ingest import sql_truthy_text
 from lendlens.session import reliable_checkpoint, run_folder
 from lendlens.sources import reference as ref
 from lendlens.sources.bureau import latest_bureau_report
@@ -511,8 +512,8 @@ FROM underwriting
 """
 
 # Product terms: facility type, family, minimum years trading, turnover range, minimum accounting months.
-PRODUCT_ELIGIBILITY_SQL = f"""
-WITH {_SQL_LATEST_STATEMENTS},
+_SQL_ELIGIBILITY = f"""
+{_SQL_LATEST_STATEMENTS},
 terms(facility_type, family, min_years, min_turnover, max_turnover, min_accounting) AS (VALUES
   ('Business Overdraft', 'Revolving Liquidity', 1, 75000.0, 75000000.0, 0),
   ('Working Capital Revolver', 'Revolving Liquidity', 1, 100000.0, 75000000.0, 6),
@@ -574,7 +575,8 @@ counted AS (
     CAST(f1::INT + f2::INT + f3::INT + f4::INT + f7::INT + f8::INT + f9::INT + f10::INT + f11::INT + f12::INT
          + f13::INT AS INTEGER) AS hard_fail_count,
     CAST(f5::INT + f6::INT + f14::INT + f15::INT AS INTEGER) AS soft_fail_count
-  FROM f)
+  FROM f),
+elig AS (
 SELECT borrower_id, facility_type,
   CASE WHEN hard_fail_count > 0 THEN 'Outside Criteria' WHEN soft_fail_count > 0 THEN 'Conditional'
        ELSE 'Eligible' END AS eligibility_status,
@@ -597,5 +599,38 @@ SELECT borrower_id, facility_type,
     CASE WHEN f13 THEN 'card utilisation or payment behaviour outside policy' END,
     CASE WHEN f14 THEN 'trade cycle or document controls outside policy' END,
     CASE WHEN f15 THEN 'guarantee tenor, call history or counterparty outside policy' END) AS reasons
-FROM counted
+FROM counted)
+"""
+
+PRODUCT_ELIGIBILITY_SQL = f"""
+WITH {_SQL_ELIGIBILITY}
+SELECT * FROM elig
+"""
+
+CONDUCT_SIGNALS_SQL = f"""
+WITH {_SQL_ELIGIBILITY},
+flags AS (
+  SELECT borrower_id, days_beyond_terms_avg, {sql_truthy_text("tax_arrears_flag")} AS tax_arrears,
+    {sql_truthy_text("writs_judgements_flag")} AS writs, {sql_truthy_text("external_administration_flag")} AS ext,
+    {sql_truthy_text("director_adverse_history_flag")} AS director
+  FROM (SELECT *, row_number() OVER (PARTITION BY borrower_id ORDER BY pulled_at DESC, report_id DESC) AS rn
+        FROM bureau_reports) WHERE rn = 1),
+conduct AS (
+  SELECT borrower_id, sum(unpaid_direct_debits) AS unpaid, sum(nsf_count) AS nsf,
+    CASE WHEN count(*) FILTER (WHERE end_balance < 0) <= 1 AND sum(nsf_count) = 0 THEN 'Green'
+         WHEN count(*) FILTER (WHERE end_balance < 0) <= 3 AND sum(nsf_count) <= 2 THEN 'Amber'
+         ELSE 'Red' END AS conduct_flag
+  FROM (SELECT DISTINCT * FROM bank_months) GROUP BY borrower_id)
+SELECT e.borrower_id,
+  coalesce(fl.tax_arrears, false) OR coalesce(fl.writs, false) OR coalesce(fl.ext, false)
+    OR coalesce(j.commercial_defaults_24m, 0) > 0 OR coalesce(cd.conduct_flag = 'Red', false)
+    OR e.eligibility_status = 'Outside Criteria' AS watchlist_flag,
+  CAST(round_even(greatest(coalesce(fl.days_beyond_terms_avg, 0), coalesce(j.card_days_past_due_12m, 0),
+    CASE WHEN coalesce(cd.unpaid >= 2, false) OR coalesce(cd.nsf >= 2, false) THEN 30 ELSE 0 END,
+    CASE WHEN coalesce(j.aged_receivables_90dpd_pct >= 0.10, false) THEN 60 ELSE 0 END,
+    CASE WHEN coalesce(fl.ext, false) OR coalesce(j.commercial_defaults_24m, 0) > 0 THEN 90 ELSE 0 END, 0), 0)
+    AS BIGINT) AS arrears_days,
+  e.eligibility_status <> 'Eligible' OR e.hard_fail_count + e.soft_fail_count > 0 OR coalesce(fl.director, false)
+    OR coalesce(abs(j.guarantee_call_flag) >= 1, false) AS policy_override_flag
+FROM elig e JOIN j USING (borrower_id) LEFT JOIN flags fl USING (borrower_id) LEFT JOIN conduct cd USING (borrower_id)
 """

@@ -508,7 +508,7 @@ WHERE rn = 1
 """
 
 
-def _sql_flag(c: str) -> str:
+def sql_truthy_text(c: str) -> str:
     t = f"lower(trim({c}))"
     return (f"coalesce({t} IN ('1', 'true', 'yes', 'y') OR "
             f"coalesce(abs(trunc(try_cast({t} AS DOUBLE))) >= 1 AND NOT isnan(try_cast({t} AS DOUBLE)), false), "
@@ -521,10 +521,10 @@ WITH ranked AS (
          row_number() OVER (PARTITION BY borrower_id ORDER BY pulled_at DESC, report_id DESC) AS rn
   FROM bureau_reports)
 SELECT borrower_id, report_id, pulled_at, bureau_score, commercial_defaults_24m, recent_credit_inquiries_6m,
-  days_beyond_terms_avg, {_sql_flag("tax_arrears_flag")} AS tax_arrears,
-  {_sql_flag("writs_judgements_flag")} AS writs_judgements,
-  {_sql_flag("external_administration_flag")} AS external_administration,
-  {_sql_flag("director_adverse_history_flag")} AS director_adverse_history,
+  days_beyond_terms_avg, {sql_truthy_text("tax_arrears_flag")} AS tax_arrears,
+  {sql_truthy_text("writs_judgements_flag")} AS writs_judgements,
+  {sql_truthy_text("external_administration_flag")} AS external_administration,
+  {sql_truthy_text("director_adverse_history_flag")} AS director_adverse_history,
   coalesce(tax_arrears_flag = 'No', false) AS tax_arrears_clear, reports
 FROM ranked WHERE rn = 1
 """

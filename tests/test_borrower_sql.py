@@ -12,6 +12,7 @@ CASES = [
     (C.bank_statement_summary, C.BANK_STATEMENT_SUMMARY_SQL, ["borrower_id"]),
     (C.floored_balance, C.FLOORED_BALANCE_SQL, ["borrower_id", "month_index"]),
     (C.product_eligibility, C.PRODUCT_ELIGIBILITY_SQL, ["borrower_id"]),
+    (C.conduct_signals, C.CONDUCT_SIGNALS_SQL, ["borrower_id"]),
 ]
 
 
