@@ -778,3 +778,32 @@ LEFT JOIN inv_bench own_inv ON own_inv.industry = b.industry
 LEFT JOIN (SELECT * FROM inv_bench WHERE industry = 'All Industries') all_inv ON true
 LEFT JOIN (SELECT * FROM inv_bench ORDER BY industry LIMIT 1) first_inv ON true
 """
+
+_SQL_PROVENANCE_COUNTS = """
+SELECT 'fin_statements' AS dataset, (SELECT count(*) FROM fin_statements) AS rows_read,
+  (SELECT count(*) FROM merged) AS rows_kept
+UNION ALL SELECT 'bureau_reports', (SELECT count(*) FROM bureau_reports), (SELECT count(*) FROM bureau_reports)
+UNION ALL SELECT 'bank_months', (SELECT count(*) FROM bank_months),
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM bank_months))
+UNION ALL SELECT 'underwriting', (SELECT count(*) FROM underwriting), (SELECT count(*) FROM underwriting)
+UNION ALL SELECT 'ledger_txns', (SELECT count(*) FROM ledger_txns), (SELECT count(*) FROM clean)
+UNION ALL SELECT 'invoices', (SELECT count(*) FROM invoices), (SELECT count(*) FROM kept)
+UNION ALL SELECT 'property_loans', (SELECT count(*) FROM property_loans), (SELECT count(*) FROM property_loans)
+UNION ALL SELECT 'facility_book', (SELECT count(*) FROM facility_book), (SELECT count(*) FROM facility_book)
+UNION ALL SELECT 'default_flags', (SELECT count(*) FROM default_flags), (SELECT count(*) FROM default_flags)
+UNION ALL SELECT 'industry_scores', (SELECT count(*) FROM industry_scores), (SELECT count(*) FROM scan)
+UNION ALL SELECT 'downturn_overlays', (SELECT count(*) FROM downturn_overlays),
+  (SELECT count(DISTINCT lower(trim(scenario))) FROM downturn_overlays WHERE pd_multiplier IS NOT NULL)
+UNION ALL SELECT 'property_markets', (SELECT count(*) FROM property_markets), (SELECT count(*) FROM property_markets)
+"""
+
+SOURCE_PROVENANCE_SQL = f"""
+WITH {_SQL_CANON},
+{_SQL_LEDGER_BODY},
+{_SQL_INVOICE_BODY},
+{_SQL_SCORE_SCAN_BODY},
+{_SQL_STATEMENTS},
+counts AS ({_SQL_PROVENANCE_COUNTS})
+SELECT dataset, CASE WHEN rows_kept > 0 THEN 'loaded' ELSE 'skipped' END AS status, rows_read, rows_kept
+FROM counts
+"""

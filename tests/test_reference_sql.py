@@ -14,6 +14,7 @@ CASES = [
     (I.industry_overlay, I.INDUSTRY_OVERLAY_SQL, ["industry"]),
     (C.eligible_receivables, C.ELIGIBLE_RECEIVABLES_SQL, ["borrower_id"]),
     (C.policy_gap_features, C.POLICY_GAP_FEATURES_SQL, ["borrower_id"]),
+    (I.source_provenance, I.SOURCE_PROVENANCE_SQL, ["dataset"]),
 ]
 
 
