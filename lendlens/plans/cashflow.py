@@ -166,7 +166,7 @@ def benchmark_blend(spark, data_dir):
                                             "median_debt_to_ebitda", "median_current_ratio")
     scores = ref.industry_score_scan(_t(spark, data_dir, "industry_scores")).select(
         F.col("industry").alias("canonical_industry"), "ebitda_margin_pct_latest")
-    bench = ingest.benchmark_fallback_join(spark, data_dir).drop("industry")
+    bench = ingest.benchmark_fallback_join(spark, data_dir, b.statements).drop("industry")
     base = (b.features.join(F.broadcast(listed), "canonical_industry", "left")
             .join(F.broadcast(scores), "canonical_industry", "left")
             .join(bench, "borrower_id", "left"))

@@ -215,16 +215,17 @@ def fallback_join(borrowers: DataFrame, bench: DataFrame, prefix: str, cols: lis
                          level.alias(f"{prefix}_match_level"), *[chosen[c].alias(c) for c in cols])
 
 
-def borrower_fy0_industry(spark, data_dir) -> DataFrame:
-    stmts = statements(spark, data_dir)
+def borrower_fy0_industry(spark, data_dir, stmts: DataFrame | None = None) -> DataFrame:
+    stmts = stmts if stmts is not None else statements(spark, data_dir)
     ids = _t(spark, data_dir, "fin_statements").select("borrower_id").distinct()
     fy0 = stmts.where(F.col("period") == "FY0").select("borrower_id",
                                                        F.col("canonical_industry").alias("industry"))
     return ids.join(fy0, "borrower_id", "left")
 
 
-def benchmark_fallback_join(spark, data_dir):
-    borrowers = borrower_fy0_industry(spark, data_dir)
+def benchmark_fallback_join(spark, data_dir, stmts: DataFrame | None = None):
+    """One transaction and one invoice benchmark row per borrower; ``stmts`` reuses merged statements."""
+    borrowers = borrower_fy0_industry(spark, data_dir, stmts)
     with_txn = fallback_join(borrowers, txn_benchmarks(spark, data_dir), "txn",
                              ["median_credit_cv", "median_cash_advance_rate"])
     with_inv = fallback_join(with_txn, inv_benchmarks(spark, data_dir), "inv",
