@@ -808,3 +808,9 @@ counts AS ({_SQL_PROVENANCE_COUNTS})
 SELECT dataset, CASE WHEN rows_kept > 0 THEN 'loaded' ELSE 'skipped' END AS status, rows_read, rows_kept
 FROM counts
 """
+
+REFERENCE_TABLE_SCAN_SQL = """
+SELECT region, property_segment, region_group, region_risk_score, region_risk_band, cycle_stage,
+  market_softness_score, market_softness_band, 'upstream' AS source
+FROM property_markets
+"""

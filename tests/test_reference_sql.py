@@ -15,6 +15,7 @@ CASES = [
     (C.eligible_receivables, C.ELIGIBLE_RECEIVABLES_SQL, ["borrower_id"]),
     (C.policy_gap_features, C.POLICY_GAP_FEATURES_SQL, ["borrower_id"]),
     (I.source_provenance, I.SOURCE_PROVENANCE_SQL, ["dataset"]),
+    (I.reference_table_scan, I.REFERENCE_TABLE_SCAN_SQL, ["region", "property_segment"]),
 ]
 
 
