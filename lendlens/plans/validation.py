@@ -188,3 +188,19 @@ f AS (SELECT CASE WHEN obs > 0 THEN 0.11::DOUBLE / obs ELSE 1.0 END AS factor FR
 SELECT facility_id, pd, factor, LEAST(GREATEST(pd * factor, 1e-6), 1.0) AS calibrated_pd
 FROM facility_book, f
 """
+
+# Bisection for the logit shift, 100 halvings of [-10, 10]: an independent statement of the calibration.
+PD_INTERCEPT_CALIBRATION_SQL = """
+WITH RECURSIVE z AS (SELECT ln(pd / (1 - pd)) AS z FROM facility_book WHERE pd > 0 AND pd < 1),
+bis(i, lo, hi) AS (
+  SELECT 0, CAST(-10.0 AS DOUBLE), CAST(10.0 AS DOUBLE)
+  UNION ALL
+  SELECT i + 1,
+    CASE WHEN (SELECT avg(1 / (1 + exp(-(z + (lo + hi) / 2)))) FROM z) < 0.11 THEN (lo + hi) / 2 ELSE lo END,
+    CASE WHEN (SELECT avg(1 / (1 + exp(-(z + (lo + hi) / 2)))) FROM z) < 0.11 THEN hi ELSE (lo + hi) / 2 END
+  FROM bis WHERE i < 100),
+c AS (SELECT (lo + hi) / 2 AS shift FROM bis WHERE i = 100)
+SELECT CAST(0.11 AS DOUBLE) AS target_rate, c.shift, (SELECT avg(1 / (1 + exp(-(z + c.shift)))) FROM z) AS calibrated_mean_pd,
+  (SELECT count(*) FROM z) AS facilities
+FROM c
+"""

@@ -37,6 +37,7 @@ CASES = [
     (V.band_default_rates, V.BAND_DEFAULT_RATES_SQL, ["band"]),
     (V.psi_table, V.PSI_TABLE_SQL, ["band"]),
     (V.pd_ratio_calibration, V.PD_RATIO_CALIBRATION_SQL, ["facility_id"]),
+    (V.pd_intercept_calibration, V.PD_INTERCEPT_CALIBRATION_SQL, []),
 ]
 
 
