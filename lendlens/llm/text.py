@@ -139,3 +139,9 @@ def gram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     for k in range(n):
         total = total * np.uint64(_STEP) + hashes[k: k + count]
     return mix(total)
+
+
+def rolling_hashes(sums: np.ndarray, width: int) -> np.ndarray:
+    """A quick hash of every run of width bytes; its high bits are well spread."""
+    _, down = _Powers.to(len(sums))
+    return (sums[width:] - sums[:-width]) * down[: len(sums) - width] * np.uint64(0xD6E8FEB86659FD93)
