@@ -156,15 +156,15 @@ def without_repeated_text(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> Da
     """Remove every byte covered by a 50-byte string that also starts in a document with a smaller doc_id.
 
     docs needs doc_id and text. The result has one row per input row: document
-    (a struct of all its columns, whatever their names), kept (the remaining
-    bytes of the text as UTF-8) and removed (the maximal removed runs as start
-    and end byte). Strings are judged on the input, and never cross documents.
-    A null text is empty. Texts without an id lose nothing and rank behind all
+    (a struct of its columns other than text, whatever their names), kept (the
+    remaining bytes of the text as UTF-8) and removed (the maximal removed runs
+    as start and end byte). Strings are judged on the input, and never cross
+    documents. A null text stays null and loses nothing. Texts without an id lose nothing and rank behind all
     others; rows that share an id do not count as earlier than each other.
     """
     chunks = chunk_count(docs, chunk_bytes)
     texts = docs.select(chunk_of("doc_id", "text", chunks).alias("chunk"), F.col("doc_id").cast("long").alias("doc_id"),
-                        F.col("text").cast("string").alias("text"), F.struct("*").alias("document"))
+                        F.col("text").cast("string").alias("text"), F.struct(*[c for c in docs.columns if c != "text"]).alias("document"))
 
     def parse(key: tuple, table: pa.Table) -> pa.Table:
         own = _Chunk(table, chunks)
@@ -256,7 +256,7 @@ def without_repeated_text(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> Da
                 removed.append([{"start": s, "end": e} for s, e in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True)])
                 kept.append(part.data[a:b][~gone[a:b]].tobytes())
         spans = pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
-        return pa.table({"document": table["document"], "kept": pa.array(kept, pa.binary()), "removed": spans})
+        return pa.table({"document": table["document"], "kept": pa.array(kept, pa.binary(), mask=table["text"].is_null().to_numpy()), "removed": spans})
 
     by_chunk = texts.groupBy("chunk")
     parsed = by_chunk.applyInArrow(parse, _BY_BUCKET)
@@ -273,6 +273,7 @@ def repeated_text_summary(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> Da
     """Per document what without_repeated_text removes: bytes, runs and a checksum of the rest."""
     cut = without_repeated_text(docs.select("doc_id", "text"), chunk_bytes)
     gone = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"])
+    cut = cut.withColumn("kept", F.coalesce("kept", F.lit(b"")))
     return cut.select("document.doc_id", (F.octet_length("kept") + gone).cast("long").alias("n_bytes"), gone.alias("n_removed"),
                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
 
