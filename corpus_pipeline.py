@@ -34,10 +34,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; characters cut in half go too, and n_chars follows the text."""
     cut = repeated_text.without_repeated_text(docs)
-    rest = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    text = F.when(F.size("removed") == 0, F.col("document.text")).otherwise(rest)
-    changed = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {"text": text}
-    return cut.select(*[changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
+    rest = F.col("kept").cast("string")
+    text = F.when(F.size("removed") == 0, rest).otherwise(F.replace(F.make_valid_utf8(rest), F.lit("\ufffd"), F.lit("")))
+    columns = {c: F.col("document")[c] for c in docs.columns if c != "text"} | {"text": text}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
+    return cut.select(*[columns[c].alias(c) for c in docs.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
