@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CHUNK_BYTES = 8 << 20
 
@@ -35,7 +36,7 @@ def chunk_of(doc_id: str, text: str, chunks: int) -> Column:
 
 def pack(values: np.ndarray) -> bytes:
     """An integer array as bytes, compressed plane by plane: small or regular values take little more than their low bytes."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T
     return len(values).to_bytes(8, "little") + pa.compress(np.ascontiguousarray(planes).tobytes(), "zstd", asbytes=True)
 
 
@@ -50,3 +51,8 @@ def groups(keys: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """A stable order of keys 0..count-1, and where each key starts in it (one entry more at the end)."""
     order = np.argsort(keys, kind="stable")
     return order, np.searchsorted(keys[order], np.arange(count + 1))
+
+
+def with_document(texts: DataFrame, columns: str) -> T.StructType:
+    """The schema of a result that hands on the document column of texts as it came, followed by more columns."""
+    return T.StructType([texts.schema["document"], *T.StructType.fromDDL(columns).fields])

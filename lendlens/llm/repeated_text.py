@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlens.llm.chunks import CHUNK_BYTES, chunk_count, chunk_of, groups, pack, unpack
+from lendlens.llm.chunks import CHUNK_BYTES, chunk_count, chunk_of, groups, pack, unpack, with_document
 from lendlens.llm.text import Slice, prefix_sums, range_hashes, rolling_hashes, text_slices
 
 MATCH_BYTES = 50
@@ -264,9 +264,8 @@ def without_repeated_text(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> Da
     asked = by_chunk.cogroup(phrase_answers.where("level = 1").groupBy("chunk")).applyInArrow(
         ask_strings, "bucket int, chunk int, names binary, docs binary")
     string_answers = asked.groupBy("bucket").applyInArrow(compare_strings, _BY_CHUNK)
-    document = texts.schema["document"].dataType.simpleString()
     return by_chunk.cogroup(phrase_answers.unionAll(string_answers).groupBy("chunk")).applyInArrow(
-        cut, f"document {document}, kept binary, removed array<struct<start: bigint, end: bigint>>")
+        cut, with_document(texts, "kept binary, removed array<struct<start: bigint, end: bigint>>"))
 
 
 def repeated_text_summary(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
