@@ -5,7 +5,7 @@ shingles. Documents that agree on a band of the sketch are candidates, and a
 link counts only if the full shingle sets overlap enough. Large groups of
 copies are never expanded into pairs: equal sets stand for one representative,
 each band compares its members with one hub first, and only members that are
-still apart after that are compared with the others.
+still apart after that are compared with the others, block by block.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlens.llm.graph import components
@@ -25,6 +25,8 @@ SHINGLE_WORDS = 5
 BINS = 128
 ROWS_PER_BAND = 4
 MIN_SIMILARITY_PCT = 75
+BLOCK_TEXTS = 2000
+BLOCK_SHINGLES = 2_000_000
 
 SKETCH_SCHEMA = "doc_id long, n_shingles long, set_high long, set_low long, bands array<long>"
 
@@ -109,6 +111,51 @@ def _verified(pairs: DataFrame, sets: DataFrame, min_pct: int) -> DataFrame:
         common.select("a", "b", (100 * F.col("common") >= min_pct * (F.col("total") - F.col("common"))).alias("linked")))
 
 
+def _in_blocks(mixed: DataFrame) -> DataFrame:
+    """Deal each bucket into blocks of bounded size, so that every stray meets every member in one of them.
+
+    Strays are split into rows and all members into columns of blocks; a row of
+    the result says in which role (asks, answers) a document is in a block.
+    """
+    def parts(column: str, texts: int, shingles: int) -> Column:
+        own = F.col(column)
+        return F.ceil(F.greatest(F.sum(own.cast("int")) / texts, F.sum(F.when(own, F.col("n_shingles"))) / shingles, F.lit(1)))
+
+    counts = mixed.withColumn("all", F.lit(True)).groupBy("band").agg(
+        parts("stray", BLOCK_TEXTS // 4, BLOCK_SHINGLES // 4).alias("rows"), parts("all", BLOCK_TEXTS, BLOCK_SHINGLES).alias("columns"))
+    own = F.xxhash64("doc_id")
+    return (mixed.join(counts, "band").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("rows") * F.col("columns") - 1)))
+            .withColumn("asks", F.col("stray") & (F.floor(F.col("block") / F.col("columns")) == F.pmod(own, "rows")))
+            .withColumn("answers", F.col("block") % F.col("columns") == F.pmod(own, "columns"))
+            .where("asks OR answers").select("band", "block", "doc_id", "g", "asks", "answers"))
+
+
+def _links(table: pa.Table, min_pct: int) -> pa.Table:
+    """In one block, a link from each asking document to each other group that it overlaps enough with."""
+    ids, group = table["doc_id"].to_numpy(), table["g"].to_numpy()
+    shingles = table["shingles"].combine_chunks()
+    starts, values = shingles.offsets.to_numpy(), shingles.values.to_numpy()
+    size = np.diff(starts)
+    asks, answers = (np.flatnonzero(table[c].to_numpy()) for c in ("asks", "answers"))
+    if not len(asks) or not len(answers):
+        return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+    wanted = np.concatenate([values[starts[i]: starts[i + 1]] for i in asks])
+    owner = np.repeat(np.arange(len(asks)), size[asks])
+    order = np.argsort(wanted, kind="stable")
+    wanted, owner = wanted[order], owner[order]
+    common = np.zeros((len(answers), len(asks)), dtype=np.int64)
+    for k, i in enumerate(answers):
+        own = values[starts[i]: starts[i + 1]]
+        low, high = np.searchsorted(wanted, own), np.searchsorted(wanted, own, side="right")
+        many = high - low
+        at = np.repeat(low - (np.cumsum(many) - many), many) + np.arange(many.sum())
+        common[k] = np.bincount(owner[at], minlength=len(asks))
+    linked = 100 * common >= min_pct * (size[answers][:, None] + size[asks][None, :] - common)
+    y, x = np.nonzero(linked & (group[answers][:, None] != group[asks][None, :]))
+    _, once = np.unique(np.stack([x, group[answers][y]]), axis=1, return_index=True)
+    return pa.table({"a": ids[asks][x[once]], "b": ids[answers][y[once]]})
+
+
 def near_duplicate_components(docs: DataFrame, min_pct: int = MIN_SIMILARITY_PCT) -> DataFrame:
     """Group documents that are linked, directly or through others, by shingle sets overlapping min_pct percent or more.
 
@@ -125,7 +172,7 @@ def near_duplicate_components(docs: DataFrame, min_pct: int = MIN_SIMILARITY_PCT
     same_set = ["set_high", "set_low", "n_shingles"]
     named = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     distinct = named.groupBy(*same_set).agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
-    members = distinct.select("doc_id", F.explode("bands").alias("band"))
+    members = distinct.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
     hubs = members.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("other")).where("hub != other")
     buckets = reliable_checkpoint(members.join(hubs.drop("other"), "band"))
     sets = reliable_checkpoint(
@@ -149,18 +196,14 @@ def near_duplicate_components(docs: DataFrame, min_pct: int = MIN_SIMILARITY_PCT
     tried = tried.unionAll(second)
     group = components(tried.where("linked").select("a", "b"))
 
-    # Members of a bucket outside its largest group are compared with all that they are still apart from.
-    placed = reliable_checkpoint(labelled(buckets.select("band", "doc_id"), "doc_id", "g"))
-    sizes = placed.groupBy("band", "g").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("band").agg(F.max_by("g", F.struct("n", "g")).alias("main"), F.count("*").alias("groups"))
-    mixed = placed.join(largest.where("groups > 1").drop("groups"), "band")
-    strays = mixed.where("g != main").select("band", F.col("doc_id").alias("a"), F.col("g").alias("ga"))
-    rest = (strays.join(mixed.select("band", F.col("doc_id").alias("b"), F.col("g").alias("gb"), "main"), "band")
-            .where("ga != gb AND (gb = main OR a > b)")
-            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-            .join(tried.select("a", "b"), ["a", "b"], "left_anti"))
-    tried = tried.unionAll(_verified(rest, sets, min_pct))
-    group = components(tried.where("linked").select("a", "b"))
+    # Last, what is still apart in a bucket: all members outside its largest group against all others, in blocks.
+    placed = labelled(buckets.where("doc_id != hub").select("band", "doc_id", "n_shingles"), "doc_id", "g")
+    largest = (placed.groupBy("band", "g").agg(F.count("*").alias("n")).groupBy("band")
+               .agg(F.max_by("g", F.struct("n", "g")).alias("main"), F.count("*").alias("groups")).where("groups > 1"))
+    mixed = reliable_checkpoint(placed.join(largest, "band").withColumn("stray", F.col("g") != F.col("main")))
+    final = reliable_checkpoint(_in_blocks(mixed).join(sets, "doc_id").groupBy("band", "block").applyInArrow(
+        lambda table: _links(table, min_pct), "a long, b long"))
+    group = components(tried.where("linked").select("a", "b").unionAll(final))
 
     # Every document follows the representative of its own set.
     equal = named.groupBy(*same_set).agg(F.min("doc_id").alias("r"))

@@ -1,6 +1,8 @@
 import random
 import re
 
+import pytest
+
 from lendlens.llm import near_duplicates
 from lendlens.llm.graph import components
 
@@ -29,16 +31,18 @@ def expected(rows):
     return {d: (len(s), root(d), root(d) == d) for d, s in sets}
 
 
-def test_groups_equal_all_pairs_comparison(spark):
+@pytest.mark.parametrize("block", [2000, 4])
+def test_groups_equal_all_pairs_comparison(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block)
     rng = random.Random(7)
     words = [f"w{i}" for i in range(3000)]
     rows = [(900, None), (901, ""), (902, " \n"), (903, "One two"), (904, "one\ttwo "), (905, "one two three"),
             (906, "É a b c d e f"), (907, "é a b c d e f")]
     for family in range(25):  # made-up copies at many distances from each other, chains included
         base = [rng.choice(words) for _ in range(rng.choice([6, 40, 120, 400]))]
-        for k in range(rng.choice([1, 2, 12])):
+        for k in range(rng.choice([1, 2, 20])):
             text = list(base)
-            for _ in range(rng.randint(0, max(1, len(text) // 25))):
+            for _ in range(rng.randint(0, max(1, len(text) // 20))):
                 text[rng.randrange(len(text))] = rng.choice(words)
             rows.append((family * 20 + k, " ".join(text)))
             if rng.random() < 0.3:
