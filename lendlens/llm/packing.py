@@ -117,7 +117,9 @@ class WordTokenizer:
     """Token ids of whole texts from a tokenizer that never joins text across white space.
 
     Each distinct word is tokenised once and kept while the worker lives; ids
-    of a text are those of its words in a row.
+    of a text are those of its words in a row. New words of letters only are
+    tokenised in long lines, which costs a third of tokenising them singly, and
+    told apart by the tokens that end a word.
     """
 
     _kept: dict[int, WordTokenizer] = {}
@@ -128,7 +130,9 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.words: dict[str, bytes] = {}
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        self.words: dict[str, bytes] = {"": b""}
 
     @classmethod
     def of(cls, definition: str) -> WordTokenizer:
@@ -137,19 +141,39 @@ class WordTokenizer:
             cls._kept[key] = cls(definition)
         return cls._kept[key]
 
+    def _learn_singly(self, words: list[str]) -> None:
+        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
+            self.words[word] = np.array(found.ids, dtype="<u4").tobytes()
+
+    def _learn(self, words: list[str]) -> None:
+        # A full stop or comma after a letter is a token of its own.
+        bare = {w: w[:-1] for w in words if w[-1] in ".," and w[-2:-1].isalpha()}
+        new = {b for b in (bare.get(w, w) for w in words) if b not in self.words} | {".", ","}
+        lines = [w for w in new if w.isalpha()]
+        self._learn_singly([w for w in new if not w.isalpha()])
+        lines = [lines[k: k + 500] for k in range(0, len(lines), 500)]
+        for line, found in zip(lines, self.tokenizer.encode_batch_fast([" ".join(x) for x in lines], add_special_tokens=False), strict=True):
+            ids = np.array(found.ids, dtype="<u4")
+            ends = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
+            if len(ends) != len(line):
+                self._learn_singly(line)
+                continue
+            data = ids.tobytes()
+            self.words.update(zip(line, (data[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)), strict=True))
+        for word, own in bare.items():
+            self.words[word] = self.words[own] + self.words[word[-1]]
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where each text's ids start (one entry more at the end)."""
-        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
         coded = split.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         missing = [w for w in distinct if w not in self.words]
         if len(self.words) + len(missing) > CACHED_WORDS:
-            self.words.clear()
-            missing = distinct
-        for first in range(0, len(missing), 10_000):
-            part = missing[first: first + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.words[word] = np.array(found.ids, dtype="<u4").tobytes()
+            self.words = {"": b""}
+            missing = [w for w in distinct if w]
+        if missing:
+            self._learn(missing)
         known = [self.words[w] for w in distinct]
         ids = np.frombuffer(b"".join(known), dtype="<u4")
         sizes = np.fromiter(map(len, known), dtype=np.int64, count=len(known)) // 4
@@ -168,8 +192,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKE
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer.of(definition.value)
         for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                part = batch.slice(first, 500)
+            for first in range(0, batch.num_rows, 1000):
+                part = batch.slice(first, 1000)
                 ids, starts = tokenizer.encode(part.column(1))
                 rows = []
                 for doc, start, end in zip(part.column(0).to_pylist(), starts[:-1], starts[1:], strict=True):
