@@ -22,7 +22,7 @@ EXIT_BANDS = ((2.10, "High"), (1.30, "Elevated"), (0.70, "Medium"))
 MACRO_HOUSING_RISK_SCORE = 1.75
 
 MATCHED_COLUMNS = ("region", "property_segment", "region_group", "region_risk_score", "market_softness_score",
-                   "cycle_stage")
+                   "cycle_stage", "region_risk_band", "market_softness_band")
 
 
 def reference_join(loans: DataFrame, markets: DataFrame) -> DataFrame:
@@ -45,6 +45,7 @@ def reference_join(loans: DataFrame, markets: DataFrame) -> DataFrame:
         chosen.region.alias("matched_region"), chosen.property_segment.alias("matched_segment"),
         chosen.region_group.alias("region_group"), chosen.region_risk_score.alias("region_risk_score"),
         chosen.market_softness_score.alias("market_softness_score"), chosen.cycle_stage.alias("cycle_stage"),
+        chosen.region_risk_band.alias("region_risk_band"), chosen.market_softness_band.alias("market_softness_band"),
         lit_double(MACRO_HOUSING_RISK_SCORE).alias("macro_housing_risk_score"), level.alias("match_level"))
 
 

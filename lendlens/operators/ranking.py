@@ -15,14 +15,16 @@ These helpers rank through a range-partitioned sort instead:
 The ordered frame is checkpointed to shared storage before it is read twice,
 so a lost executor cannot make the two reads disagree.
 
-Exact quantiles then only need the order statistics at a few ranks, fetched
-with a join against a small target table; no group is ever collected into one
-task or brought to the driver.
+Exact quantiles count equal values first and rank the distinct ones by
+cumulative count, so a column that is mostly zeros is no hot key. They then only
+need the values at a few ranks, fetched with a join against a small target
+table; no group is ever collected into one task or brought to the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -83,6 +85,25 @@ def group_rank(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[st
             .drop("_grank", "_first"))
 
 
+def value_ranks(counts: DataFrame, order_cols: Sequence[str], count_col: str, first_col: str, last_col: str,
+                num_partitions: int | None = None) -> DataFrame:
+    """First and last 1-based rank of each value, given how often it occurs.
+
+    counts has one row per distinct value, so a value that most rows share is
+    one row here and cannot fill a task of the sort.
+    """
+    order = _order_exprs(order_cols)
+    ordered = reliable_checkpoint(counts.repartitionByRange(_partitions(counts, num_partitions), *order)
+                                  .withColumn("_pid", F.spark_partition_id()))
+    sizes = ordered.groupBy("_pid").agg(F.sum(count_col).alias("_n"))
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
+    offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).cast("long").alias("_off"))
+    inside = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    last = F.col("_off") + F.sum(count_col).over(inside)
+    return (ordered.join(F.broadcast(offsets), "_pid").withColumn(last_col, last.cast("long"))
+            .withColumn(first_col, F.col(last_col) - F.col(count_col) + 1).drop("_pid", "_off"))
+
+
 def grouped_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
                       probs: Sequence[float], num_partitions: int | None = None) -> DataFrame:
     """Exact, linearly interpolated quantiles of ``value_col`` per group.
@@ -91,27 +112,34 @@ def grouped_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     ``*group_cols, q_index, q, value``; a group with no non-null value has no rows.
     The interpolation is the one NumPy, pandas and SQL ``percentile_cont`` use:
     with the sorted values v[0..n-1] and h = (n - 1) * q, the result is
-    v[floor(h)] + (h - floor(h)) * (v[ceil(h)] - v[floor(h)]).
+    v[floor(h)] + (h - floor(h)) * (v[ceil(h)] - v[floor(h)]). A probability is
+    taken as the nearest fraction of whole numbers up to 1000, so that h is
+    exact where it falls on a value.
     """
     spark = df.sparkSession
-    vals = df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    ranked = global_rank(vals, [*group_cols, "_v"], "_r", num_partitions)
-    bounds = ranked.groupBy(*group_cols).agg(F.min("_r").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    probs_df = spark.createDataFrame([(i, float(p)) for i, p in enumerate(probs)], "q_index int, q double")
-    h = (F.col("_n") - F.lit(1)).cast("double") * F.col("q")
-    targets = (bounds.crossJoin(F.broadcast(probs_df))
-               .withColumn("_h", h)
-               .withColumn("_rlo", F.col("_first") + F.floor("_h").cast("long"))
-               .withColumn("_rhi", F.col("_first") + F.ceil("_h").cast("long"))
-               .withColumn("_frac", F.col("_h") - F.floor("_h")))
-    needed = targets.select(F.explode(F.array("_rlo", "_rhi")).alias("_r")).distinct()
-    picked = ranked.join(needed, "_r", "left_semi").select("_r", "_v")
-    lo = picked.select(F.col("_r").alias("_rlo"), F.col("_v").alias("_vlo"))
-    hi = picked.select(F.col("_r").alias("_rhi"), F.col("_v").alias("_vhi"))
+    keys = [f"_g{i}" for i in range(len(group_cols))]
+    counts = (df.select(*[F.col(c).alias(k) for c, k in zip(group_cols, keys)], F.col(value_col).cast("double").alias("_v"))
+              .where(F.col("_v").isNotNull()).groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n")))
+    ranked = value_ranks(counts, [*keys, "_v"], "_n", "_first", "_last", num_partitions)
+    bounds = ranked.groupBy(*keys).agg(F.min("_first").alias("_start"), F.sum("_n").alias("_rows"))
+    parts = [Fraction(p).limit_denominator(1000) for p in probs]
+    wanted = spark.createDataFrame([(i, float(p), f.numerator, f.denominator) for i, (p, f) in enumerate(zip(probs, parts))],
+                                   "q_index int, q double, _k long, _d long")
+    steps = (F.col("_rows") - 1) * F.col("_k")
+    low = F.col("_start") + F.floor(steps / F.col("_d")).cast("long")
+    targets = (bounds.crossJoin(F.broadcast(wanted))  # one row per probability
+               .withColumn("_frac", (steps % F.col("_d")) / F.col("_d"))
+               .withColumn("_lo", low).withColumn("_hi", F.when(F.col("_frac") > 0, low + 1).otherwise(low)))
+    same = [F.col(f"r.{k}").eqNullSafe(F.col(f"t.{k}")) for k in keys]
+    met = [F.col(f"t.{c}").between(F.col("r._first"), F.col("r._last")) for c in ("_lo", "_hi")]
+    on = met[0] | met[1]
+    for condition in same:
+        on = condition & on
+    picked = ranked.alias("r").join(targets.alias("t"), on).groupBy(*[F.col(f"t.{k}") for k in keys], "t.q_index", "t.q", "t._frac").agg(
+        F.max(F.when(met[0], F.col("r._v"))).alias("_vlo"), F.max(F.when(met[1], F.col("r._v"))).alias("_vhi"))
     value = F.when(F.col("_frac") == 0, F.col("_vlo")).otherwise(
         F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo")))
-    return (targets.join(lo, "_rlo").join(hi, "_rhi")
-            .select(*group_cols, "q_index", "q", value.alias("value")))
+    return picked.select(*[F.col(k).alias(c) for c, k in zip(group_cols, keys)], "q_index", "q", value.alias("value"))
 
 
 def grouped_medians(df: DataFrame, group_cols: Sequence[str], value_cols: Sequence[str],

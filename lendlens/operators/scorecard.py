@@ -60,11 +60,6 @@ class LogisticModel:
         return spark.createDataFrame(rows, "term string, beta double")
 
 
-# Training rows per partition during the fit: each optimiser step is one aggregation over the partitions,
-# so partitions are sized to the data rather than to the cluster.
-ROWS_PER_FIT_PARTITION = 500_000
-
-
 def logistic_fit(df: DataFrame, features: list[str], label_col: str, prefix: str = "woe_",
                  max_iter: int = 500, tol: float = 1e-10) -> LogisticModel:
     """Minimise sum(log loss) + 0.5 * ||beta||^2 with a free intercept.
@@ -85,8 +80,7 @@ def logistic_fit(df: DataFrame, features: list[str], label_col: str, prefix: str
                             standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol)
     # every optimiser step reads the training vectors: keep them (one row per borrower, a few dozen
     # doubles) in executor storage for the fit instead of re-deriving them each time
-    parts = max(1, min(data.rdd.getNumPartitions(), math.ceil(n / ROWS_PER_FIT_PARTITION)))
-    data = data.coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = lr.fit(data)
     finally:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlens.functions.exprs import clip, ladder, lit_double, safe_div, sigmoid
-from lendlens.operators.ranking import global_rank, grouped_quantiles
+from lendlens.operators.ranking import global_rank, grouped_quantiles, value_ranks
 
 # Risk bands by PD ceiling (inclusive); null or above 1 is E.
 BAND_CEILINGS = ((0.025, "A"), (0.05, "B"), (0.09, "C"), (0.15, "D"), (1.0, "E"))
@@ -77,11 +77,11 @@ def auc_gini(labelled: DataFrame, score_col: str = "pd", target_col: str = "defa
     """
     rows = labelled.select(F.col(score_col).cast("double").alias("_s"),
                            F.col(target_col).cast("int").alias("_y")).where(F.col("_s").isNotNull())
-    ranked = global_rank(rows, ["_s", "_y"], "_r")
-    ties = ranked.groupBy("_s").agg(F.min("_r").alias("_lo"), F.max("_r").alias("_hi"),
-                                    F.sum("_y").cast("long").alias("_bads"), F.count(F.lit(1)).alias("_n"))
+    ties = value_ranks(rows.groupBy("_s").agg(F.sum("_y").cast("long").alias("_bads"), F.count(F.lit(1)).alias("_n")),
+                       ["_s"], "_n", "_lo", "_hi")
     totals = ties.agg(F.sum("_n").alias("facilities"), F.sum("_bads").alias("bads"),
-                      F.sum(F.col("_bads") * (F.col("_lo") + F.col("_hi"))).alias("_twice_rank_sum"))
+                      F.sum(F.col("_bads").cast("decimal(19,0)") * (F.col("_lo") + F.col("_hi")).cast("decimal(19,0)"))
+                      .alias("_twice_rank_sum"))
     b, n = F.col("bads").cast("double"), F.col("facilities").cast("double")
     g = n - b
     auc = F.when((b > 0) & (g > 0),
@@ -221,17 +221,26 @@ def pd_intercept_calibration(book: DataFrame, target_rate: float = 0.11, pd_col:
                              max_passes: int = 40) -> DataFrame:
     """Shift c in [lo, hi] with mean sigmoid(logit(pd) + c) equal to the target.
 
+    A PD of 0 or 1 has no finite logit: no shift moves it, and it counts in the
+    mean as it is. Facilities without a PD are left out.
+
     The first pass evaluates the mean on a grid of 41 shifts in one aggregate
     to bracket the root; each later pass evaluates the mean and its derivative
     at one point (a safeguarded Newton step). Every pass is one distributed
     aggregate over the persisted logits; only a few numbers reach the driver.
     """
-    logits = book.select(F.ln(F.col(pd_col) / (lit_double(1.0) - F.col(pd_col))).alias("_z")).where(
-        F.col("_z").isNotNull()).persist()
+    given = F.col(pd_col).cast("double")
+    certain = F.when(given <= 0, lit_double(0.0)).when(given >= 1, lit_double(1.0))
+    logits = book.where(given.isNotNull()).select(
+        certain.alias("_fixed"), F.when(certain.isNull(), F.ln(given / (lit_double(1.0) - given))).alias("_z")).persist()
+
+    def shifted(c: float) -> F.Column:
+        return F.coalesce("_fixed", sigmoid(F.col("_z") + lit_double(c)))
+
     try:
         grid = [lo + (hi - lo) * i / 40.0 for i in range(41)]
         row = logits.agg(F.count(F.lit(1)).alias("_n"),
-                         *[F.avg(sigmoid(F.col("_z") + lit_double(c))).alias(f"_m{i}")
+                         *[F.avg(shifted(c)).alias(f"_m{i}")
                            for i, c in enumerate(grid)]).first()
         n = row["_n"]
         means = [row[f"_m{i}"] for i in range(41)]
@@ -247,9 +256,8 @@ def pd_intercept_calibration(book: DataFrame, target_rate: float = 0.11, pd_col:
             c = a + (b - a) * (target_rate - means[k - 1]) / max(means[k] - means[k - 1], 1e-300)
             mean = None
             for _ in range(max_passes):
-                r = logits.agg(F.avg(sigmoid(F.col("_z") + lit_double(c))).alias("m"),
-                               F.avg(sigmoid(F.col("_z") + lit_double(c))
-                                     * (lit_double(1.0) - sigmoid(F.col("_z") + lit_double(c)))).alias("d")).first()
+                r = logits.agg(F.avg(shifted(c)).alias("m"),
+                               F.avg(shifted(c) * (lit_double(1.0) - shifted(c))).alias("d")).first()
                 mean, deriv = r["m"], r["d"]
                 err = mean - target_rate
                 if abs(err) <= tol:

@@ -28,7 +28,7 @@ from lendlens.sources import reference as ref
 from lendlens.sources.bureau import latest_bureau_report
 from lendlens.sources.sinks import write_table
 from lendlens.sources.statements import merge_statements
-from lendlens.sources.tables import read_table
+from lendlens.sources.tables import read_table, table_versions
 
 # The 40 candidate features of the cash-flow scorecard.
 CATEGORICAL_FEATURES = ["product_family", "funding_type", "facility_type", "security_type", "eligibility_status",
@@ -175,7 +175,8 @@ def benchmark_blend(spark, data_dir):
 
 # --- scorecard --------------------------------------------------------------------
 
-_FIT_CACHE: dict[tuple[str, str], str] = {}
+_FITS: dict[tuple, str] = {}  # by application, folder and version of the tables
+_INPUTS = ["fin_statements", "bureau_reports", "bank_months", "underwriting", "industry_scores", "default_flags"]
 
 
 def labelled_dataset(spark, data_dir, seed: int = sc.DEFAULT_SEED) -> DataFrame:
@@ -188,12 +189,12 @@ def labelled_dataset(spark, data_dir, seed: int = sc.DEFAULT_SEED) -> DataFrame:
 
 
 def _fit_folder(spark: SparkSession, data_dir: str) -> str:
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _FIT_CACHE:
+    key = (spark.sparkContext.applicationId, data_dir, table_versions(spark, data_dir, _INPUTS))
+    if key not in _FITS:
         out = run_folder(spark, "cashflow_scorecard")
         fit_and_write(spark, data_dir, out)
-        _FIT_CACHE[key] = out
-    return _FIT_CACHE[key]
+        _FITS[key] = out
+    return _FITS[key]
 
 
 def fit_and_write(spark: SparkSession, data_dir: str, out: str) -> None:

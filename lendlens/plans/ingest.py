@@ -190,7 +190,8 @@ def profile_join(stmts: DataFrame, prof: DataFrame) -> DataFrame:
 
 
 def industry_profile_join(spark, data_dir):
-    joined = profile_join(statements(spark, data_dir), profiles(spark, data_dir))
+    known = listed(spark, data_dir).select("industry", "companies")
+    joined = profile_join(statements(spark, data_dir), overlay(spark, data_dir).join(F.broadcast(known), "industry", "left"))
     return joined.select("borrower_id", "period", F.col("canonical_industry").alias("industry"),
                          "industry_risk_score", "risk_level", "industry_overlay_source", "financial_benchmark_source")
 
@@ -243,7 +244,7 @@ def scenario_table_scan(spark, data_dir):
 
 
 def markets_or_none(spark, data_dir) -> DataFrame | None:
-    return _t(spark, data_dir, "property_markets") if table_exists(data_dir, "property_markets") else None
+    return _t(spark, data_dir, "property_markets") if table_exists(spark, data_dir, "property_markets") else None
 
 
 def reference_table_scan(spark, data_dir):
@@ -283,7 +284,7 @@ def source_provenance(spark, data_dir):
     """One audit row per input table: status, rows read, rows kept by its ingest rule."""
     rows = []
     for name in SCHEMAS:
-        if not table_exists(data_dir, name):
+        if not table_exists(spark, data_dir, name):
             rows.append(spark.createDataFrame([(name, None, None)], "dataset string, rows_read bigint, "
                                                                     "rows_kept bigint"))
             continue
@@ -320,28 +321,23 @@ def source_provenance(spark, data_dir):
 def precomputed_benchmark_scan(spark, data_dir, precomputed_dir: str | None = None) -> DataFrame:
     """Transaction benchmarks from a ready-made table when one exists and is usable, else from the raw feed.
 
-    A ready-made table must hold an industry column and at least one row; its
-    industries are canonicalised, unmapped ones dropped and "All Industries"
+    A ready-made table is usable if it has an industry column and a row whose
+    industry is known; unknown industries are dropped and "All Industries" is
     kept. The result carries a ``benchmark_source`` label saying which path
     was taken.
     """
     folder = precomputed_dir or data_dir
     name = "transaction_benchmarks"
-    if table_exists(folder, name):
-        try:
-            pre = spark.read.parquet(table_path(folder, name))
-            if "industry" in pre.columns and not pre.isEmpty():
-                ind = F.when(F.trim(F.col("industry")) == ALL_INDUSTRIES, F.lit(ALL_INDUSTRIES)).otherwise(
-                    canonical_industry(F.col("industry")))
-                conformed = pre.withColumn("industry", ind).where(F.col("industry").isNotNull())
-                cols = [c for c in ("industry", "account_count", "transaction_record_count",
-                                    *bm.TXN_BENCHMARK_COLUMNS)]
-                for c in cols:
-                    if c not in conformed.columns:
-                        conformed = conformed.withColumn(c, F.lit(None).cast("double"))
-                return conformed.select(*cols, F.lit("precomputed").alias("benchmark_source"))
-        except Exception:  # an unreadable ready-made table falls through to the raw records
-            pass
+    if table_exists(spark, folder, name):
+        ready = spark.read.parquet(table_path(folder, name))
+        if "industry" in ready.columns:
+            industry = F.when(F.trim(F.col("industry")) == ALL_INDUSTRIES, F.lit(ALL_INDUSTRIES)).otherwise(
+                canonical_industry(F.col("industry")))
+            ready = ready.withColumn("industry", industry).where(F.col("industry").isNotNull())
+            if not ready.isEmpty():
+                columns = ("industry", "account_count", "transaction_record_count", *bm.TXN_BENCHMARK_COLUMNS)
+                return ready.select(*[F.col(c) if c in ready.columns else F.lit(None).cast("double").alias(c) for c in columns],
+                                    F.lit("precomputed").alias("benchmark_source"))
     return txn_benchmarks(spark, data_dir).withColumn("benchmark_source", F.lit("raw_records"))
 
 

@@ -20,10 +20,11 @@ from lendlens.operators import binning
 from lendlens.operators import final_pd as fp
 from lendlens.operators import property as pr
 from lendlens.operators import scorecard as sc
+from lendlens.operators import validation as va
 from lendlens.session import run_folder
 from lendlens.sources import reference as ref
 from lendlens.sources.sinks import write_table
-from lendlens.sources.tables import read_table, table_exists
+from lendlens.sources.tables import read_table, table_exists, table_versions
 
 CATEGORICAL_FEATURES = ["product_type", "loan_purpose", "security_type", "property_segment", "region_group",
                         "completion_stage_clean", "exit_risk_band"]
@@ -41,7 +42,7 @@ def _t(spark, d, name):
 
 
 def markets(spark, data_dir) -> DataFrame:
-    m = _t(spark, data_dir, "property_markets") if table_exists(data_dir, "property_markets") else None
+    m = _t(spark, data_dir, "property_markets") if table_exists(spark, data_dir, "property_markets") else None
     return ref.reference_table_scan(spark, m)
 
 
@@ -69,7 +70,8 @@ def property_risk_flags(spark, data_dir):
 
 # --- production scorecard ---------------------------------------------------------
 
-_FIT_CACHE: dict[tuple[str, str], tuple[str, list[str]]] = {}
+_FITS: dict[tuple, tuple[str, list[str]]] = {}  # by application, folder and version of the tables
+_INPUTS = ["property_loans", "property_markets"]
 
 
 def split_loans(spark, data_dir, seed: int = sc.DEFAULT_SEED) -> DataFrame:
@@ -77,8 +79,8 @@ def split_loans(spark, data_dir, seed: int = sc.DEFAULT_SEED) -> DataFrame:
 
 
 def _fit(spark: SparkSession, data_dir: str) -> tuple[str, list[str]]:
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _FIT_CACHE:
+    key = (spark.sparkContext.applicationId, data_dir, table_versions(spark, data_dir, _INPUTS))
+    if key not in _FITS:
         out = run_folder(spark, "property_scorecard")
         write_table(split_loans(spark, data_dir), f"{out}/split_dataset")
         stored = spark.read.parquet(f"{out}/split_dataset")
@@ -91,8 +93,14 @@ def _fit(spark: SparkSession, data_dir: str) -> tuple[str, list[str]]:
                     f"{out}/points")
         scored = spark.read.parquet(f"{out}/scored")
         write_table(sc.scorecard_metadata(scored, fit.selected), f"{out}/metadata")
-        _FIT_CACHE[key] = (out, fit.selected)
-    return _FIT_CACHE[key]
+        test = scored.where(F.col("data_split") == "test")
+        write_table(va.decile_table(test, "predicted_pd", "facility_id"), f"{out}/decile_table")
+        write_table(va.ks_table(test, "score"), f"{out}/ks_table")
+        write_table(va.calibration_table(test, "predicted_pd"), f"{out}/calibration_table")
+        write_table(va.band_default_rates(scored, "predicted_pd"), f"{out}/band_default_rates")
+        write_table(va.psi_table(scored, "score_band", F.col("data_split") == "test"), f"{out}/psi_table")
+        _FITS[key] = (out, fit.selected)
+    return _FITS[key]
 
 
 def scored_loans(spark, data_dir) -> DataFrame:
@@ -119,12 +127,12 @@ class StepFit:
     model: sc.LogisticModel
 
 
-_STEP_CACHE: dict[tuple[str, str], StepFit] = {}
+_STEP_FITS: dict[tuple, StepFit] = {}
 
 
 def _step(spark, data_dir) -> StepFit:
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _STEP_CACHE:
+    key = (spark.sparkContext.applicationId, data_dir, table_versions(spark, data_dir, _INPUTS))
+    if key not in _STEP_FITS:
         loans = _t(spark, data_dir, "property_loans")
         bins = binning.fit_bins(loans, STEP_NUMERIC, STEP_CATEGORICAL)
         woe_rows = binning.woe_iv(binning.bin_counts(loans, bins, "default_12m")).collect()
@@ -142,8 +150,8 @@ def _step(spark, data_dir) -> StepFit:
                                        keep=["facility_id", "default_12m"])
         train = woe_df.join(split, "facility_id").where(F.col("data_split") == "train")
         model = sc.logistic_fit(train, chosen, "default_12m")
-        _STEP_CACHE[key] = StepFit(bins, woe, iv, selection, model)
-    return _STEP_CACHE[key]
+        _STEP_FITS[key] = StepFit(bins, woe, iv, selection, model)
+    return _STEP_FITS[key]
 
 
 def quantile_binning(spark, data_dir):
@@ -251,16 +259,53 @@ def downturn_scenarios(spark, data_dir):
     return downturn(final_layer(spark, data_dir), scen)
 
 
+def property_stress_run(spark, data_dir):
+    """Security values, shortfalls and losses under every downturn scenario, by segment and market bands."""
+    layer = final_layer(spark, data_dir)
+    scenarios = ref.scenario_table_scan(_t(spark, data_dir, "downturn_overlays"))
+    loans = layer.select("facility_id", "property_segment", "region_risk_band", "market_softness_band", "property_value", "current_balance")
+    value = F.col("property_value") * (F.lit(1.0) - F.coalesce("property_value_haircut", F.lit(0.0)))
+    short = F.greatest(F.col("current_balance") - F.col("stressed_value"), F.lit(0.0))
+    rows = downturn(layer, scenarios).join(loans, "facility_id").withColumn("stressed_value", value).withColumn("short", short)
+    return rows.groupBy("scenario", "property_segment", "region_risk_band", "market_softness_band").agg(
+        F.count(F.lit(1)).alias("facilities"), F.sum("current_balance").alias("balance"),
+        F.try_divide(F.sum("current_balance"), F.sum("stressed_value")).alias("stressed_lvr"),
+        F.count_if(F.col("short") > 0).alias("short_facilities"), F.sum("short").alias("shortfall"),
+        F.sum(F.col("stressed_pd") * F.col("short")).alias("stressed_loss"))
+
+
+VALIDATION_TABLES = ("decile_table", "ks_table", "calibration_table", "band_default_rates", "psi_table")
+
+
+def property_scorecard_validation(spark, data_dir):
+    """The five validation tables of the fitted property scorecard, stacked."""
+    folder = _fit(spark, data_dir)[0]
+    decile, ks, calibration, band, psi = (spark.read.parquet(f"{folder}/{name}") for name in VALIDATION_TABLES)
+    test = spark.read.parquet(f"{folder}/scored").where("data_split = 'test'")
+    defaults = test.groupBy(F.col("score_band").alias("band")).agg(F.sum("default_12m").alias("bads"))
+    rows = [
+        ("decile", decile, "decile", "obs", "bads", "bad_rate"),
+        ("ks", ks, "bucket", "total", "bads", "ks"),
+        ("calibration", calibration.withColumn("bads", F.coalesce(F.round(F.col("count") * F.col("observed_default_rate")), F.lit(0))),
+         "bucket", "count", "bads", "mean_pd"),
+        ("band", band, "band", "obs", "bads", "default_rate"),
+        ("psi", psi.join(F.broadcast(defaults), "band", "left"), "band", "actual_count", "bads", "component"),  # a row per band
+    ]
+    out = None
+    for section, table, bucket, obs, bads, value in rows:
+        part = table.select(F.lit(section).alias("section"), F.col(bucket).cast("string").alias("bucket"), F.col(obs).cast("long").alias("obs"),
+                            F.coalesce(F.col(bads).cast("long"), F.lit(0)).alias("bads"), F.col(value).cast("double").alias("value"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def property_portfolio_kpis(spark, data_dir):
     """Headline indicators of the property book as (section, item, value) rows, one grouping-sets pass."""
-    layer = final_layer(spark, data_dir).withColumn(
-        "softness_band", F.when(F.col("market_softness_score") >= 3.5, "High")
-        .when(F.col("market_softness_score") >= 2.75, "Elevated")
-        .when(F.col("market_softness_score") >= 2.0, "Medium").otherwise("Low"))
+    layer = final_layer(spark, data_dir)
     c = F.col
     agg = layer.groupingSets(
-        [[], ["product_type"], ["property_segment", "exit_risk_band", "softness_band"]],
-        "product_type", "property_segment", "exit_risk_band", "softness_band").agg(
+        [[], ["product_type"], ["property_segment", "region_risk_band", "market_softness_band"]],
+        "product_type", "property_segment", "region_risk_band", "market_softness_band").agg(
         F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("facilities"),
         F.avg(c("default_12m").cast("double")).alias("default_rate"), F.avg("current_lvr").alias("mean_lvr"),
         F.avg("market_softness_score").alias("mean_softness"), F.avg("pd_raw").alias("mean_pd_raw"),
@@ -268,7 +313,7 @@ def property_portfolio_kpis(spark, data_dir):
     section = (F.when(c("_gid") == 15, "portfolio").when(c("product_type").isNotNull() & (c("_gid") == 7), "product")
                .otherwise("segment_band_softness"))
     item = (F.when(c("_gid") == 15, F.lit("all")).when(c("_gid") == 7, c("product_type"))
-            .otherwise(F.concat_ws(" / ", "property_segment", "exit_risk_band", "softness_band")))
+            .otherwise(F.concat_ws(" / ", "property_segment", "region_risk_band", "market_softness_band")))
     return agg.select(section.alias("section"), item.alias("item"), "facilities", "default_rate", "mean_lvr",
                       "mean_softness", "mean_pd_raw", "mean_pd_final", "watchlist_share")
 

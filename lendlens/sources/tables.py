@@ -8,9 +8,9 @@ never assumes where data lives.
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 L, D, S, TS = T.LongType(), T.DoubleType(), T.StringType(), T.TimestampNTZType()
@@ -88,21 +88,56 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLES = tuple(SCHEMAS)
 
+# Tables that scoring runs write, and that later jobs read again.
+RUN_SCHEMAS: dict[str, T.StructType] = {
+    "saved_scores": _schema(
+        ("facility_id", S), ("run_date", S), ("borrower_id", L), ("data_split", S), ("product_family", S),
+        ("facility_type", S), ("industry", S), ("score", D), ("score_band", S), ("predicted_pd", D),
+        ("watchlist_flag", L), ("arrears_days", L), ("policy_override_flag", L), ("recommended_limit", D),
+        ("decision", S), ("review_frequency", S), ("approval_authority", S), ("pricing_margin_pct", D),
+        ("all_in_rate_pct", D)),
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def table_exists(data_dir: str, name: str) -> bool:
-    path = table_path(data_dir, name)
-    if "://" in path and not path.startswith("file:"):
-        return True
-    return os.path.exists(path.removeprefix("file:"))
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether Spark finds a Parquet table at path, on any storage; other storage errors are raised."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
+def table_exists(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return path_exists(spark, table_path(data_dir, name))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of the book with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one table of the book with its declared schema; a column that the table lacks is an error."""
+    path = table_path(data_dir, name)
+    schema = SCHEMAS.get(name) or RUN_SCHEMAS[name]
+    missing = sorted(set(schema.names) - set(spark.read.parquet(path).columns))
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return spark.read.schema(schema).parquet(path)
+
+
+def table_versions(spark: SparkSession, data_dir: str, names: list[str]) -> int:
+    """A number that changes when a file of the named tables is added, removed or rewritten."""
+    version = 0
+    for name in names:
+        if table_exists(spark, data_dir, name):
+            files = spark.read.parquet(table_path(data_dir, name)).select(
+                "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+            total = files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0]
+            version = hash((version, name, total))
+    return version
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:

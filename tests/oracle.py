@@ -12,7 +12,7 @@ import pandas as pd
 
 TABLES = ("fin_statements", "bureau_reports", "bank_months", "underwriting", "ledger_txns", "invoices",
           "property_loans", "facility_book", "default_flags", "industry_scores", "downturn_overlays",
-          "property_markets")
+          "property_markets", "saved_scores")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
