@@ -379,6 +379,32 @@ def final_pd_rebuild(spark, data_dir, calibration_scalar: float = 1.10, as_of_da
     return stored
 
 
+def scored_portfolio_reload(spark, data_dir, calibration_scalar: float = fp.CASHFLOW_SCALAR):
+    """Final PD restated from the latest saved run, train and test rows alike, without fitting anything.
+
+    Saved columns come back as saved; for the final PD alone, a missing PD, flag
+    or number of arrears days counts as 0.
+    """
+    saved = _t(spark, data_dir, "saved_scores")
+    latest = saved.agg(F.max("run_date")).first()[0]
+    rows = saved.where(F.col("run_date") == latest).dropDuplicates(["facility_id"])
+    used = rows.select(
+        F.struct("*").alias("saved"), "score_band", F.greatest(F.least(F.coalesce("predicted_pd", F.lit(0.0)), F.lit(1.0)), F.lit(0.0)).alias("predicted_pd"),
+        *[(F.coalesce(c, F.lit(0)) == 1).alias(c) for c in ("watchlist_flag", "policy_override_flag")],
+        F.coalesce("arrears_days", F.lit(0)).alias("arrears_days"))
+    return fp.cashflow_final_pd(used, calibration_scalar).select("saved.*", "pd_final")
+
+
+SCORED_PORTFOLIO_RELOAD_SQL = """
+SELECT DISTINCT s.*,
+  least(greatest(least(greatest(coalesce(predicted_pd, 0), 0), 1)
+    * (1 + CASE WHEN watchlist_flag = 1 THEN 0.25 ELSE 0 END
+         + CASE WHEN arrears_days >= 60 THEN 0.40 WHEN arrears_days >= 30 THEN 0.20 ELSE 0 END
+         + CASE WHEN policy_override_flag = 1 THEN 0.15 ELSE 0 END) * 1.10, 0), 1) AS pd_final
+FROM saved_scores s WHERE run_date = (SELECT max(run_date) FROM saved_scores)
+"""
+
+
 def band_from_pd(pd_col: str = "predicted_pd") -> F.Column:
     return band_of(F.col(pd_col))
 

@@ -8,11 +8,12 @@ from the raw lineage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendlens.functions.industry import ALL_INDUSTRIES, canonical_industry
 from lendlens.operators import benchmarks as bm
+from lendlens.operators.borrower import eligible_receivables
 from lendlens.session import reliable_checkpoint, run_folder
 from lendlens.sources import reference as ref
 from lendlens.sources.bureau import latest_bureau_report
@@ -150,6 +151,31 @@ def listed_benchmarks(spark, data_dir):
     return listed(spark, data_dir)
 
 
+def receivables_borrowing_base(spark, data_dir, as_of_date: str = "2025-06-30"):
+    """Each seller's open debtor book, its ageing, concentration and dilution, and the borrowing base they allow."""
+    c, zero = F.col, F.lit(0.0)
+    rows = clean_invoices(spark, data_dir).withColumn(
+        "open", (c("invoice_amount") > 0) & c("payment_date").isNull() & ~c("dilution")
+        & ~F.coalesce(F.lower("status").contains("written off"), F.lit(False)))
+    aged = F.datediff(F.lit(as_of_date).cast("date"), "due_date") > 90
+    customers = rows.groupBy("seller_borrower_id", "customer_id").agg(
+        F.sum(F.when(c("open"), c("invoice_amount")).otherwise(zero)).alias("owed"),
+        F.sum(F.when(c("open") & aged, c("invoice_amount")).otherwise(zero)).alias("aged"),
+        F.sum(F.when(c("dilution"), F.abs("invoice_amount")).otherwise(zero)).alias("diluted"),
+        F.sum(F.abs("invoice_amount")).alias("billed"))
+    place = F.row_number().over(Window.partitionBy("seller_borrower_id").orderBy(F.desc("owed"), "customer_id"))
+    sellers = customers.withColumn("place", place).groupBy(c("seller_borrower_id").alias("borrower_id")).agg(
+        F.sum("owed").alias("debtor_book_value"), F.sum("aged").alias("aged"), F.sum("diluted").alias("diluted"),
+        F.sum("billed").alias("billed"), F.sum(F.when(c("place") <= 5, c("owed"))).alias("top"))
+    measured = sellers.select(
+        "borrower_id", "debtor_book_value", F.try_divide("aged", "debtor_book_value").alias("aged_receivables_90dpd_pct"),
+        F.try_divide("top", "debtor_book_value").alias("top_5_debtor_concentration_pct"), F.try_divide("diluted", "billed").alias("dilution_pct"))
+    return measured.join(eligible_receivables(measured), "borrower_id").select(
+        c("borrower_id").alias("seller_borrower_id"), c("debtor_book_value").alias("debtor_book"),
+        c("aged_receivables_90dpd_pct").alias("aged_share"), c("top_5_debtor_concentration_pct").alias("top_5_share"),
+        c("dilution_pct").alias("dilution_share"), "borrowing_base_share", "borrowing_base")
+
+
 def industry_canonicalise(spark, data_dir):
     """Every distinct raw industry spelling in the book (null as one row) with its canonical name."""
     raw = (_t(spark, data_dir, "fin_statements").select(F.col("industry").alias("raw_industry"))
@@ -810,3 +836,22 @@ SELECT region, property_segment, region_group, region_risk_score, region_risk_ba
   market_softness_score, market_softness_band, 'upstream' AS source
 FROM property_markets
 """
+
+
+RECEIVABLES_BORROWING_BASE_SQL = f"""
+WITH {_SQL_INVOICE_CTE},
+owing AS (SELECT *, invoice_amount > 0 AND payment_date IS NULL AND NOT dilution
+            AND coalesce(lower(status) NOT LIKE '%written off%', true) AS is_open FROM kept),
+per_customer AS (SELECT seller_borrower_id, customer_id, sum(invoice_amount) AS v FROM owing WHERE is_open GROUP BY ALL),
+top AS (SELECT seller_borrower_id, sum(v) AS v FROM (SELECT *, row_number() OVER (PARTITION BY seller_borrower_id ORDER BY v DESC) AS rn
+          FROM per_customer) WHERE rn <= 5 GROUP BY 1),
+seller AS (SELECT seller_borrower_id, coalesce(sum(invoice_amount) FILTER (is_open), 0) AS debtor_book,
+    coalesce(sum(invoice_amount) FILTER (is_open AND DATE '2025-06-30' - CAST(due_date AS DATE) > 90), 0) AS aged,
+    coalesce(sum(abs(invoice_amount)) FILTER (dilution), 0) AS diluted, sum(abs(invoice_amount)) AS billed
+  FROM owing GROUP BY 1),
+shares AS (SELECT seller_borrower_id, debtor_book, aged / nullif(debtor_book, 0) AS aged_share, top.v / nullif(debtor_book, 0) AS top_5_share,
+    diluted / nullif(billed, 0) AS dilution_share FROM seller LEFT JOIN top USING (seller_borrower_id)),
+based AS (SELECT *, CASE WHEN aged_share IS NOT NULL AND dilution_share IS NOT NULL THEN
+    least(greatest(0.88 - 0.20 * top_5_share - 0.45 * aged_share - 0.30 * dilution_share, 0.35), 0.92) END AS borrowing_base_share FROM shares)
+SELECT *, borrowing_base_share * debtor_book AS borrowing_base FROM based
+"""

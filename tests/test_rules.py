@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendlens.operators import final_pd, policy, ranking, validation
-from lendlens.plans import ingest, migration
+from lendlens.plans import cashflow, ingest, migration, publishing
 from lendlens.sources.tables import path_exists, read_table
 from lendlens.streaming.tables import read_or_empty
 from tests.conftest import data_root
@@ -104,3 +104,21 @@ def test_property_final_pd_adds_its_uplifts(spark):
     assert plain["watchlist_uplift"] == 0 and abs(plain["pd_final"] - 0.02 * total) < 1e-12
     assert late["watchlist_uplift"] == final_pd.PROPERTY_WATCHLIST_UPLIFT
     assert abs(late["pd_final"] - 0.02 * (total + late["watchlist_uplift"])) < 1e-12 and unscored["pd_final"] == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql,key", [
+    (cashflow.scored_portfolio_reload, cashflow.SCORED_PORTFOLIO_RELOAD_SQL, "facility_id"),
+    (ingest.receivables_borrowing_base, ingest.RECEIVABLES_BORROWING_BASE_SQL, "seller_borrower_id")])
+def test_saved_scores_and_borrowing_bases_match_sql(spark, folder, job, sql, key):
+    d = f"{data_root()}/{folder}"
+    compare(job(spark, d), run_sql(d, sql), [key], rel=1e-8)
+
+
+def test_published_tables_share_one_fit_and_are_replaced(spark, tmp_path):
+    for _ in range(2):
+        out = {r["output"]: r["rows"] for r in publishing.cashflow_results_publish(spark, f"{data_root()}/sf0.01", str(tmp_path)).collect()}
+        bands = [{tuple(r) for r in spark.read.parquet(f"{tmp_path}/{n}").select("borrower_id", "score_band").collect()}
+                 for n in ("scorecard_fit", "attach_policy", "cashflow_final_pd")]
+        assert len(out) == 17 and bands[0] == bands[1] == bands[2] and len(bands[0]) == out["scorecard_fit"]
+        assert out["feature_assembly"] == out["borrower_snapshot"]
