@@ -172,8 +172,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, items_per_pass: int
     """
     items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
     passes = max(1, -(-items.count() // items_per_pass))
-    given = docs.select(F.struct("*").alias("document"), F.col("text").cast("string").alias("text"),
-                        F.lit(None).cast(MATCH_TYPE).alias("matches"))
+    given = docs.select(F.struct("*").alias("document"), F.lit(None).cast(MATCH_TYPE).alias("matches"))
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in given.schema.fields)
     for k in range(passes):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).toArrow()
@@ -182,13 +181,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, items_per_pass: int
 
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                known = batch.column(2).to_pylist()
-                found = [(a or []) + b for a, b in zip(known, index.value.search(batch.column(1)), strict=True)]
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, _ARROW_MATCHES)],
-                                                 names=["document", "text", "matches"])
+                known = batch.column(1).to_pylist()
+                found = [(a or []) + b for a, b in zip(known, index.value.search(batch.column(0).field("text")), strict=True)]
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, _ARROW_MATCHES)], names=["document", "matches"])
 
         given = given.mapInArrow(search, schema)
-    return given.select("document", "matches")
+    return given
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE,

@@ -70,11 +70,11 @@ def importance_weights(docs: DataFrame, target: DataFrame, size: int = FEATURES,
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             total = np.zeros(batch.num_rows)
-            for feature, text in hashed_grams(batch.column(0), size):
+            for feature, text in hashed_grams(batch.column(0).field("text"), size):
                 total += np.bincount(text, ratio.value[feature], batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(total)], names=["document", "log_weight"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(total)], names=["document", "log_weight"])
 
-    given = docs.select(F.col("text").cast("string").alias("text"), F.struct("*").alias("document"))
+    given = docs.select(F.struct("*").alias("document"))
     return given.mapInArrow(weigh, f"document {given.schema['document'].dataType.simpleString()}, log_weight double")
 
 
