@@ -169,17 +169,26 @@ def approx_invoice_customer_counts(invoices: DataFrame, lg_config_k: int = 14) -
 LISTED_MEASURES = ("revenue", "ebitda_margin", "ocf_margin", "current_ratio", "debt_to_ebitda")
 
 
+def _usable(statements: DataFrame) -> DataFrame:
+    return statements.where(F.col("canonical_industry").isNotNull() & F.col("revenue").isNotNull())
+
+
+def listed_companies(statements: DataFrame) -> DataFrame:
+    """Per canonical industry with a usable statement: its number of companies."""
+    return _usable(statements).groupBy(F.col("canonical_industry").alias("industry")).agg(
+        F.count_distinct("borrower_id").alias("companies"))
+
+
 def listed_benchmarks(statements: DataFrame) -> DataFrame:
     """Per canonical industry: companies and exact medians over company periods."""
-    kept = statements.where(F.col("canonical_industry").isNotNull() & F.col("revenue").isNotNull()).select(
+    kept = _usable(statements).select(
         F.col("canonical_industry").alias("industry"), "borrower_id", "revenue",
         safe_div("ebitda", "revenue").alias("ebitda_margin"),
         safe_div("operating_cash_flow", "revenue").alias("ocf_margin"),
         safe_div("current_assets", "current_liabilities").alias("current_ratio"),
         safe_div("total_debt", "ebitda").alias("debt_to_ebitda"))
-    companies = kept.groupBy("industry").agg(F.count_distinct("borrower_id").alias("companies"))
     medians = grouped_medians(kept, ["industry"], LISTED_MEASURES)
-    return companies.join(medians, "industry", "left").select(
+    return listed_companies(statements).join(medians, "industry", "left").select(
         "industry", "companies", *[f"median_{m}" for m in LISTED_MEASURES])
 
 

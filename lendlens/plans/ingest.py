@@ -17,7 +17,7 @@ from lendlens.operators.borrower import eligible_receivables
 from lendlens.session import reliable_checkpoint, run_folder
 from lendlens.sources import reference as ref
 from lendlens.sources.bureau import latest_bureau_report
-from lendlens.sources.invoices import ingest_invoices
+from lendlens.sources.invoices import ingest_invoices, latest_versions
 from lendlens.sources.ledger import CLEAN_COLUMNS as LEDGER_COLUMNS
 from lendlens.sources.ledger import ingest_ledger
 from lendlens.sources.ledger import running_balance as fill_running_balance
@@ -34,7 +34,7 @@ def _t(spark, d, name):
 # The de-duplicated, standardised fact tables are stored once per job (in the
 # shared checkpoint folder) because every job below reads them along several
 # branches: without that, each branch would re-scan and re-shuffle the raw
-# table. Small aggregates that fan out (monthly cash flow) are stored too.
+# table. Small aggregates that fan out (monthly cash flow, benchmarks) are stored too.
 
 def clean_ledger(spark, d) -> DataFrame:
     return reliable_checkpoint(ingest_ledger(_t(spark, d, "ledger_txns")).clean)
@@ -53,7 +53,7 @@ def conduct(spark, d) -> DataFrame:
 
 
 def clean_invoices(spark, d) -> DataFrame:
-    return reliable_checkpoint(ingest_invoices(_t(spark, d, "invoices")).clean)
+    return reliable_checkpoint(ingest_invoices(latest_versions(_t(spark, d, "invoices"))).clean)
 
 
 def statements(spark, d) -> DataFrame:
@@ -61,11 +61,11 @@ def statements(spark, d) -> DataFrame:
 
 
 def txn_benchmarks(spark, d) -> DataFrame:
-    return bm.transaction_benchmarks(conduct(spark, d))
+    return reliable_checkpoint(bm.transaction_benchmarks(conduct(spark, d)))
 
 
 def inv_benchmarks(spark, d) -> DataFrame:
-    return bm.invoice_benchmarks(clean_invoices(spark, d))
+    return reliable_checkpoint(bm.invoice_benchmarks(clean_invoices(spark, d)))
 
 
 def listed(spark, d) -> DataFrame:
@@ -99,7 +99,7 @@ def ledger_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def invoice_ingest(spark, data_dir, output_dir: str | None = None) -> DataFrame:
     """Latest valid version of every invoice with delay and dilution flags; bad invoices quarantined."""
     out = output_dir or run_folder(spark, "invoice_ingest")
-    result = ingest_invoices(_t(spark, data_dir, "invoices"))
+    result = ingest_invoices(reliable_checkpoint(latest_versions(_t(spark, data_dir, "invoices"))))
     write_table(result.quarantine, f"{out}/quarantine")
     write_table(result.clean, f"{out}/invoices")
     return spark.read.parquet(f"{out}/invoices")
@@ -108,7 +108,7 @@ def invoice_ingest(spark, data_dir, output_dir: str | None = None) -> DataFrame:
 def statement_ingest(spark, data_dir, output_dir: str | None = None) -> DataFrame:
     """Restated statements merged to the latest version per borrower period, all source columns kept."""
     out = output_dir or run_folder(spark, "statement_ingest")
-    write_table(statements(spark, data_dir), f"{out}/statements")
+    write_table(merge_statements(_t(spark, data_dir, "fin_statements")), f"{out}/statements")
     return spark.read.parquet(f"{out}/statements").select(
         "borrower_id", "period", "statement_id", "fiscal_year", "received_at", "canonical_industry", "versions")
 
@@ -216,8 +216,9 @@ def profile_join(stmts: DataFrame, prof: DataFrame) -> DataFrame:
 
 
 def industry_profile_join(spark, data_dir):
-    known = listed(spark, data_dir).select("industry", "companies")
-    joined = profile_join(statements(spark, data_dir), overlay(spark, data_dir).join(F.broadcast(known), "industry", "left"))
+    stmts = statements(spark, data_dir)
+    known = bm.listed_companies(stmts)
+    joined = profile_join(stmts, overlay(spark, data_dir).join(F.broadcast(known), "industry", "left"))
     return joined.select("borrower_id", "period", F.col("canonical_industry").alias("industry"),
                          "industry_risk_score", "risk_level", "industry_overlay_source", "financial_benchmark_source")
 
@@ -318,7 +319,7 @@ def source_provenance(spark, data_dir):
         if name == "ledger_txns":
             kept = ingest_ledger(raw).clean
         elif name == "invoices":
-            kept = ingest_invoices(raw).clean
+            kept = ingest_invoices(latest_versions(raw)).clean
         elif name == "fin_statements":
             kept = merge_statements(raw)
         elif name == "industry_scores":

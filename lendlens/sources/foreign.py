@@ -1,25 +1,32 @@
-"""Folders of CSV files from outside sources, conformed to the book's layouts.
-
-Outside data (published company financials, card or bank transaction dumps,
-receivables exports) arrives as a folder of CSV files, each with its own
-header. Files are listed without reading their contents, grouped by header,
-and each group is read by one ``spark.read.csv`` over all of its files, so a
-folder of many large files is read in parallel rather than file by file.
-
-Each group is then conformed to a target layout: for every target column the
-first alias present among the (cleaned) headers is used, values are cast with
-``try_cast`` so bad numbers become null, absent optional columns become typed
-nulls, and a group missing a required column is skipped with a note.
+"""CSV files from outside sources, conformed to the book's layouts.
+
+Outside data (published company accounts, bank transaction dumps, receivables
+exports) arrives as CSV files, each with its own header. The files are held as
+rows of a table: (file_id, folder, file_name, content), where ``folder`` names
+the layout: companies, transactions or invoices. ``parse_files`` turns each text
+into records in the task that reads it, with the cells in the order of the
+layout's fields; everything after that is column logic. One file is parsed by
+one task, so a file has to fit into that task's memory as text.
 """
 
 from __future__ import annotations
 
+import csv
+import io
+import os
+import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, islice
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlens.functions.industry import clean_industry_text
+from lendlens.functions.industry import canonical_industry, clean_industry_text
+from lendlens.sources import invoices, ledger
+from lendlens.sources.tables import LANDED_SCHEMAS
 
 # Header aliases in priority order, per target column, as the outside sources name them.
 LISTED_FINANCIALS_ALIASES = {
@@ -61,126 +68,145 @@ INVOICE_ALIASES = {
     "industry": ["industry", "sector"],
 }
 
-LISTED_FINANCIALS_TYPES = {c: "double" for c in LISTED_FINANCIALS_ALIASES} | {
-    "company_name": "string", "industry": "string", "period": "string"}
-TRANSACTION_TYPES = {c: "string" for c in TRANSACTION_ALIASES} | {"balance": "double"}
-INVOICE_TYPES = {c: "string" for c in INVOICE_ALIASES} | {"invoice_amount": "double"}
-
 
 @dataclass(frozen=True)
 class Layout:
     aliases: dict[str, list[str]]
-    types: dict[str, str]
-    required: tuple[str, ...]
+    required: dict[str, str]  # field -> the name it is reported under
+
+    def cell(self, field: str) -> Column:
+        return F.col("cells")[list(self.aliases).index(field)]
 
 
-LISTED_FINANCIALS = Layout(LISTED_FINANCIALS_ALIASES, LISTED_FINANCIALS_TYPES, ("industry", "revenue"))
-TRANSACTIONS = Layout(TRANSACTION_ALIASES, TRANSACTION_TYPES, ("amount", "transaction_date"))
-INVOICES = Layout(INVOICE_ALIASES, INVOICE_TYPES, ("invoice_amount", "due_date"))
+LAYOUTS = {
+    "companies": Layout(LISTED_FINANCIALS_ALIASES, {"industry": "industry", "revenue": "revenue"}),
+    "transactions": Layout(TRANSACTION_ALIASES, {"transaction_date": "date", "amount": "amount"}),
+    "invoices": Layout(INVOICE_ALIASES, {"due_date": "due_date", "invoice_amount": "amount"}),
+}
+COMPANY_AMOUNTS = ("revenue", "ebitda", "ebit", "operating_cash_flow", "current_assets", "current_liabilities",
+                   "total_debt", "interest_expense", "cash", "debtors", "inventory", "net_worth")
+
+TEMPLATE_PREFIX = "template_"
+PARSED_SCHEMA = ("file_id bigint, folder string, source_file string, record bigint, readable boolean, "
+                 "missing array<string>, cells array<string>")
+RECORDS_PER_BATCH = 10_000
 
 
-def list_csv_files(spark: SparkSession, folder: str) -> list[str]:
-    """CSV files directly in ``folder``, sorted, without ``template_*`` files; an absent folder gives none.
+def read_csv_folder(spark: SparkSession, path: str, layout: str) -> DataFrame:
+    """The CSV files directly in a storage folder as a table of texts; an absent folder gives no rows.
 
-    Listed through the binary-file source with only the path selected, so no
-    file content is read.
+    Files without a single byte are left out, as Spark reads no row from them.
     """
     try:
-        listed = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
-                  .select("path").collect())
-    except Exception:  # an absent or unreadable folder lists nothing
-        return []
-    paths = sorted(r[0] for r in listed)
-    return [p for p in paths if not p.rsplit("/", 1)[-1].startswith("template_")]
+        texts = spark.read.option("pathGlobFilter", "*.csv").text(path, wholetext=True)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], LANDED_SCHEMAS["outside_csv"])
+    return texts.select(F.xxhash64("_metadata.file_path").alias("file_id"), F.lit(layout).alias("folder"),
+                        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content"))
 
 
-def csv_header(spark: SparkSession, path: str) -> tuple[str, ...] | None:
-    """The header of one CSV file (only its first line is read), or None when unreadable."""
-    try:
-        return tuple(spark.read.option("header", True).csv(path).columns)
-    except Exception:  # unreadable files are skipped, as the folder scan promises
-        return None
+def pick_column(columns: list[str], aliases: list[str]) -> int | None:
+    """Position of the column that the first alias present names; headers are cleaned like industry text."""
+    cleaned = [clean_industry_text(c) for c in columns]
+    return next((cleaned.index(a) for a in map(clean_industry_text, aliases) if a in cleaned), None)
+
 
+def csv_records(text: str) -> Iterator[list[str]]:
+    """The records of a CSV text, header first, without blank lines; quoted cells may hold line breaks."""
+    csv.field_size_limit(sys.maxsize)
+    rows = csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline=""))
+    return (r for r in rows if len(r) > 1 or (r and r[0].strip()))
 
-def read_csv_folder(spark: SparkSession, folder: str) -> list[tuple[list[str], DataFrame | None]]:
-    """Every CSV of ``folder`` grouped by header: (paths, frame with a ``source_file`` column).
 
-    Unreadable files come back as their own group with no frame.
+def parse_file(file_id: int, folder: str, file_name: str, content: str | None) -> Iterator[tuple]:
+    """One row about the file (record 0), then one per record if no required column is missing.
+
+    A file is unreadable if it is blank or if a record has more cells than the header.
+    """
+    about = (file_id, folder, file_name)
+    records = csv_records(content or "")
+    header = next(records, None)
+    if header is None or any(len(r) > len(header) for r in records):
+        yield *about, 0, False, None, None
+        return
+    layout = LAYOUTS.get(folder, Layout({}, {}))
+    places = {field: pick_column(header, names) for field, names in layout.aliases.items()}
+    missing = [name for field, name in layout.required.items() if places[field] is None]
+    yield *about, 0, True, missing, None
+    if missing or not places:
+        return
+    absent = {"company_name": os.path.splitext(file_name)[0], "period": "Latest"}
+    for n, r in enumerate(islice(csv_records(content), 1, None), start=1):
+        yield *about, n, True, None, [absent.get(field) if at is None else (r[at] or None) if at < len(r) else None
+                                      for field, at in places.items()]
+
+
+def parse_files(files: DataFrame) -> DataFrame:
+    """The records of every file that is no template, one row each, and one row (record 0) about each file."""
+    names = [c.split()[0] for c in PARSED_SCHEMA.split(", ")]
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = chain.from_iterable(parse_file(*f) for b in batches for f in b.itertuples(index=False, name=None))
+        while chunk := list(islice(rows, RECORDS_PER_BATCH)):
+            yield pd.DataFrame(chunk, columns=names)
+
+    return (files.where(~F.col("file_name").startswith(TEMPLATE_PREFIX))
+            .select("file_id", "folder", "file_name", "content").mapInPandas(parse, PARSED_SCHEMA))
+
+
+def _records(parsed: DataFrame, folder: str) -> DataFrame:
+    return parsed.where((F.col("folder") == folder) & (F.col("record") > 0))
+
+
+def company_statements(parsed: DataFrame) -> DataFrame:
+    """Company records with a known industry and a revenue, in one standard form."""
+    cell = LAYOUTS["companies"].cell
+    return _records(parsed, "companies").select(
+        "file_id", "source_file", cell("company_name").alias("company_name"),
+        canonical_industry(cell("industry")).alias("industry"), cell("period").alias("period"),
+        *[ledger.plain_number(cell(c)).alias(c) for c in COMPANY_AMOUNTS],
+    ).where(F.col("industry").isNotNull() & F.col("revenue").isNotNull())
+
+
+def transactions(parsed: DataFrame) -> DataFrame:
+    """Valid transaction records in the layout of the clean bank feed; ``txn_id`` is the record's place in its file."""
+    layout = LAYOUTS["transactions"]
+    raw = _records(parsed, "transactions").select(
+        "file_id", "source_file", F.col("record").alias("txn_id"), F.lit(None).cast("timestamp_ntz").alias("posted_at"),
+        *[(ledger.plain_number(layout.cell(c)) if c == "balance" else layout.cell(c)).alias(c) for c in layout.aliases])
+    return ledger.clean_lines(ledger.standardise_lines(raw), "file_id")
+
+
+def receivables(parsed: DataFrame) -> DataFrame:
+    """Valid invoice records in the layout of the clean invoice table, each as its only version.
+
+    An invoice without an id gets its place in the file.
     """
-    groups: dict[tuple[str, ...], list[str]] = {}
-    unreadable: list[str] = []
-    for path in list_csv_files(spark, folder):
-        header = csv_header(spark, path)
-        if header is None:
-            unreadable.append(path)
-        else:
-            groups.setdefault(header, []).append(path)
-    out: list[tuple[list[str], DataFrame | None]] = []
-    for paths in groups.values():
-        df = (spark.read.option("header", True).csv(paths)
-              .withColumn("source_file", F.col("_metadata.file_name")))
-        out.append((paths, df))
-    out.extend(([p], None) for p in unreadable)
-    return out
-
-
-def pick_column(columns: list[str], aliases: list[str]) -> str | None:
-    """The first alias whose cleaned form equals a cleaned header; headers are cleaned like industry text."""
-    by_clean = {}
-    for c in columns:
-        by_clean.setdefault(clean_industry_text(c), c)
-    for alias in aliases:
-        found = by_clean.get(clean_industry_text(alias))
-        if found:
-            return found
-    return None
-
-
-def missing_required(df: DataFrame, layout: Layout) -> list[str]:
-    return [t for t in layout.required if pick_column(df.columns, layout.aliases[t]) is None]
-
-
-def conform(df: DataFrame, layout: Layout) -> DataFrame:
-    """Project ``df`` onto the layout's target columns (plus ``source_file`` when present).
-
-    Raises ``ValueError`` naming the required target columns no alias matched.
+    layout = LAYOUTS["invoices"]
+    raw = _records(parsed, "invoices").select(
+        "file_id", "source_file", F.lit(None).cast("bigint").alias("seller_borrower_id"),
+        F.lit(None).cast("timestamp_ntz").alias("updated_at"), F.lit(1).cast("bigint").alias("versions"), "record",
+        *[(ledger.plain_number(layout.cell(c)) if c == "invoice_amount" else layout.cell(c)).alias(c)
+          for c in layout.aliases])
+    named = raw.withColumn("invoice_id", F.coalesce("invoice_id", F.col("record").cast("string")))
+    return invoices.clean_versions(invoices.check_versions(named), "file_id", "source_file")
+
+
+def file_report(files: DataFrame, parsed: DataFrame, amounts: DataFrame) -> DataFrame:
+    """One row per file: whether it was loaded, and if so its usable records and their total.
+
+    ``amounts`` holds (file_id, amount) of every usable record. A file is a
+    template, unreadable, skipped (a required column or every usable record is
+    missing) or loaded.
     """
-    missing = missing_required(df, layout)
-    if missing:
-        raise ValueError(f"no column for required field(s): {', '.join(missing)}")
-    cols = []
-    for target, aliases in layout.aliases.items():
-        found = pick_column(df.columns, aliases)
-        typ = layout.types.get(target, "string")
-        value = F.col(f"`{found}`").try_cast(typ) if found else F.lit(None).cast(typ)
-        cols.append(value.alias(target))
-    if "source_file" in df.columns:
-        cols.append(F.col("source_file"))
-    return df.select(*cols)
-
-
-@dataclass
-class ForeignScan:
-    rows: DataFrame | None
-    provenance: DataFrame
-
-
-def scan_csv_folder(spark: SparkSession, folder: str, layout: Layout, dataset: str) -> ForeignScan:
-    """Conform every usable CSV group of ``folder``; one provenance row per file (loaded or skipped, and why)."""
-    frames: list[DataFrame] = []
-    notes: list[tuple[str, str, str, str]] = []
-    for paths, df in read_csv_folder(spark, folder):
-        if df is None:
-            notes.extend((dataset, p, "skipped", "unreadable file") for p in paths)
-            continue
-        missing = missing_required(df, layout)
-        if missing:
-            notes.extend((dataset, p, "skipped", f"missing {', '.join(missing)}") for p in paths)
-            continue
-        frames.append(conform(df, layout))
-        notes.extend((dataset, p, "loaded", "") for p in paths)
-    rows = None
-    for f in frames:
-        rows = f if rows is None else rows.unionByName(f)
-    prov = spark.createDataFrame(notes, "dataset string, source_path string, status string, note string")
-    return ForeignScan(rows, prov)
+    about = parsed.where(F.col("record") == 0).select("file_id", "readable", "missing")
+    totals = amounts.groupBy("file_id").agg(F.count(F.lit(1)).alias("records"), F.sum("amount").alias("amount_total"))
+    status = (F.when(F.col("file_name").startswith(TEMPLATE_PREFIX), "template")
+              .when(~F.col("readable"), "unreadable")
+              .when(F.col("records").isNull(), "skipped").otherwise("loaded"))
+    return (files.select("file_id", "folder", "file_name").join(about, "file_id", "left").join(totals, "file_id", "left")
+            .select("file_id", "folder", "file_name", status.alias("status"),
+                    F.when(F.size("missing") > 0, F.array_join("missing", ",")).alias("missing_fields"),
+                    F.coalesce("records", F.lit(0)).cast("bigint").alias("records_loaded"), "amount_total"))

@@ -41,34 +41,39 @@ def latest_versions(raw: DataFrame, num_partitions: int | None = None) -> DataFr
             .select("invoice_id", "_v.*", "versions"))
 
 
-@dataclass
-class InvoiceIngest:
-    clean: DataFrame
-    quarantine: DataFrame
+def check_versions(latest: DataFrame) -> DataFrame:
+    """Adds ``_reason``: why an invoice cannot be used, null for a valid one."""
+    return latest.withColumn("_reason", F.when(F.col("invoice_amount").isNull(), F.lit("missing invoice_amount"))
+                             .when(parse_date_text(F.col("due_date")).isNull(), F.lit("invalid due_date")))
 
 
-def ingest_invoices(raw: DataFrame) -> InvoiceIngest:
-    latest = latest_versions(raw)
-    due = parse_date_text(F.col("due_date"))
-    reason = (F.when(F.col("invoice_amount").isNull(), F.lit("missing invoice_amount"))
-              .when(due.isNull(), F.lit("invalid due_date")))
-    checked = latest.withColumn("_reason", reason)
-    valid = checked.where(F.col("_reason").isNull())
+def clean_versions(checked: DataFrame, *extra: str) -> DataFrame:
+    """The valid invoices in the clean-invoice layout, after any ``extra`` columns."""
     paid = parse_date_text(F.col("payment_date"))
-    due_d = parse_date_text(F.col("due_date"))
-    delay = F.coalesce(F.datediff(paid, due_d), F.lit(0)).cast("int")
-    clean = valid.withColumns({
+    due = parse_date_text(F.col("due_date"))
+    return checked.where(F.col("_reason").isNull()).withColumns({
         "customer_id": F.coalesce(F.col("customer_id"), F.lit(POOLED_PROXY)),
-        "delay_days": delay,
+        "delay_days": F.coalesce(F.datediff(paid, due), F.lit(0)).cast("int"),
         "dilution": contains_any(F.col("status"), DILUTION_STATUS_WORDS)
         | contains_any(F.col("type"), DILUTION_TYPE_WORDS),
         "industry": canonical_or_all(F.col("industry")),
     }).withColumns({
         "late": F.col("delay_days") > 0,
         "severe": F.col("delay_days") > 90,
-        "due_date": due_d,
+        "due_date": due,
         "payment_date": paid,
-    }).select(*CLEAN_COLUMNS)
+    }).select(*extra, *CLEAN_COLUMNS)
+
+
+@dataclass
+class InvoiceIngest:
+    clean: DataFrame
+    quarantine: DataFrame
+
+
+def ingest_invoices(latest: DataFrame) -> InvoiceIngest:
+    """Split the latest versions of all invoices into clean invoices and quarantined ones with a reason."""
+    checked = check_versions(latest)
     quarantine = checked.where(F.col("_reason").isNotNull()).select(
         *INVOICE_COLUMNS, "versions", F.col("_reason").alias("reason"))
-    return InvoiceIngest(clean, quarantine)
+    return InvoiceIngest(clean_versions(checked), quarantine)

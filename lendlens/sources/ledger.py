@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lendlens.functions.exprs import contains_any
 from lendlens.functions.industry import canonical_or_all
 from lendlens.operators.ranking import segmented_running_sum
+from lendlens.session import reliable_checkpoint
 
 # Direction words, matched as substrings of the lower-cased text; debit wins over credit.
 DEBIT_WORDS = ("debit", "dr", "withdrawal", "purchase", "outflow", "payment made")
@@ -48,6 +49,12 @@ def parse_date_text(text) -> F.Column:
     return F.when(t.rlike(DATE_ONLY), F.try_to_date(t, "yyyy-MM-dd"))
 
 
+def plain_number(text) -> F.Column:
+    """A plain decimal (trimmed; optional sign, no thousands separators) as a number, else null."""
+    t = F.trim(text)
+    return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("double"))
+
+
 def signed_amount(amount, direction) -> F.Column:
     d = F.lower(direction)
     return (F.when(contains_any(d, DEBIT_WORDS), -F.abs(amount))
@@ -67,12 +74,11 @@ def standardise_lines(raw: DataFrame) -> DataFrame:
     Adds ``_reason`` (null for a valid line) and the standardised columns;
     invalid lines keep their raw text so that they can be quarantined.
     """
-    t_amount = F.trim(F.col("amount"))
+    amount = plain_number(F.col("amount"))
     txn_time = parse_timestamp_text(F.col("transaction_date"))
-    amount_ok = F.coalesce(t_amount.rlike(PLAIN_DECIMAL), F.lit(False))
     reason = (F.when(txn_time.isNull(), F.lit("invalid transaction_date"))
-              .when(~amount_ok, F.lit("invalid amount")))
-    signed = signed_amount(t_amount.try_cast("double"), F.col("direction"))
+              .when(amount.isNull(), F.lit("invalid amount")))
+    signed = signed_amount(amount, F.col("direction"))
     return raw.withColumns({"txn_time": txn_time, "_reason": reason}).withColumns({
         "_amount": F.when(F.col("_reason").isNull(), signed),
         "_account_id": F.coalesce(F.col("account_id"), F.lit(POOLED_PROXY)),
@@ -82,11 +88,11 @@ def standardise_lines(raw: DataFrame) -> DataFrame:
     })
 
 
-def clean_lines(checked: DataFrame) -> DataFrame:
-    """The valid lines of ``standardise_lines`` in the clean-transaction layout."""
+def clean_lines(checked: DataFrame, *extra: str) -> DataFrame:
+    """The valid lines of ``standardise_lines`` in the clean-transaction layout, after any ``extra`` columns."""
     valid = checked.where(F.col("_reason").isNull())
     return valid.select(
-        "txn_id", F.col("_account_id").alias("account_id"), "txn_time", F.col("_amount").alias("amount"),
+        *extra, "txn_id", F.col("_account_id").alias("account_id"), "txn_time", F.col("_amount").alias("amount"),
         F.greatest(F.col("_amount"), F.lit(0.0)).alias("credit"),
         F.greatest(-F.col("_amount"), F.lit(0.0)).alias("debit"),
         F.col("_failed").alias("failed"), F.col("_cash_advance").alias("cash_advance"),
@@ -94,22 +100,30 @@ def clean_lines(checked: DataFrame) -> DataFrame:
 
 
 def ingest_ledger(raw: DataFrame) -> LedgerIngest:
-    """Split the feed into clean transactions (one per txn_id) and quarantined lines with a reason."""
-    checked = standardise_lines(raw.dropDuplicates(["txn_id"]))
-    quarantine = checked.where(F.col("_reason").isNotNull()).select(
+    """Split the feed into clean transactions (one per txn_id) and quarantined lines with a reason.
+
+    Lines with the same txn_id are copies, so they are valid or invalid together.
+    Judging them before copies are dropped leaves only standardised columns to
+    shuffle for the one table and only the few bad lines for the other.
+    """
+    checked = standardise_lines(raw)
+    quarantine = checked.where(F.col("_reason").isNotNull()).dropDuplicates(["txn_id"]).select(
         *raw.columns, F.col("_reason").alias("reason"))
-    return LedgerIngest(clean_lines(checked), quarantine)
+    return LedgerIngest(clean_lines(checked).dropDuplicates(["txn_id"]), quarantine)
 
 
 def running_balance(clean: DataFrame) -> DataFrame:
     """Balance per line; files that carry no balance at all get the running signed amount.
 
     The running sum restarts in each (source_file, account_id), ordered by
-    (txn_time, txn_id), and is carried in integer cents so it is exact.
+    (txn_time, txn_id), and is carried in integer cents so it is exact. The
+    list of files without balances is stored first: Spark then knows its size
+    and broadcasts it below the session's limit instead of shuffling the feed by
+    file.
     """
-    no_balance_files = (clean.groupBy("source_file")
-                        .agg(F.count("balance").alias("_with_balance"))
-                        .where(F.col("_with_balance") == 0).select("source_file"))
+    no_balance_files = reliable_checkpoint(
+        clean.groupBy("source_file").agg(F.count("balance").alias("_with_balance"))
+        .where(F.col("_with_balance") == 0).select("source_file"))
     flagged = clean.join(no_balance_files.withColumn("_fill", F.lit(True)), "source_file", "left")
     given = flagged.where(F.col("_fill").isNull()).withColumn("running_balance", F.col("balance"))
     to_fill = flagged.where(F.col("_fill").isNotNull()).withColumn(
