@@ -26,16 +26,19 @@ MATCHED_COLUMNS = ("region", "property_segment", "region_group", "region_risk_sc
 
 
 def reference_join(loans: DataFrame, markets: DataFrame) -> DataFrame:
-    """Attach market attributes: exact (segment, region), else the segment's first region, else the first row."""
+    """Attach market attributes: exact (segment, region), else the segment's first region, else the first row.
+
+    The market table comes from the user, so Spark broadcasts it only if it is small.
+    """
     mk = markets.dropDuplicates(["property_segment", "region"])
     payload = F.struct(*[F.col(c) for c in MATCHED_COLUMNS])
     exact = mk.select(F.col("property_segment").alias("_s"), F.col("region").alias("_r"), payload.alias("_exact"))
     by_segment = mk.groupBy("property_segment").agg(F.min_by(payload, F.col("region")).alias("_seg")).select(
         F.col("property_segment").alias("_s2"), "_seg")
     first = mk.agg(F.min_by(payload, F.struct("property_segment", "region")).alias("_first"))
-    joined = (loans.join(F.broadcast(exact), (loans["property_segment"] == F.col("_s"))
+    joined = (loans.join(exact, (loans["property_segment"] == F.col("_s"))
                          & (loans["region"] == F.col("_r")), "left")
-              .join(F.broadcast(by_segment), loans["property_segment"] == F.col("_s2"), "left")
+              .join(by_segment, loans["property_segment"] == F.col("_s2"), "left")
               .crossJoin(F.broadcast(first)))
     chosen = F.coalesce(F.col("_exact"), F.col("_seg"), F.col("_first"))
     level = (F.when(F.col("_exact").isNotNull(), "segment_region").when(F.col("_seg").isNotNull(), "segment")

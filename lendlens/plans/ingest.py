@@ -345,27 +345,46 @@ def source_provenance(spark, data_dir):
     return out.select("dataset", status.alias("status"), "rows_read", "rows_kept")
 
 
+BENCHMARKS = {  # ready-made table -> (job over raw records, its columns)
+    "listed_benchmarks": (listed, ("companies", *(f"median_{m}" for m in bm.LISTED_MEASURES))),
+    "transaction_benchmarks": (txn_benchmarks, ("account_count", "transaction_record_count", *bm.TXN_BENCHMARK_COLUMNS)),
+    "invoice_benchmarks": (inv_benchmarks, ("invoices", "customers", "median_amount", "median_delay_days", "late_rate",
+                                            "severe_late_rate", "dilution_rate", "top_customer_share")),
+}
+
+
+def ready_benchmarks(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """The ready-made benchmark table ``name`` by canonical industry, or None if there is no usable one.
+
+    It is usable if it has an industry column and a row whose industry is known;
+    unknown industries are dropped and "All Industries" is kept.
+    """
+    if not table_exists(spark, folder, name):
+        return None
+    ready = spark.read.parquet(table_path(folder, name))
+    if "industry" not in ready.columns:
+        return None
+    industry = F.when(F.trim(F.col("industry")) == ALL_INDUSTRIES, F.lit(ALL_INDUSTRIES)).otherwise(
+        canonical_industry(F.col("industry")))
+    ready = ready.withColumn("industry", industry).where(F.col("industry").isNotNull())
+    return None if ready.isEmpty() else ready
+
+
 def precomputed_benchmark_scan(spark, data_dir, precomputed_dir: str | None = None) -> DataFrame:
-    """Transaction benchmarks from a ready-made table when one exists and is usable, else from the raw feed.
+    """Company, transaction and invoice benchmarks, each from its ready-made table if usable, else from raw records.
 
-    A ready-made table is usable if it has an industry column and a row whose
-    industry is known; unknown industries are dropped and "All Industries" is
-    kept. The result carries a ``benchmark_source`` label saying which path
-    was taken.
+    One row per benchmark, industry and measure; ``benchmark_source`` says which
+    path was taken. A measure that a ready-made table lacks is null.
     """
-    folder = precomputed_dir or data_dir
-    name = "transaction_benchmarks"
-    if table_exists(spark, folder, name):
-        ready = spark.read.parquet(table_path(folder, name))
-        if "industry" in ready.columns:
-            industry = F.when(F.trim(F.col("industry")) == ALL_INDUSTRIES, F.lit(ALL_INDUSTRIES)).otherwise(
-                canonical_industry(F.col("industry")))
-            ready = ready.withColumn("industry", industry).where(F.col("industry").isNotNull())
-            if not ready.isEmpty():
-                columns = ("industry", "account_count", "transaction_record_count", *bm.TXN_BENCHMARK_COLUMNS)
-                return ready.select(*[F.col(c) if c in ready.columns else F.lit(None).cast("double").alias(c) for c in columns],
-                                    F.lit("precomputed").alias("benchmark_source"))
-    return txn_benchmarks(spark, data_dir).withColumn("benchmark_source", F.lit("raw_records"))
+    parts = []
+    for name, (from_records, columns) in BENCHMARKS.items():
+        ready = ready_benchmarks(spark, precomputed_dir or data_dir, name)
+        table = from_records(spark, data_dir) if ready is None else ready
+        measures = [(F.col(c) if c in table.columns else F.lit(None)).cast("double").alias(c) for c in columns]
+        long = table.select("industry", *measures).unpivot(["industry"], list(columns), "measure", "value")
+        parts.append(long.select(F.lit(name).alias("benchmark"), "industry", "measure", "value",
+                                 F.lit("raw_records" if ready is None else "precomputed").alias("benchmark_source")))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 # --- plain SQL statements of the ingest results ---------------------------------

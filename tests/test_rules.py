@@ -55,11 +55,28 @@ def test_ready_made_benchmarks_need_a_known_industry(spark, tmp_path):
     ready.limit(1).write.parquet(f"{tmp_path}/bad/transaction_benchmarks.parquet")
     book = f"{data_root()}/sf0.001"
     good = ingest.precomputed_benchmark_scan(spark, book, f"{tmp_path}/good").collect()
-    assert [(r["account_count"], r["benchmark_source"]) for r in good] == [(5, "precomputed")]
+    used = [r for r in good if r["benchmark"] == "transaction_benchmarks"]
+    assert {(r["industry"], r["benchmark_source"]) for r in used} == {("Retail Trade", "precomputed")}
+    assert {r["measure"]: r["value"] for r in used if r["value"] is not None} == {"account_count": 5.0}
+    assert {r["benchmark"] for r in good if r["benchmark_source"] == "raw_records"} == {
+        "listed_benchmarks", "invoice_benchmarks"}
     bad = ingest.precomputed_benchmark_scan(spark, book, f"{tmp_path}/bad").select("benchmark_source").distinct().collect()
     assert [r[0] for r in bad] == ["raw_records"]
 
 
+def test_ready_made_company_and_invoice_benchmarks(spark, tmp_path):
+    made = "All Industries", 0.25  # made up for the test
+    spark.createDataFrame([made], "industry string, median_ebitda_margin double").write.parquet(
+        f"{tmp_path}/listed_benchmarks.parquet")
+    spark.createDataFrame([made], "industry string, late_rate double").write.parquet(
+        f"{tmp_path}/invoice_benchmarks.parquet")
+    rows = ingest.precomputed_benchmark_scan(spark, f"{data_root()}/sf0.001", str(tmp_path)).where(
+        "benchmark_source = 'precomputed' and value is not null").collect()
+    assert sorted(tuple(r)[:4] for r in rows) == [
+        ("invoice_benchmarks", "All Industries", "late_rate", 0.25),
+        ("listed_benchmarks", "All Industries", "median_ebitda_margin", 0.25)]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_rating_migration_matches_sql(spark, folder):
     d = f"{data_root()}/{folder}"
