@@ -1,8 +1,11 @@
 """Find benchmark questions in training text, also when their numbers, names or units were changed.
 
 Both sides are turned into templates: numbers, names and units become typed
-placeholders, other words are folded, punctuation is dropped. Windows of the
-templates are matched by hash. The placeholders' contents are then compared: a
+placeholders, other words are folded, punctuation is dropped. Capitals alone do
+not tell a name for certain, so each text is read in three ways: with the sure
+names, with possible names at the start of sentences too, and with every name
+as a plain word, which finds copies in other case. Windows of the templates are
+matched by hash. The placeholders' contents are then compared: a
 question whose values were replaced one for one is a leak, one in which the
 same value stands for several others is a different text.
 """
@@ -30,6 +33,10 @@ ITEMS_PER_PASS = 100_000
 UNITS = """mm cm m km inch inches ft feet foot yard yards mile miles mg g kg gram grams ton tons tonnes lb lbs pound
 pounds oz ounce ounces ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours day days
 week weeks month months year years percent degree degrees dollar dollars euro euros cent cents mph kmh w kw v""".split()
+PLAIN_WORDS = """a about after all also an and any are as at because before both but by can could did do does during each either
+every few first for from had has have he her here his how however i if in into is it its let many more most my neither no not
+now of on one or our out over she should since so some than that the their then there these they this those though through to
+under until up was we were what when where which while who whom whose why with would yes you your""".split()
 
 
 def _hash_of(words: list[str]) -> np.ndarray:
@@ -38,31 +45,55 @@ def _hash_of(words: list[str]) -> np.ndarray:
     return range_hashes(prefix_sums(part.data, FOLDED_CODES), found.starts, found.ends)
 
 
-_UNIT_HASHES = np.sort(_hash_of(UNITS))
+def _small_letters() -> np.ndarray:
+    """For each character of two UTF-8 bytes its small letter, if that has two bytes as well; other pairs stay."""
+    pairs = np.arange(1 << 16, dtype=np.uint16)
+    for c in map(chr, range(0x80, 0x800)):
+        if len(c.lower().encode()) == 2:
+            pairs[int.from_bytes(c.encode())] = int.from_bytes(c.lower().encode())
+    return pairs
+
+
+_SMALL_LETTERS = _small_letters()
+_UNIT_HASHES, _PLAIN_HASHES = np.sort(_hash_of(UNITS)), np.sort(_hash_of(PLAIN_WORDS))
 NUMBER, NAME, UNIT = _hash_of(["<number>", "<name>", "<unit>"])
 
 
 class Template(NamedTuple):
-    """Template tokens of a slice: their hash, the hash of what stands there, whether it is a placeholder, and each text's first token."""
+    """Template tokens of a slice: their hash, the hash of what stands there, whether it is a placeholder, whether that is in doubt, and each text's first token."""
 
     tokens: np.ndarray
     contents: np.ndarray
     slots: np.ndarray
+    doubtful: np.ndarray
     first: np.ndarray
 
 
-def templates(part: Slice) -> Template:
-    """Canonicalise the texts of a slice.
+def _folded(data: np.ndarray) -> np.ndarray:
+    """The text with letters of two bytes made small; FOLDED_CODES does the same for those of one."""
+    at = np.flatnonzero((data[:-1] >= 0xC3) & (data[:-1] <= 0xDF))
+    if not len(at):
+        return data
+    small = _SMALL_LETTERS[data[at].astype(np.uint16) << 8 | data[at + 1]]
+    out = data.copy()
+    out[at], out[at + 1] = small >> 8, small & 255
+    return out
+
 
-    A name is a capitalised word that does not start a sentence and is not in
-    capitals throughout; names in a row are one name. Digits joined by a point
-    or comma are one number. A unit is a known unit word right after a number.
+def templates(part: Slice) -> list[Template]:
+    """Canonicalise the texts of a slice in three readings: sure names, possible names, no names.
+
+    A sure name is a capitalised word that does not start a sentence and is not
+    in capitals throughout. A possible name may start a sentence, but is none of
+    the plain words that often do. Names in a row are one name. Digits joined by
+    a point or comma are one number. A unit is a known unit word right after a
+    number.
     """
     found = tokens(part, PUNCTUATION_CLASSES)
     data, starts, ends = part.data, found.starts, found.ends
-    contents = range_hashes(prefix_sums(data, FOLDED_CODES), starts, ends)
+    contents = range_hashes(prefix_sums(_folded(data), FOLDED_CODES), starts, ends)
     if not len(starts):
-        return Template(contents, contents, np.zeros(0, bool), found.first)
+        return [Template(contents, contents, np.zeros(0, bool), np.zeros(0, bool), found.first)] * 3
     text = found.documents()
     lead, after = data[starts], data[np.minimum(starts + 1, len(data) - 1)]
     mark = PUNCTUATION_CLASSES[lead] == 2
@@ -77,32 +108,42 @@ def templates(part: Slice) -> Template:
     lines = np.concatenate([[0], np.cumsum(data == 10)])
     opens = begins.copy()
     opens[1:] |= np.isin(data[ends[:-1] - 1], np.frombuffer(b".!?:", np.uint8)) | (lines[starts[1:]] > lines[ends[:-1]])
-    name = capital & ~shouted & ~opens & ~mark & ~number
+    word = capital & ~shouted & ~mark & ~number
     unit = np.isin(contents, _UNIT_HASHES) & number[previous] & ~begins
-
-    continues = np.zeros(len(starts), dtype=bool)
-    continues[1:] = name[1:] & name[:-1] & ~begins[1:]
     joined = number[2:] & number[:-2] & (ends[:-2] == starts[1:-1]) & (ends[1:-1] == starts[2:]) & (ends[1:-1] - starts[1:-1] == 1)
-    continues[2:] |= joined & np.isin(lead[1:-1], np.frombuffer(b".,", np.uint8)) & (text[2:] == text[:-2])
+    joined &= np.isin(lead[1:-1], np.frombuffer(b".,", np.uint8)) & (text[2:] == text[:-2])
 
-    # The contents of a number are all its parts; those of a name are its last word, by which people are named again.
-    keep = np.flatnonzero(~mark & ~continues)
-    silent = mark.copy()
-    silent[:-1] |= name[:-1] & name[1:] & continues[1:]
-    whole = np.add.reduceat(np.where(silent, np.uint64(0), contents), keep) if len(keep) else contents[:0]
-    kinds = np.select([number, name, unit], [NUMBER, NAME, UNIT], contents)[keep]
-    return Template(kinds, whole, (number | name | unit)[keep], np.searchsorted(keep, found.first))
+    def reading(name: np.ndarray) -> Template:
+        continues = np.zeros(len(starts), dtype=bool)
+        continues[1:] = name[1:] & name[:-1] & ~begins[1:]
+        silent = mark.copy()
+        silent[:-1] |= continues[1:]
+        continues[2:] |= joined
+        # The contents of a number are all its parts; those of a name are its last word, by which people are named again.
+        keep = np.flatnonzero(~mark & ~continues)
+        whole = np.add.reduceat(np.where(silent, np.uint64(0), contents), keep) if len(keep) else contents[:0]
+        kinds = np.select([number[keep], name[keep], unit[keep]], [NUMBER, NAME, UNIT], contents[keep])
+        return Template(kinds, whole, (number | name | unit)[keep], (name & opens)[keep], np.searchsorted(keep, found.first))
 
+    return [reading(word & ~opens), reading(word & ~np.isin(contents, _PLAIN_HASHES)), reading(np.zeros(len(starts), bool))]
 
-class ItemIndex:
-    """Benchmark templates by the hash of their windows."""
 
-    def __init__(self, ids: pa.Array, texts: pa.Array, window: int = WINDOW_TOKENS):
-        self.ids = ids.to_pylist()
-        self.items: list[tuple[np.ndarray, np.ndarray, int]] = []
+class Item(NamedTuple):
+    """A benchmark template: what stands at each place, which places are placeholders, which of them are in doubt, and its windows."""
+
+    contents: np.ndarray
+    slots: np.ndarray
+    doubtful: np.ndarray
+    windows: int
+
+
+class Windows:
+    """Benchmark templates of one reading by the hash of their windows."""
+
+    def __init__(self, parts: list[Template], window: int):
+        self.items: list[Item] = []
         hashes, items, places, sizes = [], [], [], []
-        for part in text_slices(texts):
-            found = templates(part)
+        for found in parts:
             for a, b in zip(found.first[:-1], found.first[1:], strict=True):
                 size = min(window, b - a)
                 own = gram_hashes(found.tokens[a:b], size) if size >= MIN_ITEM_TOKENS else found.tokens[:0]
@@ -110,50 +151,80 @@ class ItemIndex:
                 items.append(np.full(len(own), len(self.items)))
                 places.append(np.arange(len(own)))
                 sizes.append(np.full(len(own), size))
-                self.items.append((found.contents[a:b], found.slots[a:b], len(own)))
+                self.items.append(Item(found.contents[a:b], found.slots[a:b], found.doubtful[a:b], len(own)))
         joined = [np.concatenate([np.zeros(0, np.int64), *x]) for x in (items, places, sizes)]
         hashes = np.concatenate([np.zeros(0, np.uint64), *hashes])
         self.by_size = []
         for size in np.unique(joined[2]):
             own = np.flatnonzero(joined[2] == size)
             own = own[np.argsort(hashes[own])]
-            self.by_size.append((int(size), hashes[own], joined[0][own], joined[1][own]))
-
-    def matches(self, found: Template, a: int, b: int, hits: dict[int, list[tuple[int, int, int]]]) -> list[dict]:
-        """How much of each item a text repeats, given its matching windows as (place there, place in the item, size)."""
-        out = []
-        for item, windows in hits.items():
-            contents, slots, total = self.items[item]
-            here, there, agree = {}, {}, []
-            for at, place, size in windows:
-                for k in np.flatnonzero(slots[place: place + size]):
-                    mine, its = int(found.contents[at + k]), int(contents[place + k])
-                    agree.append(here.setdefault(its, mine) == mine and there.setdefault(mine, its) == its)
-            changed = any(a != b for a, b in here.items())
-            consistent = float(np.mean(agree)) if agree else 1.0
-            share = len({place for _, place, _ in windows}) / total
-            out.append({"item_id": self.ids[item], "share": share, "consistent_slots": consistent, "changed": changed})
-        return out
+            shift = np.uint64(64 - max(16, int(len(own)).bit_length() + 3))
+            known = np.zeros(1 << (64 - int(shift)), dtype=bool)  # by leading bits, to pass over most windows quickly
+            known[hashes[own] >> shift] = True
+            self.by_size.append((int(size), shift, known, hashes[own], joined[0][own], joined[1][own]))
+
+    def hits(self, found: Template) -> dict[int, dict[int, list[tuple[int, int, int]]]]:
+        """For each text and item the windows they share, as (place in the slice, place in the item, size)."""
+        text = np.repeat(np.arange(len(found.first) - 1), np.diff(found.first))
+        hits: dict[int, dict[int, list]] = defaultdict(lambda: defaultdict(list))
+        for size, shift, known, hashes, items, places in self.by_size:
+            own = gram_hashes(found.tokens, size)
+            some = np.flatnonzero(known[own >> shift])
+            low = np.searchsorted(hashes, own[some])
+            same = (hashes[np.minimum(low, len(hashes) - 1)] == own[some]) & (text[some] == text[some + size - 1])
+            some, low = some[same], low[same]
+            high = np.searchsorted(hashes, own[some], side="right")
+            for at, first, last in zip(some.tolist(), low, high, strict=True):
+                for k in range(first, last):
+                    hits[text[at]][items[k]].append((at, int(places[k]), size))
+        return hits
+
+
+def compare(found: Template, item: Item, windows: list[tuple[int, int, int]]) -> dict:
+    """How much of an item these windows repeat, and how its values were replaced there."""
+    here, there, agree = {}, {}, []
+    for at, place, size in windows:
+        for k in np.flatnonzero(item.slots[place: place + size]):
+            mine, its = int(found.contents[at + k]), int(item.contents[place + k])
+            fits = here.setdefault(its, mine) == mine and there.setdefault(mine, its) == its
+            if not (fits and mine == its and item.doubtful[place + k]):  # an unchanged word may be no name at all
+                agree.append(fits)
+    return {"share": len({place for _, place, _ in windows}) / item.windows,
+            "consistent_slots": float(np.mean(agree)) if agree else 1.0, "changed": any(a != b for a, b in here.items())}
+
+
+class ItemIndex:
+    """Benchmark items in all readings; a match counts as a leak from min_share and min_consistent on."""
+
+    def __init__(self, ids: pa.Array, texts: pa.Array, window: int = WINDOW_TOKENS, min_share: float = MIN_SHARE,
+                 min_consistent: float = MIN_CONSISTENT_SLOTS):
+        self.ids, self.min_share, self.min_consistent = ids.to_pylist(), min_share, min_consistent
+        parts = [templates(part) for part in text_slices(texts)]
+        self.readings = [Windows([p[k] for p in parts], window) for k in range(3)]
+
+    def rank(self, match: dict) -> tuple:
+        """Leaks come before other matches, then the larger share counts."""
+        leak = match["share"] >= self.min_share and match["consistent_slots"] >= self.min_consistent
+        return leak, match["share"], match["consistent_slots"]
+
+    def best(self, found: Template, item: Item, windows: list[tuple[int, int, int]]) -> dict:
+        """The match of an item in a text."""
+        return compare(found, item, windows)
 
     def search(self, texts: pa.Array) -> list[list[dict]]:
-        """The matches of every text."""
-        rows: list[list[dict]] = []
+        """The matches of every text, the best one of each item."""
+        rows: list[dict[int, dict]] = []
         for part in text_slices(texts):
-            found = templates(part)
-            text = np.repeat(np.arange(len(found.first) - 1), np.diff(found.first))
-            hits: dict[int, dict[int, list]] = defaultdict(lambda: defaultdict(list))
-            for size, hashes, items, places in self.by_size:
-                own = gram_hashes(found.tokens, size)
-                low = np.searchsorted(hashes, own)
-                some = np.flatnonzero(hashes[np.minimum(low, len(hashes) - 1)] == own)
-                some = some[text[some] == text[some + size - 1]]
-                high = np.searchsorted(hashes, own[some], side="right")
-                for at, first, last in zip(some, low[some], high, strict=True):
-                    for k in range(first, last):
-                        hits[text[at]][items[k]].append((at, places[k], size))
-            rows += [self.matches(found, a, b, hits[i]) if i in hits else []
-                     for i, (a, b) in enumerate(zip(found.first[:-1], found.first[1:], strict=True))]
-        return rows
+            own: list[dict[int, dict]] = [{} for _ in range(part.last - part.first)]
+            for windows, found in zip(self.readings, templates(part), strict=True):
+                for text, items in windows.hits(found).items():
+                    for k, hits in items.items():
+                        known = own[text].get(k)
+                        if known is None or not self.rank(known)[0] or known["share"] < 1:
+                            match = self.best(found, windows.items[k], hits)
+                            own[text][k] = match if known is None else max(known, match, key=self.rank)
+            rows += own
+        return [[{"item_id": self.ids[k], **match} for k, match in row.items()] for row in rows]
 
 
 MATCH_TYPE = "array<struct<item_id: bigint, share: double, consistent_slots: double, changed: boolean>>"
@@ -161,11 +232,14 @@ _ARROW_MATCHES = pa.list_(pa.struct([("item_id", pa.int64()), ("share", pa.float
                                      ("changed", pa.bool_())]))
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, items_per_pass: int = ITEMS_PER_PASS) -> DataFrame:
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, items_per_pass: int = ITEMS_PER_PASS, min_share: float = MIN_SHARE,
+                      min_consistent: float = MIN_CONSISTENT_SLOTS) -> DataFrame:
     """Each row's document (a struct of all its columns) and the benchmark items (item_id, text) it shares windows with.
 
     For each item: share (of its windows found), consistent_slots (share of
     placeholders replaced one for one) and changed (whether any value differs).
+    Of an item's readings the best is given: one that reaches min_share and
+    min_consistent if there is one, then the largest share.
     The benchmark is held in memory items_per_pass items at a time; a larger one
     takes more passes over the documents. Items of fewer than four template
     tokens and null texts match nothing.
@@ -177,7 +251,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, items_per_pass: int
     for k in range(passes):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).toArrow()
         index = docs.sparkSession.sparkContext.broadcast(
-            ItemIndex(block["item_id"].combine_chunks(), block["text"].combine_chunks()))
+            ItemIndex(block["item_id"].combine_chunks(), block["text"].combine_chunks(), min_share=min_share, min_consistent=min_consistent))
 
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -197,7 +271,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MI
     least min_consistent of the placeholders are replaced one for one.
     """
     leaks = F.filter("matches", lambda m: (m["share"] >= min_share) & (m["consistent_slots"] >= min_consistent))
-    return benchmark_matches(docs, benchmark).select("document", leaks.alias("leaks")).withColumn("kept", F.size("leaks") == 0)
+    matches = benchmark_matches(docs, benchmark, min_share=min_share, min_consistent=min_consistent)
+    return matches.select("document", leaks.alias("leaks")).withColumn("kept", F.size("leaks") == 0)
 
 
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:

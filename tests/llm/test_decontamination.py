@@ -24,6 +24,16 @@ def test_exact_and_reparameterised_questions_are_leaks(spark):
     assert not any(out[k] for k in (2, 4, 5, 6, 7))
 
 
+def test_names_that_open_sentences_and_copies_in_other_case_are_found(spark):
+    # Questions made up for this test.
+    opening = "Maria has 12 apples. Maria gives 5 apples to her friend. Maria buys 7 more apples. How many apples does Maria have?"
+    accents = "When Élodie and Jürgen met Örjan in the old town of Århus they ate 3 cakes and went home by train"
+    items = [(1, QUESTION), (2, opening), (3, accents), (4, "What is the capital of France?")]
+    out = leaks(spark, [opening.replace("Maria", "Kofi"), opening.replace("Maria", "Li Wei").replace("12", "30"), QUESTION.upper(),
+                        QUESTION.lower(), accents.upper(), "Paris is the capital of France."], items)
+    assert [[x["item_id"] for x in out[k]] for k in range(6)] == [[2], [2], [1], [1], [3], []]
+
+
 def test_short_null_and_repeated_items(spark):
     items = [(1, "what is the capital city"), (2, None), (None, "one two three four five"), (4, "ok"), (1, "what is the capital city")]
     out = leaks(spark, ["so what is the capital city then", "ok", "one two three four five"], items)
