@@ -7,11 +7,13 @@ names, with possible names at the start of sentences too, and with every name
 as a plain word, which finds copies in other case. Windows of the templates are
 matched by hash. The placeholders' contents are then compared: a
 question whose values were replaced one for one is a leak, one in which the
-same value stands for several others is a different text.
+same value stands for several others is a different text. Each occurrence in a
+text is judged on its own too.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -208,8 +210,24 @@ class ItemIndex:
         return leak, match["share"], match["consistent_slots"]
 
     def best(self, found: Template, item: Item, windows: list[tuple[int, int, int]]) -> dict:
-        """The match of an item in a text."""
-        return compare(found, item, windows)
+        """The best match of an item in a text: all windows together, or those of one occurrence.
+
+        Windows of one occurrence lie about as far from each other as in the
+        item. A text may hold an item several times with different values.
+        """
+        best = compare(found, item, windows)
+        if best["share"] < self.min_share or self.rank(best)[0]:
+            return best
+        windows = sorted(windows, key=lambda w: w[0] - w[1])
+        shifts = [at - place for at, place, _ in windows]
+        for slack in (0, len(item.contents) // 4):
+            for shift in sorted(set(shifts)):
+                own = windows[bisect_left(shifts, shift): bisect_right(shifts, shift + slack)]
+                if len(own) >= self.min_share * item.windows:
+                    best = max(best, compare(found, item, own), key=self.rank)
+                    if best["share"] == 1 and self.rank(best)[0]:
+                        return best
+        return best
 
     def search(self, texts: pa.Array) -> list[list[dict]]:
         """The matches of every text, the best one of each item."""
@@ -238,7 +256,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, items_per_pass: int
 
     For each item: share (of its windows found), consistent_slots (share of
     placeholders replaced one for one) and changed (whether any value differs).
-    Of an item's readings the best is given: one that reaches min_share and
+    Of an item's readings and occurrences the best is given: one that reaches min_share and
     min_consistent if there is one, then the largest share.
     The benchmark is held in memory items_per_pass items at a time; a larger one
     takes more passes over the documents. Items of fewer than four template

@@ -34,6 +34,14 @@ def test_names_that_open_sentences_and_copies_in_other_case_are_found(spark):
     assert [[x["item_id"] for x in out[k]] for k in range(6)] == [[2], [2], [1], [1], [3], []]
 
 
+def test_each_occurrence_is_judged_on_its_own(spark):
+    def variant(k):  # made-up values
+        return (QUESTION.replace("12", str(70 + k)).replace(" 5 ", f" {20 + k} ").replace("Tom Reed", f"Mr{'abcdef'[k]}")
+                .replace("Anna", f"Li{'abcdef'[k]}").replace("3.5", str(40 + k)))
+    out = leaks(spark, [f"{QUESTION} {variant(0)}", "\n".join(variant(k) for k in range(6)), f"{variant(1)} Some other text. {QUESTION}"])
+    assert [len(out[k]) for k in range(3)] == [1, 1, 1] and all(x[0]["share"] == 1 for x in out.values())
+
+
 def test_short_null_and_repeated_items(spark):
     items = [(1, "what is the capital city"), (2, None), (None, "one two three four five"), (4, "ok"), (1, "what is the capital city")]
     out = leaks(spark, ["so what is the capital city then", "ok", "one two three four five"], items)
