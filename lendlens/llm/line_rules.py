@@ -2,7 +2,7 @@
 
 Menus, notices and other boilerplate come back on a large part of a source's
 pages. Each document's lines are normalised and hashed; per source, Spark counts
-in how many different documents every line stands. Lines above the limits are
+in how many different documents every line stands. Lines above the limit are
 boilerplate, and a document that consists mostly of them is rejected.
 """
 
@@ -19,10 +19,10 @@ from lendlens.llm.text import WORD_CLASSES, gram_hashes, prefix_sums, range_hash
 from lendlens.session import reliable_checkpoint
 
 MIN_LINE_DOCS = 20
-MIN_LINE_SHARE = 0.1
 MAX_REMOVED_PCT = 50
 MIN_WORDS = 50
 MAX_REPEATED_PCT = 50
+SALTS = 16  # parts in which the documents with one line are looked up; under MIN_LINE_DOCS, so copied lines stay fewer than asked ones
 
 _SYMBOL = np.zeros(256, dtype=np.int64)
 _SYMBOL[list(b"#*$%&|<>")] = 1
@@ -107,13 +107,13 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["document", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "mark", "lines"])
 
 
-def boilerplate_lines(docs: DataFrame, source: str = "source", min_docs: int = MIN_LINE_DOCS, min_share: float = MIN_LINE_SHARE,
+def boilerplate_lines(docs: DataFrame, source: str = "source", min_docs: int = MIN_LINE_DOCS,
                       max_removed_pct: int = MAX_REMOVED_PCT) -> DataFrame:
     """Text counts of each document, the lines that count as its source's boilerplate, and whether enough is left.
 
     A line is boilerplate if it stands in at least min_docs different texts of
-    the source and in at least min_share of them; equal texts count once, so
-    copies of a document do not turn its lines into boilerplate. depleted says
+    the source, however large that is; equal texts count once, so copies of a
+    document do not turn its lines into boilerplate. depleted says
     that over max_removed_pct percent of a document's words are in such lines.
     docs needs text and the source column; rows with a null source form one
     source. The result has one row per input row: document (a struct of its
@@ -126,20 +126,19 @@ def boilerplate_lines(docs: DataFrame, source: str = "source", min_docs: int = M
         given.mapInArrow(_counted, f"document {document}, {COUNTS}, mark long, lines {LINES}")
         .withColumn("source", F.coalesce(F.xxhash64(F.col("document")[source].cast("string")), F.lit(0))))
 
-    texts = counted.where("n_words > 0").groupBy("source", "mark").agg(F.first("lines.line").alias("lines"))
-    sizes = texts.groupBy("source").agg(F.count("*").alias("texts"))
-    limit = F.greatest(F.lit(min_docs), F.ceil(F.col("texts") * min_share))
-    common = (texts.select("source", F.explode("lines").alias("line")).groupBy("source", "line").agg(F.count("*").alias("n"))
-              .where(F.col("n") >= min_docs).join(sizes, "source").where(F.col("n") >= limit)
-              .groupBy("source").agg(F.collect_set("line").alias("common")))  # at most lines per text / min_share of them
-
-    with_common = counted.join(common, "source", "left").withColumn("common", F.coalesce("common", F.array().cast("array<bigint>")))
-    found = with_common.withColumn("boilerplate", F.array_intersect("lines.line", "common"))
-    removed = F.aggregate(F.filter("lines", lambda x: F.array_contains("boilerplate", x["line"])), F.lit(0).cast("long"),
-                          lambda n, x: n + x["words"])
-    return found.withColumn("n_removed_words", F.when(F.size("boilerplate") > 0, removed).otherwise(F.lit(0).cast("long"))).select(
-        "document", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "boilerplate", "n_removed_words",
-        (100 * F.col("n_removed_words") > max_removed_pct * F.col("n_words")).alias("depleted"))
+    texts = counted.where("n_words > 0").groupBy("source", "mark").agg(F.first("lines").alias("lines"))
+    asked = texts.select("source", "mark", F.inline("lines"))
+    common = asked.groupBy("source", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_docs).select(
+        "source", "line", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    hits = (asked.withColumn("salt", F.pmod("mark", F.lit(SALTS)).cast("int")).join(common, ["source", "line", "salt"])
+            .groupBy("source", "mark").agg(F.collect_list("line").alias("boilerplate"), F.sum("words").alias("n_removed_words")))
+
+    found = counted.drop("lines").join(hits, ["source", "mark"], "left")
+    return found.select(
+        "document", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        F.coalesce("boilerplate", F.array().cast("array<bigint>")).alias("boilerplate"),
+        F.coalesce("n_removed_words", F.lit(0).cast("long")).alias("n_removed_words")).withColumn(
+        "depleted", 100 * F.col("n_removed_words") > max_removed_pct * F.col("n_words"))
 
 
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,3 +37,10 @@ def test_boilerplate_is_judged_per_source_and_copies_count_once(spark):
     assert all(out[200 + i]["depleted"] for i in range(3))
     assert not any(out[i]["n_removed_words"] for i in out if i >= 300)
     assert line_rules.boilerplate_lines(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
+
+
+def test_the_limit_does_not_rise_with_the_source(spark):
+    rows = [(i, f"text {i} alone" + ("\nall rights reserved" if i < 25 else ""), "large") for i in range(1000)]
+    out = line_rules.boilerplate_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r["document"]["doc_id"] for r in out if r["n_removed_words"] == 3} == set(range(25))
+    assert sum(r["n_removed_words"] for r in out) == 75
