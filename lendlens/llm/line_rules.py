@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlens.llm.text import WORD_CLASSES, gram_hashes, prefix_sums, range_hashes, text_slices, word_hashes
@@ -27,7 +27,7 @@ SALTS = 16  # parts in which the documents with one line are looked up; under MI
 _SYMBOL = np.zeros(256, dtype=np.int64)
 _SYMBOL[list(b"#*$%&|<>")] = 1
 
-LINES = "array<struct<line: bigint, words: bigint>>"
+LINES = "array<struct<line: bigint, words: int, start: int, end: int>>"
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
@@ -41,10 +41,11 @@ def _repeated(keys: np.ndarray, text: np.ndarray) -> np.ndarray:
     return out
 
 
-def line_statistics(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray], np.ndarray]:
-    """Per text its five counts; then per text the distinct normalised lines and how many words each accounts for; and a text hash."""
+def line_statistics(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]:
+    """Per text its five counts and its number of lines with words; for all those lines in a row the normalised line, its words, start and end; and text hashes."""
     counts = np.zeros((len(texts), 5), dtype=np.int64)
-    lines, words_of, marks = [], [], np.zeros(len(texts), dtype=np.uint64)
+    many, marks = np.zeros(len(texts), dtype=np.int64), np.zeros(len(texts), dtype=np.uint64)
+    lines = [[np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]]
     for part in text_slices(texts):
         data, n = part.data, part.last - part.first
         rows = slice(part.first, part.last)
@@ -83,27 +84,23 @@ def line_statistics(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray], list
         # A normalised line is the folded sequence of its words, whatever stands between them.
         places = np.arange(len(words)) - np.repeat(first, last - first) if len(words) else np.zeros(0, np.int64)
         total = np.add.reduceat(words * (2 * places.astype(np.uint64) + np.uint64(1)), first) if len(first) else words[:0]
-        order = np.lexsort((total, own))
-        new = np.ones(len(order), dtype=bool)
-        new[1:] = (total[order][1:] != total[order][:-1]) | (own[order][1:] != own[order][:-1])
-        heads = np.flatnonzero(new)
-        size = np.add.reduceat((last - first)[order], heads) if len(heads) else first
-        cuts = np.searchsorted(own[order][heads], np.arange(1, n))
-        lines += np.split(total[order][heads], cuts)
-        words_of += np.split(size, cuts)
+        after = np.minimum(ends + 1, part.offsets[own + 1])  # a line goes with its line feed
+        for known, new in zip(lines, (total, last - first, starts - part.offsets[own], after - part.offsets[own]), strict=True):
+            known.append(new)
+        many[rows] = np.bincount(own, minlength=n)
         marks[rows] = range_hashes(prefix_sums(data), part.offsets[:-1], part.offsets[1:])
-    return counts, lines, words_of, marks
+    return counts, many, [np.concatenate(x) for x in lines], marks
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts, lines, words, marks = line_statistics(batch.column(1))
-        offsets = pa.array(np.concatenate([[0], np.cumsum([len(x) for x in lines])]), pa.int32())
-        joined = [np.concatenate([np.zeros(0, t), *x]) for x, t in ((lines, np.uint64), (words, np.int64))]
-        pairs = pa.StructArray.from_arrays([pa.array(joined[0].view(np.int64)), pa.array(joined[1])], names=["line", "words"])
+        counts, many, (lines, *numbers), marks = line_statistics(batch.column(1))
+        offsets = pa.array(np.concatenate([[0], np.cumsum(many)]), pa.int32())
+        found = pa.StructArray.from_arrays([pa.array(lines.view(np.int64)), *(pa.array(x, pa.int32()) for x in numbers)],
+                                           names=["line", "words", "start", "end"])
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), *(pa.array(np.ascontiguousarray(c)) for c in counts.T), pa.array(marks.view(np.int64)),
-             pa.ListArray.from_arrays(offsets, pairs)],
+             pa.ListArray.from_arrays(offsets, found)],
             names=["document", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "mark", "lines"])
 
 
@@ -118,7 +115,9 @@ def boilerplate_lines(docs: DataFrame, source: str = "source", min_docs: int = M
     docs needs text and the source column; rows with a null source form one
     source. The result has one row per input row: document (a struct of its
     columns other than text), n_words, word_chars, n_symbols, n_dup_lines,
-    n_repeat_words, boilerplate (line hashes), n_removed_words and depleted.
+    n_repeat_words, removed (the boilerplate lines' start and end byte in the
+    text, in order, line feeds included), n_removed_words and depleted.
+    without_spans cuts them out.
     """
     given = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("document"), F.col("text").cast("string").alias("text"))
     document = given.schema["document"].dataType.simpleString()
@@ -128,21 +127,31 @@ def boilerplate_lines(docs: DataFrame, source: str = "source", min_docs: int = M
 
     texts = counted.where("n_words > 0").groupBy("source", "mark").agg(F.first("lines").alias("lines"))
     asked = texts.select("source", "mark", F.inline("lines"))
-    common = asked.groupBy("source", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_docs).select(
+    common = texts.select("source", F.explode(F.array_distinct("lines.line")).alias("line")).groupBy("source", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_docs).select(
         "source", "line", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
     hits = (asked.withColumn("salt", F.pmod("mark", F.lit(SALTS)).cast("int")).join(common, ["source", "line", "salt"])
-            .groupBy("source", "mark").agg(F.collect_list("line").alias("boilerplate"), F.sum("words").alias("n_removed_words")))
+            .groupBy("source", "mark").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"),
+                                            F.sum("words").alias("n_removed_words")))
 
     found = counted.drop("lines").join(hits, ["source", "mark"], "left")
     return found.select(
         "document", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        F.coalesce("boilerplate", F.array().cast("array<bigint>")).alias("boilerplate"),
+        F.coalesce("removed", F.array().cast("array<struct<start: int, end: int>>")).alias("removed"),
         F.coalesce("n_removed_words", F.lit(0).cast("long")).alias("n_removed_words")).withColumn(
         "depleted", 100 * F.col("n_removed_words") > max_removed_pct * F.col("n_words"))
 
 
+def without_spans(text: Column, removed: Column) -> Column:
+    """A text without the lines that removed names by their start and end byte."""
+    data = text.cast("binary")
+    starts = F.concat(F.array(F.lit(0)), removed["end"])
+    ends = F.concat(removed["start"], F.array(F.octet_length(text)))
+    rest = F.array_join(F.zip_with(starts, ends, lambda a, b: F.substring(data, a + 1, b - a).cast("string")), "")
+    return F.when(text.isNotNull(), rest)
+
+
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and verdict for every row of the documents table.
+    """Counts, verdict and the lines to remove for every row of the documents table.
 
     Too short or too repetitive texts fail at once; the others are kept unless
     their source's boilerplate makes up most of them.
@@ -151,4 +160,4 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PCT * F.col("n_words"))
     return boilerplate_lines(docs).select(
         "document.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
-        (~failed & ~F.col("depleted")).alias("kept"), "n_removed_words")
+        (~failed & ~F.col("depleted")).alias("kept"), "n_removed_words", "removed")

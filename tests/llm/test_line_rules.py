@@ -1,6 +1,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from lendlens.llm import line_rules
 
 
@@ -44,3 +46,12 @@ def test_the_limit_does_not_rise_with_the_source(spark):
     out = line_rules.boilerplate_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
     assert {r["document"]["doc_id"] for r in out if r["n_removed_words"] == 3} == set(range(25))
     assert sum(r["n_removed_words"] for r in out) == 75
+
+
+def test_boilerplate_lines_can_be_cut_out(spark):
+    notice = "Ünder © all  rights reserved"
+    texts = [f"{notice}\n\népisode {i}\n{notice.lower()}\r\nend {i}\n{notice}" for i in range(20)] + ["", None, notice]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "text AS whole", "'s' AS source")
+    out = line_rules.boilerplate_lines(docs)
+    rest = out.select("document.doc_id", line_rules.without_spans(F.col("document.whole"), F.col("removed")).alias("rest")).collect()
+    assert dict(map(tuple, rest)) == {i: f"\népisode {i}\nend {i}\n" for i in range(20)} | {20: "", 21: None, 22: ""}
