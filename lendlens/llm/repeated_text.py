@@ -147,6 +147,16 @@ def _short(name: np.ndarray, rest: np.ndarray) -> np.ndarray:
     return name * np.uint64(0x9E3779B97F4A7C15) + (rest & np.uint32(0xFFFF)).astype(np.uint64)
 
 
+def _shares(docs: np.ndarray, chunks: int) -> np.ndarray:
+    """Ids of one chunk divided by the number of chunks; a missing id becomes one more than any id can."""
+    return np.where(docs == NO_DOC, NO_DOC // chunks + 1, docs // chunks)
+
+
+def _from_shares(shares: np.ndarray, chunks: int, chunk: int) -> np.ndarray:
+    """The ids that _shares was given, all of this chunk."""
+    return np.where(shares > NO_DOC // chunks, NO_DOC, shares * chunks + chunk)
+
+
 _BY_BUCKET = "bucket int, chunk int, names binary, rests binary, docs binary"
 _BY_CHUNK = "chunk int, level int, names binary, docs binary"
 _CHUNK_TYPES = [pa.int32(), pa.int32(), pa.binary(), pa.binary()]
@@ -174,14 +184,14 @@ def without_repeated_text(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> Da
         for bucket, (a, b) in enumerate(zip(at[:-1], at[1:], strict=True)):
             if a < b:
                 some = heads[a:b]
-                rows.append((bucket, key[0].as_py(), own.name[some].tobytes(), own.rest[some].tobytes(), pack(own.docs[some] // chunks)))
+                rows.append((bucket, key[0].as_py(), own.name[some].tobytes(), own.rest[some].tobytes(), pack(_shares(own.docs[some], chunks))))
         return _rows(["bucket", "chunk", "names", "rests", "docs"], rows,
                      [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()])
 
     def gathered(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         chunk_ids = table["chunk"].to_pylist()
         names = [np.frombuffer(x, np.uint64) for x in table["names"].to_pylist()]
-        docs_of = [unpack(x, np.int64) * chunks + (c if len(x) else 0) for x, c in zip(table["docs"].to_pylist(), chunk_ids, strict=True)]
+        docs_of = [_from_shares(unpack(x, np.int64), chunks, c) for x, c in zip(table["docs"].to_pylist(), chunk_ids, strict=True)]
         return np.concatenate(names), np.concatenate(docs_of), np.repeat(np.arange(len(names)), [len(x) for x in names])
 
     def answers(table: pa.Table, source: np.ndarray, level: int, some: np.ndarray, names: np.ndarray, found: np.ndarray) -> list[tuple]:
@@ -217,7 +227,7 @@ def without_repeated_text(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> Da
             for bucket, (a, b) in enumerate(zip(at[:-1], at[1:], strict=True)):
                 if a < b:
                     some = heads[order[a:b]]
-                    rows.append((bucket, key[0].as_py(), hashes[some].tobytes(), pack(docs_of[some] // chunks)))
+                    rows.append((bucket, key[0].as_py(), hashes[some].tobytes(), pack(_shares(docs_of[some], chunks))))
         return _rows(["bucket", "chunk", "names", "docs"], rows, [pa.int32(), pa.int32(), pa.binary(), pa.binary()])
 
     def compare_strings(table: pa.Table) -> pa.Table:

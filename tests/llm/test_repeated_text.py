@@ -54,3 +54,9 @@ def test_missing_and_repeated_ids_and_empty_table(spark):
     assert found(spark, rows) == expected(rows)
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert repeated_text.repeated_text_summary(docs.limit(0)).count() == 0
+
+
+def test_missing_ids_rank_last_in_every_chunk(spark):
+    texts = [" ".join(f"w{k}x{i}" for i in range(20)) for k in range(40)]
+    rows = [(k, t) for k, t in enumerate(texts)] + [(None, f"{k} {t}") for k, t in enumerate(texts)]
+    assert found(spark, rows, 150) == expected(rows)
