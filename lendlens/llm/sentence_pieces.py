@@ -303,8 +303,14 @@ def with_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     docs needs a text column. Repeated rows and rows without an id are kept as
     they are; an empty table gives no rows.
     """
-    encoded = docs.select(F.struct("*").alias("document"), encode_text(F.col("text").cast("string"), model_path).alias("ids"))
-    return encoded.withColumn("decoded", decode_ids("ids", model_path))
+    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary.read(model_path))
+
+    @arrow_udf("ids array<int>, decoded string")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = _encoder(shared.value).encode(texts)
+        return pa.StructArray.from_arrays([ids, _decoder(shared.value).decode(ids)], ["ids", "decoded"])
+
+    return docs.select(F.struct("*").alias("document"), there_and_back(F.col("text").cast("string")).alias("pieces")).select("document", "pieces.*")
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -33,6 +33,12 @@ def test_ids_and_texts_are_those_of_the_library(spark, path):
     assert sentence_pieces.with_pieces(docs.limit(0), path).count() == 0
 
 
+def test_single_columns_encode_and_decode(spark, path):
+    texts = spark.createDataFrame([("a  b",), (None,)], "text string")
+    out = texts.select("text", sentence_pieces.encode_text("text", path).alias("ids")).withColumn("back", sentence_pieces.decode_ids("ids", path))
+    assert sorted((r["text"] or "", r["back"], r["ids"][-1]) for r in out.collect()) == [("", "", 2), ("a  b", "a  b", 2)]
+
+
 def test_long_words_merge_alike_in_rounds_and_one_by_one(path, monkeypatch):
     vocabulary = sentence_pieces.Vocabulary.read(path)
     texts = pa.array(odd_texts(), pa.string())
