@@ -28,6 +28,7 @@ from lendlens.llm.text import text_slices
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"  # how pieces write a space
 CACHED_WORDS = 400_000
+DECODED_IDS = 1 << 18
 LONG_WORD = 500  # symbols; rounds would read a longer word too often
 _SHIFT = 1 << 21  # above every symbol: a piece's id, or the number of pieces plus a code point
 
@@ -234,8 +235,15 @@ class PieceDecoder:
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of every list of ids without the space that encoding puts first; a null list gives null."""
-        if isinstance(ids, pa.ChunkedArray):
-            ids = ids.combine_chunks()
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False))
+        parts, first = [pa.array([], pa.string())], 0
+        while first < len(ids):  # a bounded number of ids at a time, but whole lists
+            last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + DECODED_IDS, side="right")))
+            parts.append(self._decode(ids[first:last]))
+            first = last
+        return pa.concat_arrays(parts)
+
+    def _decode(self, ids: pa.Array) -> pa.Array:
         own = ids.flatten().to_numpy(zero_copy_only=False)
         if len(own) and not 0 <= own.min() <= own.max() < len(self.sizes):
             raise ValueError("an id is outside the vocabulary")

@@ -48,8 +48,10 @@ def test_long_words_merge_alike_in_rounds_and_one_by_one(path, monkeypatch):
         assert sentence_pieces.PieceEncoder(vocabulary).encode(texts).equals(want)
 
 
-def test_decodes_ids_that_no_text_has(path):
+@pytest.mark.parametrize("at_once", [1, 3, 1000])
+def test_decodes_ids_that_no_text_has(path, at_once, monkeypatch):
     """Broken characters, control ids between pieces and unknown ids; a null list stays null."""
+    monkeypatch.setattr(sentence_pieces, "DECODED_IDS", at_once)
     library = SentencePieceProcessor(model_file=path)
     byte = [library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
     lists = [[], [2], [1, 450, 1, 450], [byte[0xE6], 450], [byte[32], 450], [0, 450], [byte[0xE6], byte[0x97], byte[0xA5]], [byte[0xE6], byte[0x97]]]
