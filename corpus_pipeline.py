@@ -5,6 +5,12 @@
 FOLDER holds documents.parquet (doc_id, text and any other columns),
 labels.parquet (doc_id, quality) and benchmark.parquet (item_id, text). The
 packed sequences go to OUTPUT.
+
+All columns are handed on from stage to stage, whatever their names, nulls
+included. Null and empty texts are documents without words: they have no
+copies and no repeated passages, and are packed as an end token alone. Rows
+that are repeated with their id count as one document for its group of
+copies, so they stay or go together. An empty table gives no sequences.
 """
 
 from __future__ import annotations
@@ -33,9 +39,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; characters cut in half go too, and n_chars follows the text."""
-    cut = repeated_text.without_repeated_text(docs)
-    rest = F.col("kept").cast("string")
-    text = F.when(F.size("removed") == 0, rest).otherwise(F.replace(F.make_valid_utf8(rest), F.lit("\ufffd"), F.lit("")))
+    cut = repeated_text.without_repeated_text(docs, whole_characters=True)
+    text = F.col("kept").cast("string")
     columns = {c: F.col("document")[c] for c in docs.columns if c != "text"} | {"text": text}
     if "n_chars" in columns:
         columns["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)

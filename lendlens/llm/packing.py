@@ -129,7 +129,6 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
         self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.words: dict[str, bytes] = {"": b""}
@@ -146,8 +145,8 @@ class WordTokenizer:
             self.words[word] = np.array(found.ids, dtype="<u4").tobytes()
 
     def _learn(self, words: list[str]) -> None:
-        # A full stop or comma after a letter is a token of its own.
-        bare = {w: w[:-1] for w in words if w[-1] in ".," and w[-2:-1].isalpha()}
+        # A full stop or comma after a letter is a token of its own; a letter may turn into one with a mark in lower case.
+        bare = {w: w[:-1] for w in words if w[-1] in ".," and w[-2:-1].lower()[-1:].isalpha()}
         new = {b for b in (bare.get(w, w) for w in words) if b not in self.words} | {".", ","}
         lines = [w for w in new if w.isalpha()]
         self._learn_singly([w for w in new if not w.isalpha()])
@@ -165,7 +164,7 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where each text's ids start (one entry more at the end)."""
-        split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         coded = split.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         missing = [w for w in distinct if w not in self.words]

@@ -109,13 +109,14 @@ def sample_by_importance(docs: DataFrame, target: DataFrame, share: float, seed:
     The result has document (a struct of all columns of docs), log_weight and
     kept. The noise comes from a hash of doc_id and text, so a repeated run
     draws alike; equal rows share their fate, and rows that tie with the last
-    one drawn are kept as well. An empty table gives no rows.
+    one drawn are kept as well. A share of 0 keeps nothing, and an empty table gives
+    no rows.
     """
     uniform = (F.pmod(F.xxhash64("document.doc_id", "document.text", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     weighed = importance_weights(docs, target).withColumn("key", F.col("log_weight") - F.log(-F.log(uniform)))
     keys = reliable_checkpoint(weighed.select("key"))
     last = kth_largest(keys, int(np.ceil(share * keys.count())))
-    return weighed.select("document", "log_weight", (F.col("key") >= F.lit(last).cast("double")).alias("kept"))
+    return weighed.select("document", "log_weight", F.coalesce(F.col("key") >= F.lit(last).cast("double"), F.lit(False)).alias("kept"))
 
 
 def resample_like_labelled(docs: DataFrame, labels: DataFrame, spare: float = SPARE_SHARE) -> DataFrame:

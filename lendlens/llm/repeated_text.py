@@ -162,15 +162,25 @@ _BY_CHUNK = "chunk int, level int, names binary, docs binary"
 _CHUNK_TYPES = [pa.int32(), pa.int32(), pa.binary(), pa.binary()]
 
 
-def without_repeated_text(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def widen_to_characters(data: np.ndarray, gone: np.ndarray) -> np.ndarray:
+    """Marks of removed bytes, with the rest of every character that lost some of its bytes."""
+    starts = np.flatnonzero((data & 0xC0) != 0x80)
+    if not len(starts):
+        return gone
+    return np.repeat(np.maximum.reduceat(gone, starts), np.diff(starts, append=len(data)))
+
+
+def without_repeated_text(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, whole_characters: bool = False) -> DataFrame:
     """Remove every byte covered by a 50-byte string that also starts in a document with a smaller doc_id.
 
     docs needs doc_id and text. The result has one row per input row: document
     (a struct of its columns other than text, whatever their names), kept (the
     remaining bytes of the text as UTF-8) and removed (the maximal removed runs
     as start and end byte). Strings are judged on the input, and never cross
-    documents. A null text stays null and loses nothing. Texts without an id lose nothing and rank behind all
-    others; rows that share an id do not count as earlier than each other.
+    documents. With whole_characters a character that loses some of its bytes
+    goes entirely, so that kept is valid text. A null text stays null and loses
+    nothing. Texts without an id lose nothing and rank behind all others; rows
+    that share an id do not count as earlier than each other.
     """
     chunks = chunk_count(docs, chunk_bytes)
     texts = docs.select(chunk_of("doc_id", "text", chunks).alias("chunk"), F.col("doc_id").cast("long").alias("doc_id"),
@@ -261,6 +271,8 @@ def without_repeated_text(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> Da
             np.add.at(change, some, 1)
             np.subtract.at(change, some + MATCH_BYTES, 1)
             gone = np.cumsum(change[:-1]) > 0
+            if whole_characters:
+                gone = widen_to_characters(part.data, gone)
             for a, b in zip(part.offsets[:-1], part.offsets[1:], strict=True):
                 edges = np.flatnonzero(np.diff(np.concatenate([[0], gone[a:b], [0]]).astype(np.int8)))
                 removed.append([{"start": s, "end": e} for s, e in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True)])

@@ -54,7 +54,6 @@ def test_pieces_hold_whole_documents(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, length string")
     out = [r.asDict() for r in packing.pack_documents(docs, path, 64).collect()]
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     for doc, text, _ in rows:
         ids = [*plain.encode(text or "", add_special_tokens=False).ids, 0]
         own = sorted((r for r in out if r["doc_id"] == doc), key=lambda r: r["piece"])

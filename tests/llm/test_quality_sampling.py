@@ -23,6 +23,7 @@ def test_good_text_is_kept_and_junk_rejected(spark):
     none = spark.createDataFrame([], "doc_id long, quality int")
     assert all(r["kept"] for r in quality_sampling.resample_like_labelled(docs, none).collect())
     assert quality_sampling.resample_like_labelled(docs.limit(0), none).count() == 0
+    assert {r["kept"] for r in quality_sampling.sample_by_importance(docs, docs, 0).collect()} == {False}
 
 
 def test_weights_equal_a_plain_count(spark):

@@ -22,6 +22,7 @@ def test_shards_fit_and_only_large_ones_are_split(spark, tmp_path):
                 assert sum(n for t, n in size.items() if t.startswith(s[:-1])) > 8000
     assert {r["shard"] for r in sharding.assign_shards(docs, 1 << 40).collect()} == {""}
     assert sharding.assign_shards(docs.limit(0)).count() == 0
-    unique = docs.where("doc_id < 3000").drop("shard")
-    sharding.write_shards(unique, str(tmp_path / "out"), 100_000)
-    assert spark.read.parquet(str(tmp_path / "out")).drop("shard").exceptAll(unique).isEmpty()
+    sharding.write_shards(docs, str(tmp_path / "out"), 100_000)
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert written.select("shard_").distinct().count() > 1
+    assert sorted(map(str, written.drop("shard_").collect())) == sorted(map(str, docs.collect()))
