@@ -3,20 +3,22 @@
 Fitting statistics for every feature share passes over the data: the numeric
 features are unpivoted into one long (feature, value) table so a single
 ranking pass yields every feature's quantile edges, and a single grouped
-aggregate yields every (feature, bin) count. Only the fitted bins (a few per
-feature) reach the driver, where they become ``when`` ladders and map literals
-that transform rows in one projection.
+aggregate yields every (feature, bin) count. Quantile bins, a few per feature,
+are kept on the driver and become ``when`` ladders. Features with one bin per
+distinct value may have any number of them: their bins stay in the WoE table,
+and rows are joined with it.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlens.functions.exprs import lit_double
-from lendlens.operators.ranking import grouped_quantiles
+from lendlens.operators.ranking import group_rank, grouped_quantiles
+from lendlens.session import reliable_checkpoint
 
 MAX_BINS = 5
 SMOOTHING = 0.5
@@ -32,22 +34,20 @@ class Bin:
     lower: float | None
     upper: float | None
     is_missing: bool = False
-    category: str | None = None
 
     @property
     def label(self) -> str:
         if self.is_missing:
             return MISSING_LABEL
-        if self.category is not None:
-            return self.category
         left = "[" if self.bin_id == 1 else "("
         return f"{left}{self.lower!r}, {self.upper!r}]"
 
 
 @dataclass
 class FeatureBins:
+    """The quantile bins of a feature; without any, each distinct value is a bin."""
+
     feature: str
-    kind: str  # "numeric" or "categorical"
     bins: list[Bin] = field(default_factory=list)
 
     def value_bins(self) -> list[Bin]:
@@ -67,107 +67,77 @@ def fit_bins(df: DataFrame, numeric: list[str], categorical: list[str], max_bins
 
     Numeric: with 2..max_bins distinct values, that many equal-width bins over
     [min, max]; with more, interpolated quantile edges for q = max_bins..2, the
-    first q that leaves at least two bins after equal edges merge; otherwise
-    one bin per distinct value. Categorical: one bin per distinct value. A
-    missing bin is added where the feature has nulls.
+    first q that leaves at least two bins after equal edges merge. A missing bin
+    is added where the feature has nulls. Other numeric and all categorical
+    features have one bin per distinct value.
     """
-    spark = df.sparkSession
-    fitted: list[FeatureBins] = []
-    if numeric:
-        long = df.select(*[F.col(c).cast("double").alias(c) for c in numeric]).unpivot(
-            [], list(numeric), "feature", "value")
-        stats = {r["feature"]: r for r in long.groupBy("feature").agg(
-            F.count_distinct("value").alias("nd"), F.min("value").alias("lo"), F.max("value").alias("hi"),
-            F.count_if(F.col("value").isNull()).alias("nulls")).collect()}
-        probs = sorted({k / q for q in range(2, max_bins + 1) for k in range(q + 1)})
-        many = [f for f in numeric if stats.get(f) is not None and stats[f]["nd"] > max_bins]
-        quant: dict[str, dict[float, float]] = {}
-        if many:
-            q = grouped_quantiles(long.where(F.col("feature").isin(*many)), ["feature"], "value", probs).collect()
-            for r in q:
-                quant.setdefault(r["feature"], {})[r["q"]] = r["value"]
-        few_distinct: list[str] = []
-        for f in numeric:
-            s = stats.get(f)
-            nd = s["nd"] if s else 0
-            edges: list[float] | None = None
-            if 2 <= nd <= max_bins:
-                lo, hi = s["lo"], s["hi"]
-                edges = [lo + (hi - lo) * i / nd for i in range(nd)] + [hi]
-            elif nd > max_bins:
-                for qn in range(max_bins, 1, -1):
-                    cand = _merge_edges([quant[f][k / qn] for k in range(qn + 1)])
-                    if len(cand) >= 3:
-                        edges = cand
-                        break
-            if edges is None:
-                few_distinct.append(f)
-                fitted.append(FeatureBins(f, "categorical"))
-                continue
-            fb = FeatureBins(f, "numeric", [Bin(i, edges[i - 1], edges[i]) for i in range(1, len(edges))])
-            if s["nulls"] > 0:
-                fb.bins.append(Bin(len(edges), None, None, is_missing=True))
-            fitted.append(fb)
-        if few_distinct:
-            _fill_categories(spark, df, fitted, few_distinct, numeric_values=True)
-    if categorical:
-        fitted.extend(FeatureBins(f, "categorical") for f in categorical)
-        _fill_categories(spark, df, fitted, list(categorical), numeric_values=False)
-    order = {f: i for i, f in enumerate([*numeric, *categorical])}
-    return sorted(fitted, key=lambda fb: order[fb.feature])
-
-
-def _fill_categories(spark: SparkSession, df: DataFrame, fitted: list[FeatureBins], features: list[str],
-                     numeric_values: bool) -> None:
-    """One bin per distinct value (ascending), null last, for the named features."""
-    long = df.select(*[F.col(c).cast("string").alias(c) for c in features]).unpivot(
-        [], list(features), "feature", "value")
-    distinct = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n")).collect()
-    by_feature: dict[str, list] = {}
-    for r in distinct:
-        by_feature.setdefault(r["feature"], []).append(r["value"])
-    lookup = {fb.feature: fb for fb in fitted}
-    for f in features:
-        vals = by_feature.get(f, [])
-        present = [v for v in vals if v is not None]
-        if numeric_values:
-            present = sorted(present, key=float)
-        else:
-            present = sorted(present)
-        fb = lookup[f]
-        fb.bins = []
-        for i, v in enumerate(present, start=1):
-            num = float(v) if numeric_values else None
-            fb.bins.append(Bin(i, num, num, category=v))
-        if any(v is None for v in vals):
-            fb.bins.append(Bin(len(present) + 1, None, None, is_missing=True))
+    fitted: dict[str, FeatureBins] = {f: FeatureBins(f) for f in [*numeric, *categorical]}
+    if not numeric:
+        return list(fitted.values())
+    long = df.select(*[F.col(c).cast("double").alias(c) for c in numeric]).unpivot([], list(numeric), "feature", "value")
+    stats = {r["feature"]: r for r in long.groupBy("feature").agg(
+        F.count_distinct("value").alias("nd"), F.min("value").alias("lo"), F.max("value").alias("hi"),
+        F.count_if(F.col("value").isNull()).alias("nulls")).collect()}
+    probs = sorted({k / q for q in range(2, max_bins + 1) for k in range(q + 1)})
+    many = [f for f, s in stats.items() if s["nd"] > max_bins]
+    quant: dict[str, dict[float, float]] = {}
+    if many:
+        for r in grouped_quantiles(long.where(F.col("feature").isin(*many)), ["feature"], "value", probs).collect():
+            quant.setdefault(r["feature"], {})[r["q"]] = r["value"]
+    for f, s in stats.items():
+        edges: list[float] = []
+        if 2 <= s["nd"] <= max_bins:
+            edges = [s["lo"] + (s["hi"] - s["lo"]) * i / s["nd"] for i in range(s["nd"])] + [s["hi"]]
+        elif s["nd"] > max_bins:
+            tried = (_merge_edges([quant[f][k / q] for k in range(q + 1)]) for q in range(max_bins, 1, -1))
+            edges = next((e for e in tried if len(e) >= 3), [])
+        fitted[f].bins = [Bin(i, edges[i - 1], edges[i]) for i in range(1, len(edges))]
+        if edges and s["nulls"] > 0:
+            fitted[f].bins.append(Bin(len(edges), None, None, is_missing=True))
+    return list(fitted.values())
 
 
 def bin_table(spark: SparkSession, fitted: list[FeatureBins]) -> DataFrame:
-    rows = [(fb.feature, fb.kind, b.bin_id, b.label, b.lower, b.upper, b.is_missing, b.category)
-            for fb in fitted for b in fb.bins]
+    """The quantile bins as rows; a feature with one bin per distinct value has a single row without a bin_id."""
+    rows = [(fb.feature, b.bin_id, b.label, b.lower, b.upper, b.is_missing) for fb in fitted for b in fb.bins]
+    rows += [(fb.feature, None, None, None, None, None) for fb in fitted if not fb.bins]
     return spark.createDataFrame(
-        rows, "feature string, kind string, bin_id int, bin_label string, lower double, upper double, "
-              "is_missing boolean, category string")
+        rows, "feature string, bin_id int, bin_label string, lower double, upper double, is_missing boolean")
+
+
+def bins_of(table: DataFrame) -> list[FeatureBins]:
+    """The fitted bins that bin_table wrote."""
+    fitted: dict[str, FeatureBins] = {}
+    for r in table.orderBy("feature", "bin_id").collect():
+        own = fitted.setdefault(r["feature"], FeatureBins(r["feature"]))
+        if r["bin_id"] is not None:
+            own.bins.append(Bin(r["bin_id"], r["lower"], r["upper"], r["is_missing"]))
+    return list(fitted.values())
+
+
+def value_bin_table(df: DataFrame, features: list[str]) -> DataFrame:
+    """Numbered bins of numeric features with one bin per distinct value, null last, with the rows in each."""
+    values = df.select(*[F.col(c).cast("double").alias(c) for c in features]).unpivot([], list(features), "feature", "lower")
+    counts = values.groupBy("feature", "lower").agg(F.count(F.lit(1)).alias("rows"))
+    return group_rank(counts, ["feature"], [F.col("lower").asc_nulls_last()], "bin_id").select(
+        "feature", F.col("bin_id").cast("int"), "lower", F.col("lower").alias("upper"), F.col("lower").isNull().alias("is_missing"), "rows")
+
+
+def _ladder(fb: FeatureBins, missing: Column, outcomes: list[Column]) -> Column:
+    """The outcome of the quantile bin that holds each row's value, null outside all of them."""
+    x, bins = F.col(fb.feature).cast("double"), fb.value_bins()
+    expr = F.when(x.isNull(), missing)
+    for i, (b, outcome) in enumerate(zip(bins, outcomes, strict=True)):
+        expr = expr.when((x <= b.upper) & ((x > b.lower) if i else (x >= b.lower)), outcome)
+    return expr
 
 
 def bin_label_expr(fb: FeatureBins) -> Column:
     """The bin label of each row's value; null when the value falls in no fitted bin."""
-    v = F.col(fb.feature)
-    missing = next((b for b in fb.bins if b.is_missing), None)
-    expr = F.when(v.isNull(), F.lit(missing.label if missing else None))
-    if fb.kind == "categorical":
-        sv = v.cast("string")
-        for b in fb.value_bins():
-            expr = expr.when(sv == b.category, F.lit(b.label))
-        return expr
-    vb = fb.value_bins()
-    x = v.cast("double")
-    if vb:
-        expr = expr.when((x >= vb[0].lower) & (x <= vb[0].upper), F.lit(vb[0].label))
-        for b in vb[1:]:
-            expr = expr.when((x > b.lower) & (x <= b.upper), F.lit(b.label))
-    return expr
+    if not fb.bins:
+        return F.coalesce(F.col(fb.feature).cast("string"), F.lit(MISSING_LABEL))
+    missing = F.lit(MISSING_LABEL if any(b.is_missing for b in fb.bins) else None).cast("string")
+    return _ladder(fb, missing, [F.lit(b.label) for b in fb.value_bins()])
 
 
 def bin_counts(df: DataFrame, fitted: list[FeatureBins], label_col: str) -> DataFrame:
@@ -181,18 +151,17 @@ def bin_counts(df: DataFrame, fitted: list[FeatureBins], label_col: str) -> Data
 
 
 def woe_iv(counts: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
-    """Smoothed WoE per bin and IV per feature; windows run per feature over its few bins."""
-    per_feature = Window.partitionBy("feature")
-    g_tot = F.sum("goods").over(per_feature)
-    b_tot = F.sum("bads").over(per_feature)
-    k = F.count(F.lit(1)).over(per_feature)
-    out = counts.withColumns({
-        "good_share": (F.col("goods") + lit_double(smoothing)) / (g_tot + lit_double(smoothing) * k),
-        "bad_share": (F.col("bads") + lit_double(smoothing)) / (b_tot + lit_double(smoothing) * k),
-    })
+    """Smoothed WoE per bin and IV per feature. Totals have a row per feature, so they are broadcast."""
+    counts = reliable_checkpoint(counts)
+    totals = counts.groupBy("feature").agg(F.sum("goods").alias("_g"), F.sum("bads").alias("_b"), F.count(F.lit(1)).alias("_k"))
+    spread = lit_double(smoothing)
+    out = counts.join(F.broadcast(totals), "feature").withColumns({
+        "good_share": (F.col("goods") + spread) / (F.col("_g") + spread * F.col("_k")),
+        "bad_share": (F.col("bads") + spread) / (F.col("_b") + spread * F.col("_k")),
+    }).drop("_g", "_b", "_k")
     out = out.withColumn("woe", F.ln(F.col("good_share") / F.col("bad_share")))
     out = out.withColumn("iv_component", (F.col("good_share") - F.col("bad_share")) * F.col("woe"))
-    return out.withColumn("iv", F.sum("iv_component").over(per_feature))
+    return out.join(F.broadcast(out.groupBy("feature").agg(F.sum("iv_component").alias("iv"))), "feature")
 
 
 def select_features(iv_by_feature: dict[str, float], fallback_top: int, threshold: float = IV_THRESHOLD,
@@ -210,32 +179,27 @@ def select_features(iv_by_feature: dict[str, float], fallback_top: int, threshol
     return out
 
 
-def woe_lookup(woe_rows: DataFrame) -> dict[str, dict[str, float]]:
-    """Collect the fitted (feature, bin_label) -> WoE table; its size is the number of fitted bins."""
-    out: dict[str, dict[str, float]] = {}
-    for r in woe_rows.select("feature", "bin_label", "woe").collect():
-        out.setdefault(r["feature"], {})[r["bin_label"]] = r["woe"]
-    return out
+def woe_transform(df: DataFrame, fitted: list[FeatureBins], woe_rows: DataFrame, keep: list[str], prefix: str = "woe_") -> DataFrame:
+    """The WoE of each row's value by fitted edges at full precision; unseen values get 0.
 
-
-def woe_expr(fb: FeatureBins, woe: dict[str, float], default: float = 0.0) -> Column:
-    """WoE of each row's value, by fitted edges at full precision; unseen values get ``default``."""
-    v = F.col(fb.feature)
-    expr = F.when(v.isNull(), lit_double(woe.get(MISSING_LABEL, default)))
-    if fb.kind == "categorical":
-        sv = v.cast("string")
-        for b in fb.value_bins():
-            expr = expr.when(sv == b.category, lit_double(woe.get(b.label, default)))
-    else:
-        vb = fb.value_bins()
-        x = v.cast("double")
-        if vb:
-            expr = expr.when((x >= vb[0].lower) & (x <= vb[0].upper), lit_double(woe.get(vb[0].label, default)))
-            for b in vb[1:]:
-                expr = expr.when((x > b.lower) & (x <= b.upper), lit_double(woe.get(b.label, default)))
-    return expr.otherwise(lit_double(default))
-
-
-def woe_transform(df: DataFrame, fitted: list[FeatureBins], woe: dict[str, dict[str, float]],
-                  keep: list[str], prefix: str = "woe_") -> DataFrame:
-    return df.select(*keep, *[woe_expr(fb, woe.get(fb.feature, {})).alias(prefix + fb.feature) for fb in fitted])
+    ``woe_rows`` should be stored: Spark then knows its size, broadcasts the bins
+    of a feature while they are few, and splits frequent values when it has to
+    shuffle.
+    """
+    quantile = [fb.feature for fb in fitted if fb.bins]
+    found: dict[str, dict[str, float]] = {f: {} for f in quantile}
+    if quantile:  # a few bins each
+        for r in woe_rows.where(F.col("feature").isin(*quantile)).select("feature", "bin_label", "woe").collect():
+            found[r["feature"]][r["bin_label"]] = r["woe"]
+    columns = {}
+    for fb in fitted:
+        name = prefix + fb.feature
+        if fb.bins:
+            own = found[fb.feature]
+            ladder = _ladder(fb, lit_double(own.get(MISSING_LABEL, 0.0)), [lit_double(own.get(b.label, 0.0)) for b in fb.value_bins()])
+            columns[name] = F.coalesce(ladder, lit_double(0.0))
+        else:
+            bins = woe_rows.where(F.col("feature") == fb.feature).select(F.col("bin_label").alias(f"_bin_{name}"), F.col("woe").alias(f"_{name}"))
+            df = df.join(bins, bin_label_expr(fb) == F.col(f"_bin_{name}"), "left")
+            columns[name] = F.coalesce(F.col(f"_{name}"), lit_double(0.0))
+    return df.select(*keep, *[c.alias(n) for n, c in columns.items()])

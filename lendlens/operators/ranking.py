@@ -178,3 +178,38 @@ def segmented_running_sum(df: DataFrame, segment_cols: Sequence[str], order_cols
     return (with_block.join(offsets, [*segment_cols, "_blk"])
             .withColumn(out_col, F.col("_bo") + F.sum(value_col).over(inside))
             .drop("_r", "_blk", "_bo"))
+
+
+def smallest_share(df: DataFrame, class_col: str, hash_col: str, share: float, step_bits: int = 10) -> dict[object, tuple[int, int]]:
+    """Cut the smallest ``share`` of the 64-bit hashes of each class off, by counting rows per range of hashes.
+
+    Returns class -> (bits, last): the share, rounded to whole rows, are the
+    rows whose leading ``bits`` bits are at most ``last``. Each pass counts in
+    narrower ranges around the cuts; nothing is sorted. There should be few
+    classes. Rows with equal hashes stay on one side.
+    """
+    rows = df.select(F.col(class_col).alias("c"), F.col(hash_col).alias("h"))
+    cuts: dict[object, tuple[int, int]] = {}
+    partial: dict[object, tuple[int, int]] = {}  # class -> range that the cut falls into, rows to take from it
+    for bits in range(step_bits, 61, step_bits):
+        inside = F.lit(not cuts)
+        for c, (prefix, _) in partial.items():
+            inside = inside | (F.col("c").eqNullSafe(F.lit(c)) & (F.shiftrightunsigned("h", 64 - bits + step_bits) == prefix))
+        ranges: dict[object, list[tuple[int, int]]] = {}
+        for c, prefix, n in rows.where(inside).groupBy("c", F.shiftrightunsigned("h", 64 - bits)).count().collect():
+            ranges.setdefault(c, []).append((prefix, n))
+        taken = {c: wanted for c, (_, wanted) in partial.items()}
+        partial = {}
+        for c, own in ranges.items():
+            wanted = taken.get(c, int(sum(n for _, n in own) * share + 0.5))
+            for prefix, n in sorted(own):
+                if n > wanted:
+                    cuts[c] = (bits, prefix - 1)
+                    if wanted:
+                        partial[c] = (prefix, wanted)
+                    break
+                wanted -= n
+                cuts[c] = (bits, prefix)
+        if not partial:
+            break
+    return cuts

@@ -3,45 +3,52 @@
 The fit is distributed end to end: bin statistics come from shared passes
 (``lendlens.operators.binning``), the logistic regression is MLlib's
 L-BFGS whose every iteration is a cluster-wide aggregate, and scoring is one
-projection. Only model-sized results travel to the driver: bin edges, WoE
-values, IVs and coefficients.
+projection. Only quantile edges with their WoE, IVs and coefficients travel to
+the driver. A fitted scorecard is saved as tables, from which any later session
+scores new rows.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlens.functions.exprs import lit_double
-from lendlens.operators import binning
-from lendlens.operators.ranking import group_rank
+from lendlens.operators import binning, validation
+from lendlens.operators.ranking import smallest_share
 from lendlens.operators.validation import auc_gini, band_of, score_factor, score_from_pd, score_offset
+from lendlens.session import checkpoint_root, reliable_checkpoint
+from lendlens.sources.sinks import write_table
+from lendlens.sources.tables import path_exists
 
 TEST_SHARE = 0.3
 DEFAULT_SEED = 42
 
 
 def stratified_split(df: DataFrame, key_col: str, label_col: str, seed: int = DEFAULT_SEED,
-                     test_share: float = TEST_SHARE) -> DataFrame:
+                     test_share: float = TEST_SHARE, population: DataFrame | None = None) -> DataFrame:
     """Tag rows train / test, ``test_share`` of each label class (rounded) going to test.
 
-    Membership depends only on the seed and the key: rows are ordered within
-    their class by a 64-bit hash of (seed, key), and the first
-    round(test_share * n) are test. Adding rows only moves existing ones when
-    the cut point passes them. Ranks come from a range-partitioned sort, not a
-    per-class window, so a class of any size spreads over many tasks.
+    Membership depends only on the seed and the key: those with the smallest
+    64-bit hashes of (seed, key) in their class are test. Adding rows only moves
+    existing ones when the cut point passes them. The cut points come from
+    counts over ``population``, the same keys and labels without other columns
+    where df is dear to compute; the split itself is a projection.
     """
-    hashed = df.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key_col).cast("string")))
-    ranked = group_rank(hashed, [label_col], ["_h", key_col], "_r", size_col="_n")
-    cut = F.floor(F.col("_n") * lit_double(test_share) + lit_double(0.5))
-    return ranked.withColumn("data_split", F.when(F.col("_r") <= cut, "test").otherwise("train")).drop(
-        "_h", "_r", "_n")
+    hashed = F.xxhash64(F.lit(seed), F.col(key_col).cast("string"))
+    keys = df if population is None else population
+    cuts = smallest_share(keys.select(label_col, hashed.alias("_h")), label_col, "_h", test_share)
+    test = F.lit(False)
+    for label, (bits, last) in cuts.items():
+        test = test | (F.col(label_col).eqNullSafe(F.lit(label)) & (F.shiftrightunsigned(hashed, 64 - bits) <= last))
+    return df.withColumn("data_split", F.when(test, "test").otherwise("train"))
 
 
 @dataclass
@@ -128,32 +135,87 @@ def scorecard_metadata(scored: DataFrame, selected: list[str], label_col: str =
 
 
 @dataclass
-class ScorecardFit:
+class Scorecard:
+    """Everything that scoring needs: the bins, the stored WoE table, the ranked features and the coefficients."""
+
     bins: list[binning.FeatureBins]
     woe_table: DataFrame
-    selection: list[tuple[str, float, int, bool]]
-    selected: list[str]
+    selection: list[tuple[str, float, int, bool]]  # feature, information value, rank, selected
     model: LogisticModel
-    scored: DataFrame
+
+    @property
+    def selected(self) -> list[str]:
+        return [f for f, _, _, chosen in sorted(self.selection, key=lambda t: t[2]) if chosen]
+
+    def woe(self, df: DataFrame, features: list[str] | None = None, keep: list[str] | None = None) -> DataFrame:
+        """The columns of df, or keep, followed by the WoE of the features, those of the model by default."""
+        wanted = list(self.model.coefficients) if features is None else features
+        by_name = {fb.feature: fb for fb in self.bins}
+        return binning.woe_transform(df, [by_name[f] for f in wanted], self.woe_table, df.columns if keep is None else keep)
+
+    def score(self, df: DataFrame) -> DataFrame:
+        """df with predicted_pd, score and score_band; nothing is fitted."""
+        return score(self.woe(df), self.model).drop(*[f"woe_{f}" for f in self.model.coefficients])
+
+    def save(self, folder: str) -> None:
+        """Write the scorecard as tables into a folder; the terms come last and mark it as complete."""
+        spark = self.woe_table.sparkSession
+        write_table(self.woe_table, f"{folder}/woe_iv")
+        write_table(binning.bin_table(spark, self.bins), f"{folder}/bins")
+        write_table(spark.createDataFrame(self.selection, "feature string, iv double, rank int, selected boolean"), f"{folder}/selection")
+        write_table(self.model.terms(spark), f"{folder}/terms")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Scorecard:
+        """The scorecard that save wrote, in this or an earlier session."""
+        terms = {r["term"]: r["beta"] for r in spark.read.parquet(f"{folder}/terms").collect()}
+        selection = [tuple(r) for r in spark.read.parquet(f"{folder}/selection").orderBy("rank").collect()]
+        model = LogisticModel(terms["intercept"], {f: terms[f] for f, *_ in selection if f in terms})
+        return cls(binning.bins_of(spark.read.parquet(f"{folder}/bins")), spark.read.parquet(f"{folder}/woe_iv"), selection, model)
+
+
+def fit_bins_and_woe(train: DataFrame, label_col: str, numeric: list[str], categorical: list[str], fallback_top: int) -> Scorecard:
+    """Bins, WoE and the ranking of all features, with a model still without coefficients."""
+    bins = binning.fit_bins(train, numeric, categorical)
+    woe_rows = reliable_checkpoint(binning.woe_iv(binning.bin_counts(train, bins, label_col)))
+    iv = {fb.feature: 0.0 for fb in bins} | {r["feature"]: r["iv"] for r in woe_rows.groupBy("feature").agg(F.first("iv").alias("iv")).collect()}
+    return Scorecard(bins, woe_rows, binning.select_features(iv, fallback_top), LogisticModel(0.0, {}))
 
 
-def fit_scorecard(dataset: DataFrame, key_col: str, label_col: str, numeric: list[str], categorical: list[str],
-                  fallback_top: int, split_col: str = "data_split") -> ScorecardFit:
-    """Fit on the train rows of a split dataset and score every row.
+def fit_scorecard(dataset: DataFrame, label_col: str, numeric: list[str], categorical: list[str], fallback_top: int,
+                  split_col: str = "data_split") -> Scorecard:
+    """Fit on the train rows of a split dataset.
 
     ``dataset`` should be stored (written or checkpointed): it is read by the
-    bin fit, the WoE aggregate, the regression and the scoring.
+    bin fit, the WoE aggregate and the regression.
     """
     train = dataset.where(F.col(split_col) == "train")
-    bins = binning.fit_bins(train, numeric, categorical)
-    woe_rows = binning.woe_iv(binning.bin_counts(train, bins, label_col)).cache()
-    iv = {r["feature"]: r["iv"] for r in woe_rows.select("feature", "iv").distinct().collect()}
-    for fb in bins:
-        iv.setdefault(fb.feature, 0.0)
-    selection = binning.select_features(iv, fallback_top)
-    selected = [f for f, _, _, sel in sorted(selection, key=lambda t: t[2]) if sel]
-    woe = binning.woe_lookup(woe_rows)
-    chosen = [fb for fb in bins if fb.feature in selected]
-    transformed = binning.woe_transform(dataset, chosen, woe, keep=dataset.columns)
-    model = logistic_fit(transformed.where(F.col(split_col) == "train"), selected, label_col)
-    return ScorecardFit(bins, woe_rows, selection, selected, model, score(transformed, model))
+    card = fit_bins_and_woe(train, label_col, numeric, categorical, fallback_top)
+    card.model = logistic_fit(card.woe(train, card.selected, [label_col]), card.selected, label_col)
+    return card
+
+
+def write_fit_tables(card: Scorecard, scored: DataFrame, key_col: str, ks_col: str, folder: str) -> None:
+    """Save the scorecard with its scored rows (stored, with data_split and default_12m), points and validation tables."""
+    spark, test = scored.sparkSession, scored.where(F.col("data_split") == "test")
+    write_table(coefficient_table(card.model, spark), f"{folder}/coefficients")
+    write_table(points_table(card.woe_table.where(F.col("feature").isin(*card.selected)), card.model), f"{folder}/points")
+    write_table(scorecard_metadata(scored, card.selected), f"{folder}/metadata")
+    write_table(validation.decile_table(test, "predicted_pd", key_col), f"{folder}/decile_table")
+    write_table(validation.ks_table(test, ks_col), f"{folder}/ks_table")
+    write_table(validation.calibration_table(test, "predicted_pd"), f"{folder}/calibration_table")
+    write_table(validation.band_default_rates(scored, "predicted_pd"), f"{folder}/band_default_rates")
+    write_table(validation.psi_table(scored, "score_band", F.col("data_split") == "test"), f"{folder}/psi_table")
+    card.save(folder)
+
+
+def saved_scorecard(spark: SparkSession, name: str, version: str, fit: Callable[[str], None]) -> str:
+    """The folder of a named scorecard, under the checkpoint root; ``fit`` fills it if no session has done so yet.
+
+    ``version`` stands for the tables behind the fit, so changed tables lead to
+    a new scorecard.
+    """
+    folder = f"{checkpoint_root(spark).rstrip('/')}/lendlens-scorecards/{name}-{version}"
+    if not path_exists(spark, f"{folder}/terms"):
+        fit(folder)
+    return folder

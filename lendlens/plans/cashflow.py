@@ -23,7 +23,7 @@ from lendlens.operators.benchmarks import listed_benchmarks as listed_bm
 from lendlens.operators.eligibility import eligibility_checks, with_product_terms
 from lendlens.operators.validation import band_of
 from lendlens.plans.ingest import sql_truthy_text
-from lendlens.session import reliable_checkpoint, run_folder
+from lendlens.session import run_folder, shared_table
 from lendlens.sources import reference as ref
 from lendlens.sources.bureau import latest_bureau_report
 from lendlens.sources.sinks import write_table
@@ -80,7 +80,7 @@ def _t(spark, d, name):
 
 def borrower_base(spark: SparkSession, data_dir: str) -> BorrowerBase:
     # the merged statements feed ratios, trends, the snapshot and the benchmarks: stored once, read by each
-    stmts = reliable_checkpoint(merge_statements(_t(spark, data_dir, "fin_statements")))
+    stmts = shared_table(("statements", data_dir), lambda: merge_statements(_t(spark, data_dir, "fin_statements")))
     ratios = bo.financial_ratios(stmts)
     fy0 = ratios.where(F.col("period") == "FY0")
     trends = bo.trend_features(ratios)
@@ -175,52 +175,33 @@ def benchmark_blend(spark, data_dir):
 
 # --- scorecard --------------------------------------------------------------------
 
-_FITS: dict[tuple, str] = {}  # by application, folder and version of the tables
 _INPUTS = ["fin_statements", "bureau_reports", "bank_months", "underwriting", "industry_scores", "default_flags"]
 
 
+def labels(spark, data_dir) -> DataFrame:
+    return _t(spark, data_dir, "default_flags").select("borrower_id", F.col("default_12m").cast("int").alias("default_12m"))
+
+
 def labelled_dataset(spark, data_dir, seed: int = sc.DEFAULT_SEED) -> DataFrame:
     """Borrowers with an FY0 statement and a default label, split 70 / 30 within each class."""
-    labels = _t(spark, data_dir, "default_flags").select(
-        "borrower_id", F.col("default_12m").cast("int").alias("default_12m"))
-    b = borrower_base(spark, data_dir)
-    data = b.features.join(labels, "borrower_id")
-    return sc.stratified_split(data, "borrower_id", "default_12m", seed)
-
-
-def _fit_folder(spark: SparkSession, data_dir: str) -> str:
-    key = (spark.sparkContext.applicationId, data_dir, table_versions(spark, data_dir, _INPUTS))
-    if key not in _FITS:
-        out = run_folder(spark, "cashflow_scorecard")
-        fit_and_write(spark, data_dir, out)
-        _FITS[key] = out
-    return _FITS[key]
-
-
-def fit_and_write(spark: SparkSession, data_dir: str, out: str) -> None:
-    """Persist the split, fit on train rows, write scored borrowers and the model tables."""
-    write_table(labelled_dataset(spark, data_dir), f"{out}/split_dataset")
-    stored = spark.read.parquet(f"{out}/split_dataset")
-    fit = sc.fit_scorecard(stored, "borrower_id", "default_12m", NUMERIC_FEATURES, CATEGORICAL_FEATURES,
-                           FALLBACK_TOP)
-    write_table(fit.scored.drop(*[c for c in fit.scored.columns if c.startswith("woe_")]), f"{out}/scored")
-    write_table(fit.woe_table, f"{out}/woe_iv")
-    write_table(sc.coefficient_table(fit.model, spark), f"{out}/coefficients")
-    write_table(fit.model.terms(spark), f"{out}/terms")
-    write_table(sc.points_table(fit.woe_table.where(F.col("feature").isin(*fit.selected)), fit.model), f"{out}/points")
-    scored = spark.read.parquet(f"{out}/scored")
-    write_table(sc.scorecard_metadata(scored, fit.selected), f"{out}/metadata")
-    from lendlens.operators import validation as va
-    test = scored.where(F.col("data_split") == "test")
-    write_table(va.decile_table(test, "predicted_pd", "borrower_id"), f"{out}/decile_table")
-    write_table(va.ks_table(test, "predicted_pd"), f"{out}/ks_table")
-    write_table(va.calibration_table(test, "predicted_pd"), f"{out}/calibration_table")
-    write_table(va.band_default_rates(scored, "predicted_pd"), f"{out}/band_default_rates")
-    write_table(va.psi_table(scored, "score_band", F.col("data_split") == "test"), f"{out}/psi_table")
+    b, known = borrower_base(spark, data_dir), labels(spark, data_dir)
+    population = b.statements.where(F.col("period") == "FY0").select("borrower_id").join(known, "borrower_id")
+    return sc.stratified_split(b.features.join(known, "borrower_id"), "borrower_id", "default_12m", seed, population=population)
+
+
+def saved_scorecard(spark: SparkSession, data_dir: str) -> str:
+    """The folder of the scorecard fitted from the present tables: bins, WoE, terms, scored borrowers, validation."""
+    def fit(out: str) -> None:
+        stored = spark.read.parquet(write_table(labelled_dataset(spark, data_dir), f"{out}/split_dataset"))
+        card = sc.fit_scorecard(stored, "default_12m", NUMERIC_FEATURES, CATEGORICAL_FEATURES, FALLBACK_TOP)
+        scored = spark.read.parquet(write_table(card.score(stored), f"{out}/scored"))
+        sc.write_fit_tables(card, scored, "borrower_id", "predicted_pd", out)
+
+    return sc.saved_scorecard(spark, "cashflow", table_versions(spark, data_dir, _INPUTS), fit)
 
 
 def scored_borrowers(spark, data_dir) -> DataFrame:
-    return spark.read.parquet(f"{_fit_folder(spark, data_dir)}/scored")
+    return spark.read.parquet(f"{saved_scorecard(spark, data_dir)}/scored")
 
 
 def scorecard_fit(spark, data_dir):

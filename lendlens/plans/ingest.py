@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lendlens.functions.industry import ALL_INDUSTRIES, canonical_industry
 from lendlens.operators import benchmarks as bm
 from lendlens.operators.borrower import eligible_receivables
-from lendlens.session import reliable_checkpoint, run_folder
+from lendlens.session import run_folder, shared_table
 from lendlens.sources import reference as ref
 from lendlens.sources.bureau import latest_bureau_report
 from lendlens.sources.invoices import ingest_invoices, latest_versions
@@ -31,13 +31,13 @@ def _t(spark, d, name):
 
 
 # --- shared pieces ------------------------------------------------------------
-# The de-duplicated, standardised fact tables are stored once per job (in the
-# shared checkpoint folder) because every job below reads them along several
-# branches: without that, each branch would re-scan and re-shuffle the raw
+# The de-duplicated, standardised fact tables are stored once per job, or once
+# per shared run (in the shared checkpoint folder), because jobs read them along
+# several branches: without that, each branch would re-scan and re-shuffle the raw
 # table. Small aggregates that fan out (monthly cash flow, benchmarks) are stored too.
 
-def clean_ledger(spark, d) -> DataFrame:
-    return reliable_checkpoint(ingest_ledger(_t(spark, d, "ledger_txns")).clean)
+def clean_ledger(spark, d, read_often: bool = True) -> DataFrame:
+    return shared_table(("ledger", d), lambda: ingest_ledger(_t(spark, d, "ledger_txns")).clean, read_often)
 
 
 def ledger_with_balance(spark, d) -> DataFrame:
@@ -45,27 +45,27 @@ def ledger_with_balance(spark, d) -> DataFrame:
 
 
 def monthly_cashflow(spark, d) -> DataFrame:
-    return reliable_checkpoint(bm.account_monthly_cashflow(ledger_with_balance(spark, d)))
+    return shared_table(("monthly cash flow", d), lambda: bm.account_monthly_cashflow(ledger_with_balance(spark, d)))
 
 
 def conduct(spark, d) -> DataFrame:
     return bm.account_conduct(monthly_cashflow(spark, d))
 
 
-def clean_invoices(spark, d) -> DataFrame:
-    return reliable_checkpoint(ingest_invoices(latest_versions(_t(spark, d, "invoices"))).clean)
+def clean_invoices(spark, d, read_often: bool = True) -> DataFrame:
+    return shared_table(("invoices", d), lambda: ingest_invoices(latest_versions(_t(spark, d, "invoices"))).clean, read_often)
 
 
-def statements(spark, d) -> DataFrame:
-    return reliable_checkpoint(merge_statements(_t(spark, d, "fin_statements")))
+def statements(spark, d, read_often: bool = True) -> DataFrame:
+    return shared_table(("statements", d), lambda: merge_statements(_t(spark, d, "fin_statements")), read_often)
 
 
 def txn_benchmarks(spark, d) -> DataFrame:
-    return reliable_checkpoint(bm.transaction_benchmarks(conduct(spark, d)))
+    return shared_table(("transaction benchmarks", d), lambda: bm.transaction_benchmarks(conduct(spark, d)))
 
 
 def inv_benchmarks(spark, d) -> DataFrame:
-    return reliable_checkpoint(bm.invoice_benchmarks(clean_invoices(spark, d)))
+    return shared_table(("invoice benchmarks", d), lambda: bm.invoice_benchmarks(clean_invoices(spark, d)))
 
 
 def listed(spark, d) -> DataFrame:
@@ -87,6 +87,9 @@ def profiles(spark, d) -> DataFrame:
 
 # --- ingest jobs ---------------------------------------------------------------
 
+STATEMENT_COLUMNS = ("borrower_id", "period", "statement_id", "fiscal_year", "received_at", "canonical_industry", "versions")
+
+
 def ledger_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean bank-feed transactions, one per txn_id; invalid lines go to a quarantine table with a reason."""
     out = output_dir or run_folder(spark, "ledger_ingest")
@@ -99,7 +102,8 @@ def ledger_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def invoice_ingest(spark, data_dir, output_dir: str | None = None) -> DataFrame:
     """Latest valid version of every invoice with delay and dilution flags; bad invoices quarantined."""
     out = output_dir or run_folder(spark, "invoice_ingest")
-    result = ingest_invoices(reliable_checkpoint(latest_versions(_t(spark, data_dir, "invoices"))))
+    versions = write_table(latest_versions(_t(spark, data_dir, "invoices")), run_folder(spark, "invoice_versions"))
+    result = ingest_invoices(spark.read.parquet(versions))
     write_table(result.quarantine, f"{out}/quarantine")
     write_table(result.clean, f"{out}/invoices")
     return spark.read.parquet(f"{out}/invoices")
@@ -109,8 +113,7 @@ def statement_ingest(spark, data_dir, output_dir: str | None = None) -> DataFram
     """Restated statements merged to the latest version per borrower period, all source columns kept."""
     out = output_dir or run_folder(spark, "statement_ingest")
     write_table(merge_statements(_t(spark, data_dir, "fin_statements")), f"{out}/statements")
-    return spark.read.parquet(f"{out}/statements").select(
-        "borrower_id", "period", "statement_id", "fiscal_year", "received_at", "canonical_industry", "versions")
+    return spark.read.parquet(f"{out}/statements").select(*STATEMENT_COLUMNS)
 
 
 def running_balance(spark, data_dir):
@@ -308,7 +311,11 @@ def scope_keyword_check(spark, data_dir, keywords=("property", "development", "s
 
 
 def source_provenance(spark, data_dir):
-    """One audit row per input table: status, rows read, rows kept by its ingest rule."""
+    """One audit row per input table: status, rows read, rows kept by its ingest rule.
+
+    Within a shared run the kept rows are those of the tables it has stored;
+    nothing is ingested a second time.
+    """
     rows = []
     for name in SCHEMAS:
         if not table_exists(spark, data_dir, name):
@@ -317,11 +324,11 @@ def source_provenance(spark, data_dir):
             continue
         raw = _t(spark, data_dir, name)
         if name == "ledger_txns":
-            kept = ingest_ledger(raw).clean
+            kept = clean_ledger(spark, data_dir, read_often=False)
         elif name == "invoices":
-            kept = ingest_invoices(latest_versions(raw)).clean
+            kept = clean_invoices(spark, data_dir, read_often=False)
         elif name == "fin_statements":
-            kept = merge_statements(raw)
+            kept = statements(spark, data_dir, read_often=False)
         elif name == "industry_scores":
             kept = ref.industry_score_scan(raw)
         elif name == "downturn_overlays":

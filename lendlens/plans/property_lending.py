@@ -4,14 +4,12 @@ Two scorecard views are offered. ``property_scorecard_fit`` is the production
 fit: all twenty candidates, bins fitted on train facilities only. The
 step-by-step jobs (``quantile_binning`` through ``pd_predict``) expose each
 stage of a scorecard over the loan table's own columns, so every stage can be
-inspected and tested on its own. Fitted bins, WoE values and coefficients are
-model-sized and are kept per session and folder, so the step jobs share one fit.
+inspected and tested on its own. Both are saved as tables, so later jobs and
+sessions load them.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +18,6 @@ from lendlens.operators import binning
 from lendlens.operators import final_pd as fp
 from lendlens.operators import property as pr
 from lendlens.operators import scorecard as sc
-from lendlens.operators import validation as va
 from lendlens.session import run_folder
 from lendlens.sources import reference as ref
 from lendlens.sources.sinks import write_table
@@ -70,41 +67,24 @@ def property_risk_flags(spark, data_dir):
 
 # --- production scorecard ---------------------------------------------------------
 
-_FITS: dict[tuple, tuple[str, list[str]]] = {}  # by application, folder and version of the tables
 _INPUTS = ["property_loans", "property_markets"]
 
 
-def split_loans(spark, data_dir, seed: int = sc.DEFAULT_SEED) -> DataFrame:
-    return sc.stratified_split(enriched_loans(spark, data_dir), "facility_id", "default_12m", seed)
-
-
-def _fit(spark: SparkSession, data_dir: str) -> tuple[str, list[str]]:
-    key = (spark.sparkContext.applicationId, data_dir, table_versions(spark, data_dir, _INPUTS))
-    if key not in _FITS:
-        out = run_folder(spark, "property_scorecard")
-        write_table(split_loans(spark, data_dir), f"{out}/split_dataset")
-        stored = spark.read.parquet(f"{out}/split_dataset")
-        fit = sc.fit_scorecard(stored, "facility_id", "default_12m", NUMERIC_FEATURES, CATEGORICAL_FEATURES,
-                               FALLBACK_TOP)
-        write_table(fit.scored.drop(*[c for c in fit.scored.columns if c.startswith("woe_")]), f"{out}/scored")
-        write_table(fit.woe_table, f"{out}/woe_iv")
-        write_table(sc.coefficient_table(fit.model, spark), f"{out}/coefficients")
-        write_table(sc.points_table(fit.woe_table.where(F.col("feature").isin(*fit.selected)), fit.model),
-                    f"{out}/points")
-        scored = spark.read.parquet(f"{out}/scored")
-        write_table(sc.scorecard_metadata(scored, fit.selected), f"{out}/metadata")
-        test = scored.where(F.col("data_split") == "test")
-        write_table(va.decile_table(test, "predicted_pd", "facility_id"), f"{out}/decile_table")
-        write_table(va.ks_table(test, "score"), f"{out}/ks_table")
-        write_table(va.calibration_table(test, "predicted_pd"), f"{out}/calibration_table")
-        write_table(va.band_default_rates(scored, "predicted_pd"), f"{out}/band_default_rates")
-        write_table(va.psi_table(scored, "score_band", F.col("data_split") == "test"), f"{out}/psi_table")
-        _FITS[key] = (out, fit.selected)
-    return _FITS[key]
+def saved_scorecard(spark: SparkSession, data_dir: str) -> str:
+    """The folder of the scorecard fitted from the present tables: bins, WoE, terms, scored loans, validation."""
+    def fit(out: str) -> None:
+        population = _t(spark, data_dir, "property_loans").select("facility_id", "default_12m")
+        split = sc.stratified_split(enriched_loans(spark, data_dir), "facility_id", "default_12m", population=population)
+        stored = spark.read.parquet(write_table(split, f"{out}/split_dataset"))
+        card = sc.fit_scorecard(stored, "default_12m", NUMERIC_FEATURES, CATEGORICAL_FEATURES, FALLBACK_TOP)
+        scored = spark.read.parquet(write_table(card.score(stored), f"{out}/scored"))
+        sc.write_fit_tables(card, scored, "facility_id", "score", out)
+
+    return sc.saved_scorecard(spark, "property", table_versions(spark, data_dir, _INPUTS), fit)
 
 
 def scored_loans(spark, data_dir) -> DataFrame:
-    return spark.read.parquet(f"{_fit(spark, data_dir)[0]}/scored")
+    return spark.read.parquet(f"{saved_scorecard(spark, data_dir)}/scored")
 
 
 def property_scorecard_fit(spark, data_dir):
@@ -113,104 +93,73 @@ def property_scorecard_fit(spark, data_dir):
 
 
 def scorecard_metadata(spark, data_dir):
-    return spark.read.parquet(f"{_fit(spark, data_dir)[0]}/metadata")
+    return spark.read.parquet(f"{saved_scorecard(spark, data_dir)}/metadata")
 
 
 # --- step-by-step scorecard over the loan table's own columns ---------------------
 
-@dataclass
-class StepFit:
-    bins: list[binning.FeatureBins]
-    woe: dict[str, dict[str, float]]
-    iv: dict[str, float]
-    selection: list[tuple[str, float, int, bool]]
-    model: sc.LogisticModel
-
+def step_scorecard(spark, data_dir) -> sc.Scorecard:
+    """Bins and WoE over all loans, and a regression of the selected numeric features on the train loans."""
+    def fit(out: str) -> None:
+        loans = _t(spark, data_dir, "property_loans")
+        card = sc.fit_bins_and_woe(loans, "default_12m", STEP_NUMERIC, STEP_CATEGORICAL, FALLBACK_TOP)
+        chosen = [f for f in card.selected if f in STEP_NUMERIC]
+        train = card.woe(loans, chosen, ["facility_id", "default_12m"]).join(data_split(spark, data_dir), "facility_id").where("data_split = 'train'")
+        card.model = sc.logistic_fit(train, chosen, "default_12m")
+        card.save(out)
 
-_STEP_FITS: dict[tuple, StepFit] = {}
+    return sc.Scorecard.load(spark, sc.saved_scorecard(spark, "property-steps", table_versions(spark, data_dir, _INPUTS), fit))
 
 
-def _step(spark, data_dir) -> StepFit:
-    key = (spark.sparkContext.applicationId, data_dir, table_versions(spark, data_dir, _INPUTS))
-    if key not in _STEP_FITS:
-        loans = _t(spark, data_dir, "property_loans")
-        bins = binning.fit_bins(loans, STEP_NUMERIC, STEP_CATEGORICAL)
-        woe_rows = binning.woe_iv(binning.bin_counts(loans, bins, "default_12m")).collect()
-        woe: dict[str, dict[str, float]] = {}
-        iv: dict[str, float] = {}
-        for r in woe_rows:
-            woe.setdefault(r["feature"], {})[r["bin_label"]] = r["woe"]
-            iv[r["feature"]] = r["iv"]
-        for fb in bins:
-            iv.setdefault(fb.feature, 0.0)
-        selection = binning.select_features(iv, FALLBACK_TOP)
-        chosen = [f for f, _, _, sel in sorted(selection, key=lambda t: t[2]) if sel and f in STEP_NUMERIC]
-        split = spark.read.parquet(f"{_fit(spark, data_dir)[0]}/split_dataset").select("facility_id", "data_split")
-        woe_df = binning.woe_transform(loans, [fb for fb in bins if fb.feature in STEP_NUMERIC], woe,
-                                       keep=["facility_id", "default_12m"])
-        train = woe_df.join(split, "facility_id").where(F.col("data_split") == "train")
-        model = sc.logistic_fit(train, chosen, "default_12m")
-        _STEP_FITS[key] = StepFit(bins, woe, iv, selection, model)
-    return _STEP_FITS[key]
+def data_split(spark, data_dir) -> DataFrame:
+    return spark.read.parquet(f"{saved_scorecard(spark, data_dir)}/split_dataset").select("facility_id", "data_split")
 
 
 def quantile_binning(spark, data_dir):
-    loans = _t(spark, data_dir, "property_loans")
-    fit = _step(spark, data_dir)
-    numeric_bins = [fb for fb in fit.bins if fb.feature in STEP_NUMERIC]
-    counts = binning.bin_counts(loans, numeric_bins, "default_12m").select(
-        "feature", "bin_label", (F.col("goods") + F.col("bads")).alias("rows"))
-    table = binning.bin_table(spark, numeric_bins)
-    return (table.join(counts, ["feature", "bin_label"], "left")
-            .select("feature", "bin_id", "lower", "upper", "is_missing",
-                    F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows")))
+    card = step_scorecard(spark, data_dir)
+    loans, counts = _t(spark, data_dir, "property_loans"), card.woe_table.select("feature", "bin_label", (F.col("goods") + F.col("bads")).alias("rows"))
+    numeric = [fb for fb in card.bins if fb.feature in STEP_NUMERIC]
+    columns = ["feature", "bin_id", "lower", "upper", "is_missing", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows")]
+    table = binning.bin_table(spark, [fb for fb in numeric if fb.bins]).join(counts, ["feature", "bin_label"], "left").select(*columns)
+    single = [fb.feature for fb in numeric if not fb.bins]
+    return table.unionByName(binning.value_bin_table(loans, single)) if single else table
 
 
 def woe_iv_table(spark, data_dir):
-    loans = _t(spark, data_dir, "property_loans")
-    fit = _step(spark, data_dir)
-    return binning.woe_iv(binning.bin_counts(loans, fit.bins, "default_12m")).select(
+    return step_scorecard(spark, data_dir).woe_table.select(
         "feature", "bin_label", F.col("goods").cast("long"), F.col("bads").cast("long"), "good_share", "bad_share",
         "woe", "iv")
 
 
 def iv_feature_selection(spark, data_dir):
-    fit = _step(spark, data_dir)
-    return spark.createDataFrame([(f, float(iv), int(r), bool(s)) for f, iv, r, s in fit.selection],
-                                 "feature string, iv double, rank int, selected boolean")
+    return spark.createDataFrame(step_scorecard(spark, data_dir).selection, "feature string, iv double, rank int, selected boolean")
 
 
 def woe_transform(spark, data_dir):
-    fit = _step(spark, data_dir)
-    loans = _t(spark, data_dir, "property_loans")
-    numeric_bins = sorted([fb for fb in fit.bins if fb.feature in STEP_NUMERIC],
-                          key=lambda fb: STEP_NUMERIC.index(fb.feature))
-    return binning.woe_transform(loans, numeric_bins, fit.woe, keep=["facility_id"])
+    return step_scorecard(spark, data_dir).woe(_t(spark, data_dir, "property_loans"), STEP_NUMERIC, ["facility_id"])
 
 
 def logistic_fit(spark, data_dir):
-    return _step(spark, data_dir).model.terms(spark)
+    return step_scorecard(spark, data_dir).model.terms(spark)
 
 
 def coefficient_table(spark, data_dir):
-    return sc.coefficient_table(_step(spark, data_dir).model, spark)
+    return sc.coefficient_table(step_scorecard(spark, data_dir).model, spark)
 
 
 def points_table(spark, data_dir):
-    fit = _step(spark, data_dir)
-    woe_rows = woe_iv_table(spark, data_dir).where(F.col("feature").isin(*fit.model.coefficients.keys()))
-    return sc.points_table(woe_rows, fit.model)
+    card = step_scorecard(spark, data_dir)
+    return sc.points_table(card.woe_table.where(F.col("feature").isin(*card.model.coefficients)), card.model)
 
 
 def pd_predict(spark, data_dir):
-    fit = _step(spark, data_dir)
-    return sc.score(woe_transform(spark, data_dir), fit.model).select("facility_id", "linear", "predicted_pd")
+    card = step_scorecard(spark, data_dir)
+    return sc.score(card.woe(_t(spark, data_dir, "property_loans"), keep=["facility_id"]), card.model).select("facility_id", "linear", "predicted_pd")
 
 
 def scored_portfolio_union(spark, data_dir):
     """Train and test loans, each scored by the step model, stacked into one table tagged by split."""
-    split = spark.read.parquet(f"{_fit(spark, data_dir)[0]}/split_dataset").select("facility_id", "data_split")
-    scored = pd_predict(spark, data_dir).join(split, "facility_id")
+    scored = pd_predict(spark, data_dir).join(data_split(spark, data_dir), "facility_id")
     train = scored.where(F.col("data_split") == "train")
     test = scored.where(F.col("data_split") == "test")
     return train.unionByName(test).select("facility_id", "data_split", "predicted_pd")
@@ -279,7 +228,7 @@ VALIDATION_TABLES = ("decile_table", "ks_table", "calibration_table", "band_defa
 
 def property_scorecard_validation(spark, data_dir):
     """The five validation tables of the fitted property scorecard, stacked."""
-    folder = _fit(spark, data_dir)[0]
+    folder = saved_scorecard(spark, data_dir)
     decile, ks, calibration, band, psi = (spark.read.parquet(f"{folder}/{name}") for name in VALIDATION_TABLES)
     test = spark.read.parquet(f"{folder}/scored").where("data_split = 'test'")
     defaults = test.groupBy(F.col("score_band").alias("band")).agg(F.sum("default_12m").alias("bads"))

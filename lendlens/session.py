@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Hashable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -81,7 +84,53 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+class _SharedRun:
+    """The folder of a run's intermediate tables, and the tables that its jobs share."""
+
+    def __init__(self, folder: str):
+        self.folder = folder
+        self.tables: dict[Hashable, DataFrame] = {}
+
+
+_RUN: ContextVar[_SharedRun | None] = ContextVar("shared_run", default=None)
+
+
+@contextmanager
+def shared_run(spark: SparkSession) -> Iterator[None]:
+    """Let the jobs inside share their clean tables, and delete all intermediate tables at the end.
+
+    Results have to be written to a folder made before the run, or elsewhere,
+    and read from there afterwards. A run inside another one joins it.
+    """
+    if _RUN.get() is not None:
+        yield
+        return
+    run = _SharedRun(run_folder(spark, "shared"))
+    token = _RUN.set(run)
+    try:
+        yield
+    finally:
+        _RUN.reset(token)
+        path = spark._jvm.org.apache.hadoop.fs.Path(run.folder)  # made above under a new name
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def shared_table(key: Hashable, build: Callable[[], DataFrame], read_often: bool = True) -> DataFrame:
+    """A stored table: within a shared run the same one for every job that asks for key, else a new one.
+
+    A job that reads the table only once, and so has no use for storing it
+    outside a run, says so with ``read_often``.
+    """
+    run = _RUN.get()
+    if run is None:
+        return reliable_checkpoint(build()) if read_often else build()
+    if key not in run.tables:
+        run.tables[key] = reliable_checkpoint(build())
+    return run.tables[key]
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for the written tables of one job run, under the checkpoint root."""
-    root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/lendlens-runs/{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh folder for the written tables of one job, in the shared run if there is one, else under the checkpoint root."""
+    run = _RUN.get()
+    base = run.folder if run else f"{checkpoint_root(spark).rstrip('/')}/lendlens-runs"
+    return f"{base}/{name}-{uuid.uuid4().hex[:12]}"

@@ -133,16 +133,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def table_versions(spark: SparkSession, data_dir: str, names: list[str]) -> int:
-    """A number that changes when a file of the named tables is added, removed or rewritten."""
-    version = 0
-    for name in names:
-        if table_exists(spark, data_dir, name):
-            files = spark.read.parquet(table_path(data_dir, name)).select(
-                "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-            total = files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0]
-            version = hash((version, name, total))
-    return version
+def table_versions(spark: SparkSession, data_dir: str, names: list[str]) -> str:
+    """A short text that changes when a file of the named tables is added, removed or rewritten.
+
+    Files are listed, not read.
+    """
+    paths = [table_path(data_dir, n) for n in names if table_exists(spark, data_dir, n)]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths).select("path", "length", "modificationTime")
+    total = files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0]
+    return f"{int(total or 0) % (1 << 64):016x}"
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:

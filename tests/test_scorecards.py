@@ -54,7 +54,7 @@ def test_bins_woe_and_points_fit_together(spark):
 
 
 def test_the_logistic_fit_has_no_slope_left(spark):
-    step = property_lending._step(spark, BOOK)
+    step = property_lending.step_scorecard(spark, BOOK)
     split = rows(property_lending.scored_portfolio_union, spark)
     data = rows(property_lending.woe_transform, spark).merge(split, on="facility_id")
     labels = ingest._t(spark, BOOK, "property_loans").select("facility_id", "default_12m").toPandas()
@@ -117,7 +117,7 @@ def test_reports_and_combined_feed_cover_both_lines(spark):
 def test_a_changed_table_gives_a_new_property_fit(spark, tmp_path):
     for name in ("property_loans", "property_markets"):
         ingest._t(spark, sf_dir("0.001"), name).write.parquet(f"{tmp_path}/{name}.parquet")
-    before = property_lending._fit(spark, str(tmp_path))[0]
-    assert property_lending._fit(spark, str(tmp_path))[0] == before
+    before = property_lending.saved_scorecard(spark, str(tmp_path))
+    assert property_lending.saved_scorecard(spark, str(tmp_path)) == before
     ingest._t(spark, sf_dir("0.01"), "property_loans").write.mode("overwrite").parquet(f"{tmp_path}/property_loans.parquet")
-    assert property_lending._fit(spark, str(tmp_path))[0] != before
+    assert property_lending.saved_scorecard(spark, str(tmp_path)) != before
