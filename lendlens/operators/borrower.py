@@ -7,7 +7,7 @@ borrower key without any risk of a hot group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlens.functions.exprs import clip, lit_double, pos_or_zero, safe_div
@@ -91,6 +91,12 @@ def distinct_bank_months(bank: DataFrame) -> DataFrame:
     return bank.repartition("borrower_id").dropDuplicates(["borrower_id", "month_index"])
 
 
+def conduct_flag() -> Column:
+    """Green, Amber or Red from the columns months_overdrawn and nsf_count_12m."""
+    return (F.when((F.col("months_overdrawn") <= 1) & (F.col("nsf_count_12m") == 0), "Green")
+            .when((F.col("months_overdrawn") <= 3) & (F.col("nsf_count_12m") <= 2), "Amber").otherwise("Red"))
+
+
 def bank_statement_summary(bank: DataFrame) -> DataFrame:
     agg = distinct_bank_months(bank).groupBy("borrower_id").agg(
         F.count(F.lit(1)).alias("bank_statement_months"),
@@ -104,13 +110,11 @@ def bank_statement_summary(bank: DataFrame) -> DataFrame:
         F.sum("nsf_count").alias("nsf_count_12m"),
         F.stddev_samp("monthly_credits").alias("credit_sd"),
         F.max("utilisation_pct").alias("peak_utilisation"))
-    flag = (F.when((F.col("months_overdrawn") <= 1) & (F.col("nsf_count_12m") == 0), "Green")
-            .when((F.col("months_overdrawn") <= 3) & (F.col("nsf_count_12m") <= 2), "Amber").otherwise("Red"))
     return agg.withColumns({
         "credit_turnover_cv": F.coalesce(safe_div("credit_sd", "avg_monthly_credits"), lit_double(0.0)),
         "avg_end_balance_to_turnover": F.coalesce(safe_div("avg_end_balance", "avg_monthly_credits"),
                                                   lit_double(0.0)),
-        "conduct_flag": flag,
+        "conduct_flag": conduct_flag(),
     }).select(*BANK_SUMMARY_COLUMNS)
 
 
@@ -160,11 +164,13 @@ def policy_gap_features(uw: DataFrame) -> DataFrame:
          + pos_or_zero(lit_double(2.0) - c("counterparty_strength_score")) / lit_double(2.0)).alias("contingent_gap"))
 
 
+def borrowing_base_share(top_5: Column, aged: Column, dilution: Column) -> Column:
+    return clip(lit_double(0.88) - lit_double(0.20) * top_5 - lit_double(0.45) * aged - lit_double(0.30) * dilution, 0.35, 0.92)
+
+
 def eligible_receivables(uw: DataFrame) -> DataFrame:
     """Borrowing-base share from concentration, ageing and dilution, clipped; null when any input is null."""
-    share = clip(lit_double(0.88) - lit_double(0.20) * F.col("top_5_debtor_concentration_pct")
-                 - lit_double(0.45) * F.col("aged_receivables_90dpd_pct")
-                 - lit_double(0.30) * F.col("dilution_pct"), 0.35, 0.92)
+    share = borrowing_base_share(F.col("top_5_debtor_concentration_pct"), F.col("aged_receivables_90dpd_pct"), F.col("dilution_pct"))
     out = uw.withColumn("borrowing_base_share", share)
     return out.select("borrower_id", "borrowing_base_share",
                       (F.col("borrowing_base_share") * F.col("debtor_book_value")).alias("borrowing_base"))

@@ -17,14 +17,14 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlens.functions.exprs import lit_double
 from lendlens.operators import binning, validation
 from lendlens.operators.ranking import smallest_share
 from lendlens.operators.validation import auc_gini, band_of, score_factor, score_from_pd, score_offset
-from lendlens.session import checkpoint_root, reliable_checkpoint
+from lendlens.session import lasting_folder, reliable_checkpoint
 from lendlens.sources.sinks import write_table
 from lendlens.sources.tables import path_exists
 
@@ -32,31 +32,46 @@ TEST_SHARE = 0.3
 DEFAULT_SEED = 42
 
 
+def in_smallest_share(keys: DataFrame, key_col: str, label_col: str, share: float, seed: int) -> Column:
+    """Whether a row's key is among the ``share`` of its label class with the smallest hashes of (seed, key).
+
+    The cut points come from counts over ``keys``; the condition holds for any
+    table with the same two columns.
+    """
+    hashed = F.xxhash64(F.lit(seed), F.col(key_col).cast("string"))
+    inside = F.lit(False)
+    for label, (bits, last) in smallest_share(keys.select(label_col, hashed.alias("_h")), label_col, "_h", share).items():
+        inside = inside | (F.col(label_col).eqNullSafe(F.lit(label)) & (F.shiftrightunsigned(hashed, 64 - bits) <= last))
+    return inside
+
+
 def stratified_split(df: DataFrame, key_col: str, label_col: str, seed: int = DEFAULT_SEED,
                      test_share: float = TEST_SHARE, population: DataFrame | None = None) -> DataFrame:
     """Tag rows train / test, ``test_share`` of each label class (rounded) going to test.
 
-    Membership depends only on the seed and the key: those with the smallest
-    64-bit hashes of (seed, key) in their class are test. Adding rows only moves
-    existing ones when the cut point passes them. The cut points come from
-    counts over ``population``, the same keys and labels without other columns
-    where df is dear to compute; the split itself is a projection.
+    Membership depends only on the seed and the key. Adding rows only moves
+    existing ones when the cut point passes them. ``population`` holds the same
+    keys and labels without other columns, for where df is dear to compute; the
+    split itself is a projection.
     """
-    hashed = F.xxhash64(F.lit(seed), F.col(key_col).cast("string"))
-    keys = df if population is None else population
-    cuts = smallest_share(keys.select(label_col, hashed.alias("_h")), label_col, "_h", test_share)
-    test = F.lit(False)
-    for label, (bits, last) in cuts.items():
-        test = test | (F.col(label_col).eqNullSafe(F.lit(label)) & (F.shiftrightunsigned(hashed, 64 - bits) <= last))
+    test = in_smallest_share(df if population is None else population, key_col, label_col, test_share, seed)
     return df.withColumn("data_split", F.when(test, "test").otherwise("train"))
 
 
+def stratified_folds(df: DataFrame, key_col: str, label_col: str, folds: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add fold, 1 to ``folds``, by hash of (seed, key); within a class the folds' sizes differ by at most one."""
+    fold = F.lit(1)
+    for k in range(1, folds):
+        fold = fold + (~in_smallest_share(df, key_col, label_col, k / folds, seed)).cast("int")
+    return df.withColumn("fold", fold)
+
+
 @dataclass
 class LogisticModel:
     intercept: float
     coefficients: dict[str, float]
 
-    def linear(self, prefix: str = "woe_") -> F.Column:
+    def linear(self, prefix: str = "woe_") -> Column:
         expr = lit_double(self.intercept)
         for f, b in self.coefficients.items():
             expr = expr + lit_double(b) * F.col(prefix + f)
@@ -210,12 +225,12 @@ def write_fit_tables(card: Scorecard, scored: DataFrame, key_col: str, ks_col: s
 
 
 def saved_scorecard(spark: SparkSession, name: str, version: str, fit: Callable[[str], None]) -> str:
-    """The folder of a named scorecard, under the checkpoint root; ``fit`` fills it if no session has done so yet.
+    """The folder of a named scorecard; ``fit`` fills it if no session has done so yet.
 
     ``version`` stands for the tables behind the fit, so changed tables lead to
-    a new scorecard.
+    a new scorecard. It lies below ``spark.checkpoint.dir`` and stays there.
     """
-    folder = f"{checkpoint_root(spark).rstrip('/')}/lendlens-scorecards/{name}-{version}"
+    folder = f"{lasting_folder(spark)}/lendlens-scorecards/{name}-{version}"
     if not path_exists(spark, f"{folder}/terms"):
         fit(folder)
     return folder

@@ -92,6 +92,23 @@ def auc_gini(labelled: DataFrame, score_col: str = "pd", target_col: str = "defa
                          auc.alias("auc"), (lit_double(2.0) * auc - lit_double(1.0)).alias("gini"))
 
 
+def grouped_auc(labelled: DataFrame, group_cols: Sequence[str], score_col: str, target_col: str = "default_12m") -> DataFrame:
+    """The AUC of ``auc_gini`` within each group, as ``auc``; null without bads or goods.
+
+    All groups share one ranking. Within a group, ranks count from its first row.
+    """
+    rows = labelled.select(*group_cols, F.col(score_col).cast("double").alias("_s"), F.col(target_col).cast("long").alias("_y"))
+    ties = value_ranks(rows.groupBy(*group_cols, "_s").agg(F.sum("_y").alias("_bads"), F.count(F.lit(1)).alias("_n")),
+                       [*group_cols, "_s"], "_n", "_lo", "_hi")
+    wide = "decimal(19,0)"
+    sums = ties.groupBy(*group_cols).agg(
+        F.sum("_n").alias("_n"), F.sum("_bads").alias("_b"), (F.min("_lo") - 1).cast(wide).alias("_before"),
+        F.sum(F.col("_bads").cast(wide) * (F.col("_lo") + F.col("_hi")).cast(wide)).alias("_twice"))
+    b = F.col("_b").cast("double")
+    mid_ranks = (F.col("_twice") - 2 * F.col("_b").cast(wide) * F.col("_before")).cast("double") / 2.0
+    return sums.select(*group_cols, F.try_divide(mid_ranks - b * (b + 1.0) / 2.0, b * (F.col("_n") - b)).alias("auc"))
+
+
 def decile_table(labelled: DataFrame, score_col: str = "pd", key_col: str = "facility_id",
                  target_col: str = "default_12m", n_bins: int = 10) -> DataFrame:
     """Rank deciles: decile = max(1, ceil(k (r - 1) / (n - 1))), rank r ascending by score then key."""

@@ -23,7 +23,7 @@ from lendlens.operators.benchmarks import listed_benchmarks as listed_bm
 from lendlens.operators.eligibility import eligibility_checks, with_product_terms
 from lendlens.operators.validation import band_of
 from lendlens.plans.ingest import sql_truthy_text
-from lendlens.session import run_folder, shared_table
+from lendlens.session import run_folder, shared_run, shared_table
 from lendlens.sources import reference as ref
 from lendlens.sources.bureau import latest_bureau_report
 from lendlens.sources.sinks import write_table
@@ -213,7 +213,12 @@ def scorecard_fit(spark, data_dir):
 
 def policy_frame(spark, data_dir) -> DataFrame:
     """Scored borrowers with their terms, conduct and eligibility, ready for the policy rules."""
-    return with_product_terms(scored_borrowers(spark, data_dir).drop(
+    return with_current_terms(scored_borrowers(spark, data_dir))
+
+
+def with_current_terms(scored: DataFrame) -> DataFrame:
+    """The product terms of today's rules in place of those stored with the scores."""
+    return with_product_terms(scored.drop(
         "min_years_trading", "min_turnover", "max_turnover", "min_accounting_months", "pricing_addon", "product_ccf",
         "product_family_rule", "funding_rule"))
 
@@ -323,8 +328,8 @@ def cashflow_portfolio_kpis(spark, data_dir):
 def cashflow_rating_run(spark, data_dir, output_dir: str | None = None):
     """Statements, bureau, bank and underwriting data to scores, decisions and final PD, all written."""
     out = output_dir or run_folder(spark, "cashflow_rating_run")
-    layer = final_layer(spark, data_dir)
-    write_table(layer, f"{out}/final_pd_layer")
+    with shared_run(spark):
+        write_table(final_layer(spark, data_dir), f"{out}/final_pd_layer")
     stored = spark.read.parquet(f"{out}/final_pd_layer")
     write_table(fp.weighted_summary(stored.withColumn("product_type", F.col("product_family")),
                                     ["product_type", "facility_type"], "recommended_limit",
@@ -345,9 +350,7 @@ def final_pd_rebuild(spark, data_dir, calibration_scalar: float = 1.10, as_of_da
     """
     out = output_dir or run_folder(spark, "final_pd_rebuild")
     scored = spark.read.parquet(saved_scores) if saved_scores else scored_borrowers(spark, data_dir)
-    f = with_product_terms(scored.drop("min_years_trading", "min_turnover", "max_turnover", "min_accounting_months",
-                                       "pricing_addon", "product_ccf", "product_family_rule", "funding_rule"))
-    f = po.limit_sizing(f)
+    f = po.limit_sizing(with_current_terms(scored))
     layer = fp.cashflow_final_pd(fp.conduct_signals(f), calibration_scalar=calibration_scalar, as_of_date=as_of_date)
     write_table(layer.select(*FINAL_COLUMNS), f"{out}/final_pd_layer")
     stored = spark.read.parquet(f"{out}/final_pd_layer")

@@ -154,18 +154,31 @@ def listed_benchmarks(spark, data_dir):
     return listed(spark, data_dir)
 
 
-def receivables_borrowing_base(spark, data_dir, as_of_date: str = "2025-06-30"):
-    """Each seller's open debtor book, its ageing, concentration and dilution, and the borrowing base they allow."""
+def customer_debts(invoices: DataFrame, as_of_date: str) -> DataFrame:
+    """Per seller and customer: open invoices and their amount, the part aged over 90 days, diluted and billed amounts."""
     c, zero = F.col, F.lit(0.0)
-    rows = clean_invoices(spark, data_dir).withColumn(
+    rows = invoices.withColumn(
         "open", (c("invoice_amount") > 0) & c("payment_date").isNull() & ~c("dilution")
         & ~F.coalesce(F.lower("status").contains("written off"), F.lit(False)))
     aged = F.datediff(F.lit(as_of_date).cast("date"), "due_date") > 90
-    customers = rows.groupBy("seller_borrower_id", "customer_id").agg(
+    return rows.groupBy("seller_borrower_id", "customer_id").agg(
+        F.count_if("open").alias("open_invoices"),
         F.sum(F.when(c("open"), c("invoice_amount")).otherwise(zero)).alias("owed"),
         F.sum(F.when(c("open") & aged, c("invoice_amount")).otherwise(zero)).alias("aged"),
         F.sum(F.when(c("dilution"), F.abs("invoice_amount")).otherwise(zero)).alias("diluted"),
         F.sum(F.abs("invoice_amount")).alias("billed"))
+
+
+def largest_debtors(customers: DataFrame, how_many: int) -> DataFrame:
+    """The customers that owe each seller most, with their place from 1."""
+    place = F.row_number().over(Window.partitionBy("seller_borrower_id").orderBy(F.desc("owed"), "customer_id"))
+    return customers.select("seller_borrower_id", "customer_id", "owed").withColumn("place", place).where(F.col("place") <= how_many)
+
+
+def receivables_borrowing_base(spark, data_dir, as_of_date: str = "2025-06-30"):
+    """Each seller's open debtor book, its ageing, concentration and dilution, and the borrowing base they allow."""
+    c = F.col
+    customers = customer_debts(clean_invoices(spark, data_dir), as_of_date)
     place = F.row_number().over(Window.partitionBy("seller_borrower_id").orderBy(F.desc("owed"), "customer_id"))
     sellers = customers.withColumn("place", place).groupBy(c("seller_borrower_id").alias("borrower_id")).agg(
         F.sum("owed").alias("debtor_book_value"), F.sum("aged").alias("aged"), F.sum("diluted").alias("diluted"),
@@ -528,17 +541,17 @@ kept AS (
   WHERE invoice_amount IS NOT NULL AND due IS NOT NULL)
 """
 
-_SQL_INVOICE_CTE = _SQL_CANON + ",\n" + _SQL_INVOICE_BODY
+SQL_INVOICE_CTE = _SQL_CANON + ",\n" + _SQL_INVOICE_BODY
 
 INVOICE_INGEST_SQL = f"""
-WITH {_SQL_INVOICE_CTE}
+WITH {SQL_INVOICE_CTE}
 SELECT invoice_id, seller_borrower_id, customer_id, invoice_amount, due_date, payment_date, status, delay_days,
   delay_days > 0 AS late, delay_days > 90 AS severe, dilution, industry, versions, updated_at
 FROM kept
 """
 
 CUSTOMER_CONCENTRATION_SQL = f"""
-WITH {_SQL_INVOICE_CTE},
+WITH {SQL_INVOICE_CTE},
 per_customer AS (SELECT industry, customer_id, sum(invoice_amount) AS v FROM kept GROUP BY ALL),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY industry ORDER BY v DESC, customer_id) AS rn,
                   sum(v) OVER (PARTITION BY industry) AS total_value FROM per_customer)
@@ -664,7 +677,7 @@ FROM conduct GROUP BY industry
 """
 
 INVOICE_BENCHMARKS_SQL = f"""
-WITH {_SQL_INVOICE_CTE},
+WITH {SQL_INVOICE_CTE},
 per_customer AS (SELECT industry, customer_id, sum(invoice_amount) AS v FROM kept GROUP BY ALL),
 top AS (SELECT industry, CASE WHEN sum(v) = 0 THEN NULL ELSE max(v) / sum(v) END AS top_customer_share
         FROM per_customer GROUP BY industry)
@@ -678,7 +691,7 @@ FROM kept JOIN top USING (industry) GROUP BY industry
 """
 
 APPROX_INVOICE_CUSTOMER_COUNTS_SQL = f"""
-WITH {_SQL_INVOICE_CTE}
+WITH {SQL_INVOICE_CTE}
 SELECT industry, seller_borrower_id, count(*) AS invoices, CAST(count(DISTINCT customer_id) AS DOUBLE)
   AS approx_customers
 FROM kept GROUP BY industry, seller_borrower_id
@@ -866,7 +879,7 @@ FROM property_markets
 
 
 RECEIVABLES_BORROWING_BASE_SQL = f"""
-WITH {_SQL_INVOICE_CTE},
+WITH {SQL_INVOICE_CTE},
 owing AS (SELECT *, invoice_amount > 0 AND payment_date IS NULL AND NOT dilution
             AND coalesce(lower(status) NOT LIKE '%written off%', true) AS is_open FROM kept),
 per_customer AS (SELECT seller_borrower_id, customer_id, sum(invoice_amount) AS v FROM owing WHERE is_open GROUP BY ALL),

@@ -64,6 +64,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def lasting_folder(spark: SparkSession) -> str:
+    """The folder for what later sessions read again: the configured one itself, not this session's part of it."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    return (configured or checkpoint_root(spark)).rstrip("/")
+
+
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise df as a Parquet table in the shared checkpoint folder and read it back.
 
