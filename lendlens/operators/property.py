@@ -19,15 +19,16 @@ STAGE_WEIGHTS = {"early stage": 0.20, "mid stage": 0.12, "practical completion":
 UNKNOWN_STAGE_WEIGHT = 0.08
 # Exit-risk bands by signal floor, highest first.
 EXIT_BANDS = ((2.10, "High"), (1.30, "Elevated"), (0.70, "Medium"))
-MACRO_HOUSING_RISK_SCORE = 1.75
 
 MATCHED_COLUMNS = ("region", "property_segment", "region_group", "region_risk_score", "market_softness_score",
                    "cycle_stage", "region_risk_band", "market_softness_band")
 
 
-def reference_join(loans: DataFrame, markets: DataFrame) -> DataFrame:
+def reference_join(loans: DataFrame, markets: DataFrame, housing_risk_score: float) -> DataFrame:
     """Attach market attributes: exact (segment, region), else the segment's first region, else the first row.
 
+    ``housing_risk_score`` describes the arrears environment of all loans.
+
     The market table comes from the user, so Spark broadcasts it only if it is small.
     """
     mk = markets.dropDuplicates(["property_segment", "region"])
@@ -49,7 +50,7 @@ def reference_join(loans: DataFrame, markets: DataFrame) -> DataFrame:
         chosen.region_group.alias("region_group"), chosen.region_risk_score.alias("region_risk_score"),
         chosen.market_softness_score.alias("market_softness_score"), chosen.cycle_stage.alias("cycle_stage"),
         chosen.region_risk_band.alias("region_risk_band"), chosen.market_softness_band.alias("market_softness_band"),
-        lit_double(MACRO_HOUSING_RISK_SCORE).alias("macro_housing_risk_score"), level.alias("match_level"))
+        lit_double(housing_risk_score).alias("macro_housing_risk_score"), level.alias("match_level"))
 
 
 def stage_weight(stage) -> F.Column:

@@ -28,7 +28,7 @@ from lendlens.sources import reference as ref
 from lendlens.sources.bureau import latest_bureau_report
 from lendlens.sources.sinks import write_table
 from lendlens.sources.statements import merge_statements
-from lendlens.sources.tables import read_table, table_versions
+from lendlens.sources.tables import RUN_SCHEMAS, read_table, table_path, table_versions
 
 # The 40 candidate features of the cash-flow scorecard.
 CATEGORICAL_FEATURES = ["product_family", "funding_type", "facility_type", "security_type", "eligibility_status",
@@ -363,15 +363,25 @@ def final_pd_rebuild(spark, data_dir, calibration_scalar: float = 1.10, as_of_da
     return stored
 
 
+# Columns that saved scores must have; policy columns may be missing.
+SCORE_COLUMNS = ("facility_id", "borrower_id", "product_family", "facility_type", "industry", "score", "score_band", "predicted_pd")
+
+
 def scored_portfolio_reload(spark, data_dir, calibration_scalar: float = fp.CASHFLOW_SCALAR):
     """Final PD restated from the latest saved run, train and test rows alike, without fitting anything.
 
-    Saved columns come back as saved; for the final PD alone, a missing PD, flag
-    or number of arrears days counts as 0.
+    Saved columns come back as saved, a missing policy column as nulls; for the
+    final PD alone, a missing PD, flag or number of arrears days counts as 0.
+    Without run dates all rows are of one run.
     """
-    saved = _t(spark, data_dir, "saved_scores")
+    path, schema = table_path(data_dir, "saved_scores"), RUN_SCHEMAS["saved_scores"]
+    given = set(spark.read.parquet(path).columns)
+    missing = [c for c in SCORE_COLUMNS if c not in given]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    saved = spark.read.schema(schema).parquet(path)  # columns that the table lacks are null
     latest = saved.agg(F.max("run_date")).first()[0]
-    rows = saved.where(F.col("run_date") == latest).dropDuplicates(["facility_id"])
+    rows = saved.where(F.col("run_date").eqNullSafe(F.lit(latest))).dropDuplicates(["facility_id"])
     used = rows.select(
         F.struct("*").alias("saved"), "score_band", F.greatest(F.least(F.coalesce("predicted_pd", F.lit(0.0)), F.lit(1.0)), F.lit(0.0)).alias("predicted_pd"),
         *[(F.coalesce(c, F.lit(0)) == 1).alias(c) for c in ("watchlist_flag", "policy_override_flag")],

@@ -21,7 +21,7 @@ from lendlens.operators import scorecard as sc
 from lendlens.session import run_folder
 from lendlens.sources import reference as ref
 from lendlens.sources.sinks import write_table
-from lendlens.sources.tables import read_table, table_exists, table_versions
+from lendlens.sources.tables import read_table, table_exists, table_path, table_versions
 
 CATEGORICAL_FEATURES = ["product_type", "loan_purpose", "security_type", "property_segment", "region_group",
                         "completion_stage_clean", "exit_risk_band"]
@@ -30,6 +30,8 @@ NUMERIC_FEATURES = ["region_risk_score", "market_softness_score", "macro_housing
                     "guarantor_support_flag", "watchlist_flag", "policy_override_flag"]
 FALLBACK_TOP = 12
 
+ARREARS_TABLE = "property_arrears_environment"
+
 STEP_NUMERIC = ["current_lvr", "ltc", "dscr", "interest_cover", "presales_ratio", "arrears_days"]
 STEP_CATEGORICAL = ["product_type", "loan_purpose", "security_type", "property_segment", "completion_stage"]
 
@@ -38,21 +40,43 @@ def _t(spark, d, name):
     return read_table(spark, d, name)
 
 
-def markets(spark, data_dir) -> DataFrame:
-    m = _t(spark, data_dir, "property_markets") if table_exists(spark, data_dir, "property_markets") else None
-    return ref.reference_table_scan(spark, m)
+def supplied(spark, data_dir, name: str) -> DataFrame | None:
+    return _t(spark, data_dir, name) if table_exists(spark, data_dir, name) else None
+
+
+def with_markets(spark, data_dir) -> DataFrame:
+    """Loans with the attributes of their market and the arrears environment."""
+    markets = ref.reference_table_scan(spark, supplied(spark, data_dir, "property_markets"))
+    return pr.reference_join(_t(spark, data_dir, "property_loans"), markets, ref.housing_risk_score(supplied(spark, data_dir, ARREARS_TABLE)))
+
+
+def property_reference_provenance(spark, data_dir):
+    """For each reference set of the property line: supplied or built-in defaults, how many rows, and from where."""
+    markets, overlays, arrears = (supplied(spark, data_dir, t) for t in ("property_markets", "downturn_overlays", ARREARS_TABLE))
+    sets = [("property_region_risk", "property_markets", markets, len(ref.DEFAULT_PROPERTY_SEGMENTS)),
+            ("property_cycle", "property_markets", markets, len(ref.DEFAULT_PROPERTY_SEGMENTS)),
+            ("property_downturn_overlays", "downturn_overlays", None if overlays is None else ref.clean_scenarios(overlays), len(ref.DEFAULT_SCENARIOS)),
+            ("property_arrears_environment", ARREARS_TABLE, arrears, 1)]
+    rows = []
+    for name, table, df, defaults in sets:
+        records = 0 if df is None else df.count()
+        loaded = records > 0 or (name == ARREARS_TABLE and df is not None)
+        score = ref.housing_risk_score(df) if name == ARREARS_TABLE else None
+        note = f"{table} as supplied" if records else f"{table} has no rows; a cautious score is used" if loaded else f"{table} has no usable rows; built-in defaults are used"
+        rows.append((name, "loaded" if loaded else "fallback", records if loaded else defaults,
+                     table_path(data_dir, table) if loaded else "", note, score))
+    return spark.createDataFrame(rows, "dataset_name string, status string, records_loaded bigint, source_path string, notes string, "
+                                       "macro_housing_risk_score double")
 
 
 def enriched_loans(spark, data_dir) -> DataFrame:
     """Loans with matched market attributes, exit-risk band and risk flags."""
-    loans = _t(spark, data_dir, "property_loans")
-    joined = pr.reference_join(loans, markets(spark, data_dir))
-    return pr.property_risk_flags(pr.exit_risk_band(joined)).withColumn(
+    return pr.property_risk_flags(pr.exit_risk_band(with_markets(spark, data_dir))).withColumn(
         "completion_stage_clean", F.lower(collapse_spaces(F.col("completion_stage"))))
 
 
 def property_reference_join(spark, data_dir):
-    return pr.reference_join(_t(spark, data_dir, "property_loans"), markets(spark, data_dir)).select(
+    return with_markets(spark, data_dir).select(
         "facility_id", "matched_region", "matched_segment", "region_group", "region_risk_score",
         "market_softness_score", "cycle_stage", "macro_housing_risk_score", "match_level")
 
@@ -67,7 +91,7 @@ def property_risk_flags(spark, data_dir):
 
 # --- production scorecard ---------------------------------------------------------
 
-_INPUTS = ["property_loans", "property_markets"]
+_INPUTS = ["property_loans", "property_markets", ARREARS_TABLE]
 
 
 def saved_scorecard(spark: SparkSession, data_dir: str) -> str:

@@ -165,6 +165,18 @@ def reference_table_scan(spark: SparkSession, markets: DataFrame | None) -> Data
     return default_markets(spark).withColumn("source", F.lit("default"))
 
 
+DEFAULT_HOUSING_RISK_SCORE = 1.75
+EMPTY_HOUSING_RISK_SCORE = 2.20  # an arrears table was supplied, but says nothing
+
+
+def housing_risk_score(arrears: DataFrame | None) -> float:
+    """The arrears environment's score: the supplied one, or a default where the table or its value is missing."""
+    if arrears is None:
+        return DEFAULT_HOUSING_RISK_SCORE
+    score = arrears.agg(F.max("macro_housing_risk_score")).first()[0]
+    return EMPTY_HOUSING_RISK_SCORE if score is None else score
+
+
 def property_segment_reference(region_risk: DataFrame, cycle: DataFrame) -> DataFrame:
     """Region risk joined to cycle data on (region, segment); cycle date and note fall back to the region's."""
     r = region_risk.alias("r")

@@ -98,6 +98,11 @@ RUN_SCHEMAS: dict[str, T.StructType] = {
         ("all_in_rate_pct", D)),
 }
 
+# Tables that a book may lack.
+OPTIONAL_SCHEMAS: dict[str, T.StructType] = {
+    "property_arrears_environment": _schema(("macro_housing_risk_score", D)),
+}
+
 # Files of other parties, landed as rows: one CSV file each, whose folder names its layout.
 LANDED_SCHEMAS: dict[str, T.StructType] = {
     "outside_csv": _schema(("file_id", L), ("folder", S), ("file_name", S), ("content", S)),
@@ -126,7 +131,7 @@ def table_exists(spark: SparkSession, data_dir: str, name: str) -> bool:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of the book with its declared schema; a column that the table lacks is an error."""
     path = table_path(data_dir, name)
-    schema = (SCHEMAS | RUN_SCHEMAS | LANDED_SCHEMAS)[name]
+    schema = (SCHEMAS | RUN_SCHEMAS | OPTIONAL_SCHEMAS | LANDED_SCHEMAS)[name]
     missing = sorted(set(schema.names) - set(spark.read.parquet(path).columns))
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
