@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlens.session import reliable_checkpoint, run_folder
+from lendlens.session import run_folder
 from lendlens.sources import foreign
 from lendlens.sources.sinks import write_table
 from lendlens.sources.tables import read_table
@@ -19,7 +19,7 @@ def outside_csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     out = output_dir or run_folder(spark, "outside_csv_scan")
     files = read_table(spark, data_dir, "outside_csv")
-    parsed = reliable_checkpoint(foreign.parse_files(files))
+    parsed = foreign.parse_files(files)
     conformed = (("statements", foreign.company_statements(parsed), "revenue"),
                  ("transactions", foreign.transactions(parsed), "amount"),
                  ("invoices", foreign.receivables(parsed), "invoice_amount"))

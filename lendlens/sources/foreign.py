@@ -3,10 +3,10 @@
 Outside data (published company accounts, bank transaction dumps, receivables
 exports) arrives as CSV files, each with its own header. The files are held as
 rows of a table: (file_id, folder, file_name, content), where ``folder`` names
-the layout: companies, transactions or invoices. ``parse_files`` turns each text
-into records in the task that reads it, with the cells in the order of the
-layout's fields; everything after that is column logic. One file is parsed by
-one task, so a file has to fit into that task's memory as text.
+the layout: companies, transactions or invoices. ``parse_files`` cuts each text
+into pieces between two records and spreads them, so that many tasks parse a
+large file. The cells of a record come in the order of the layout's fields;
+everything after that is column logic.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from __future__ import annotations
 import csv
 import io
 import os
+import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain, islice
 
@@ -25,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlens.functions.industry import canonical_industry, clean_industry_text
+from lendlens.session import reliable_checkpoint
 from lendlens.sources import invoices, ledger
 from lendlens.sources.tables import LANDED_SCHEMAS
 
@@ -87,9 +89,14 @@ COMPANY_AMOUNTS = ("revenue", "ebitda", "ebit", "operating_cash_flow", "current_
                    "total_debt", "interest_expense", "cash", "debtors", "inventory", "net_worth")
 
 TEMPLATE_PREFIX = "template_"
+PIECE_SCHEMA = "file_id bigint, folder string, source_file string, piece bigint, header string, text string"
 PARSED_SCHEMA = ("file_id bigint, folder string, source_file string, record bigint, readable boolean, "
                  "missing array<string>, cells array<string>")
 RECORDS_PER_BATCH = 10_000
+PIECE_CHARS = 4 << 20
+RECORDS_PER_PIECE = 1 << 32  # room for the record numbers of one piece
+# A quoted cell starts where a cell starts; quotes elsewhere are ordinary text.
+QUOTED_CELL = re.compile(r'(?<![^,\r\n])"[^"]*(?:""[^"]*)*"?')
 
 
 def read_csv_folder(spark: SparkSession, path: str, layout: str) -> DataFrame:
@@ -120,40 +127,83 @@ def csv_records(text: str) -> Iterator[list[str]]:
     return (r for r in rows if len(r) > 1 or (r and r[0].strip()))
 
 
-def parse_file(file_id: int, folder: str, file_name: str, content: str | None) -> Iterator[tuple]:
-    """One row about the file (record 0), then one per record if no required column is missing.
-
-    A file is unreadable if it is blank or if a record has more cells than the header.
+def cut_records(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
+    """Consecutive pieces of a CSV text of at least ``size`` characters, each but the last ending with a record."""
+    first = at = 0
+    for start, end in chain(((m.start(), m.end()) for m in QUOTED_CELL.finditer(text)), [(len(text), len(text))]):
+        while (line_end := text.find("\n", max(at, first + size - 1), start)) >= 0:
+            yield text[first: line_end + 1]
+            first = line_end + 1
+        at = end
+    yield text[first:]
+
+
+def cut_file(file_id: int, folder: str, file_name: str, content: str | None, size: int = PIECE_CHARS) -> Iterator[tuple]:
+    """The pieces of a file, numbered from 0; those after the first carry the header beside them."""
+    header = None
+    for piece, part in enumerate(cut_records((content or "").removeprefix("\ufeff"), size)):
+        names = next(csv_records(part), None) if header is None else None
+        if header is None and names is None:
+            continue  # blank lines before the header
+        yield file_id, folder, file_name, piece, header, part
+        if names:
+            line = io.StringIO(newline="")
+            csv.writer(line).writerow(names)
+            header = line.getvalue()
+    if header is None:
+        yield file_id, folder, file_name, 0, None, ""
+
+
+def parse_piece(file_id: int, folder: str, file_name: str, piece: int, header: str | None, text: str) -> Iterator[tuple]:
+    """One row about the piece (record 0), then one per record if no required column is missing.
+
+    The piece of a blank file is unreadable, and one with a record that has more
+    cells than the header.
     """
-    about = (file_id, folder, file_name)
-    records = csv_records(content or "")
-    header = next(records, None)
-    if header is None or any(len(r) > len(header) for r in records):
+    about, whole = (file_id, folder, file_name), (header or "") + text
+    records = csv_records(whole)
+    names = next(records, None)
+    if names is None or any(len(r) > len(names) for r in records):
         yield *about, 0, False, None, None
         return
     layout = LAYOUTS.get(folder, Layout({}, {}))
-    places = {field: pick_column(header, names) for field, names in layout.aliases.items()}
+    places = {field: pick_column(names, aliases) for field, aliases in layout.aliases.items()}
     missing = [name for field, name in layout.required.items() if places[field] is None]
     yield *about, 0, True, missing, None
     if missing or not places:
         return
     absent = {"company_name": os.path.splitext(file_name)[0], "period": "Latest"}
-    for n, r in enumerate(islice(csv_records(content), 1, None), start=1):
+    for n, r in enumerate(islice(csv_records(whole), 1, None), start=1 + piece * RECORDS_PER_PIECE):
         yield *about, n, True, None, [absent.get(field) if at is None else (r[at] or None) if at < len(r) else None
                                       for field, at in places.items()]
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """The records of every file that is no template, one row each, and one row (record 0) about each file."""
-    names = [c.split()[0] for c in PARSED_SCHEMA.split(", ")]
+def _flat_map(df: DataFrame, rows_of: Callable[..., Iterator[tuple]], schema: str, batch_rows: int) -> DataFrame:
+    names = [c.split()[0] for c in schema.split(", ")]
 
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = chain.from_iterable(parse_file(*f) for b in batches for f in b.itertuples(index=False, name=None))
-        while chunk := list(islice(rows, RECORDS_PER_BATCH)):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = chain.from_iterable(rows_of(*r) for b in batches for r in b.astype(object).where(b.notna(), None).itertuples(index=False, name=None))
+        while chunk := list(islice(rows, batch_rows)):
             yield pd.DataFrame(chunk, columns=names)
 
-    return (files.where(~F.col("file_name").startswith(TEMPLATE_PREFIX))
-            .select("file_id", "folder", "file_name", "content").mapInPandas(parse, PARSED_SCHEMA))
+    return df.mapInPandas(run, schema)
+
+
+def parse_files(files: DataFrame, piece_chars: int = PIECE_CHARS) -> DataFrame:
+    """The records of every file that is no template, one row each, and one row (record 0) about each file.
+
+    A record's number grows along its file; numbers skip ahead where a new piece
+    begins. The parsed records are stored, because a file with one unreadable
+    piece is unreadable as a whole.
+    """
+    given = files.where(~F.col("file_name").startswith(TEMPLATE_PREFIX)).select("file_id", "folder", "file_name", "content")
+    pieces = _flat_map(given, lambda *f: cut_file(*f, piece_chars), PIECE_SCHEMA, 4).repartition("file_id", "piece")
+    parsed = reliable_checkpoint(_flat_map(pieces, parse_piece, PARSED_SCHEMA, RECORDS_PER_BATCH))
+    about = parsed.where("record = 0").groupBy("file_id", "folder", "source_file").agg(F.min("readable").alias("readable"), F.first("missing", True).alias("missing"))
+    records = parsed.where("record > 0").join(about.where("NOT readable").select("file_id"), "file_id", "left_anti")
+    return records.unionByName(about.select(
+        "file_id", "folder", "source_file", F.lit(0).cast("long").alias("record"), "readable", F.when(F.col("readable"), F.col("missing")).alias("missing"),
+        F.lit(None).cast("array<string>").alias("cells")))
 
 
 def _records(parsed: DataFrame, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """CSV files of other parties: headers, records, the conformed layouts and the report per file."""
 
 import os
+import random
 import tempfile
 
 import pytest
@@ -96,3 +97,23 @@ def test_stored_files_add_up(spark, folder):
     companies = sum(r.records_loaded for r in report if r.folder == "companies")
     assert {r.status for r in report} <= {"template", "unreadable", "skipped", "loaded"}
     assert companies == outside.financials_standardise(spark, f"{data_root()}/{folder}").count() > 0
+
+
+def test_pieces_hold_the_same_records_as_the_whole_text():
+    """Made-up texts with quotes at every odd place, cut after every few characters."""
+    rng = random.Random(6)
+    cells = ["a", "12", "", '"x,y"', '"two\nlines"', '"say ""hi""\r\n"', '5" pipe', '"end"more"', " "]
+    for _ in range(300):
+        text = "".join(rng.choice(cells) + rng.choice([",", ",", "\n", "\r\n", "\n\n"]) for _ in range(rng.randint(0, 40)))
+        pieces = list(foreign.cut_records(text, rng.choice([1, 7, 50])))
+        assert "".join(pieces) == text
+        assert [r for p in pieces for r in foreign.csv_records(p)] == list(foreign.csv_records(text))
+
+
+def test_a_large_file_is_parsed_in_pieces(spark):
+    blank_start = (13, "invoices", "late.csv", "\n" * 50 + "total,due_date\n5,2024-01-01\n" * 2)
+    files = spark.createDataFrame([*FILES, blank_start], "file_id bigint, folder string, file_name string, content string")
+    parts = ["file_id", "readable", "missing", "cells"]
+    whole, cut = foreign.parse_files(files), foreign.parse_files(files, piece_chars=20)
+    assert sorted(map(str, whole.select(*parts).collect())) == sorted(map(str, cut.select(*parts).collect()))
+    assert cut.agg({"record": "max"}).first()[0] > foreign.RECORDS_PER_PIECE
