@@ -35,6 +35,8 @@ ITEMS_PER_PASS = 100_000
 UNITS = """mm cm m km inch inches ft feet foot yard yards mile miles mg g kg gram grams ton tons tonnes lb lbs pound
 pounds oz ounce ounces ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours day days
 week weeks month months year years percent degree degrees dollar dollars euro euros cent cents mph kmh w kw v""".split()
+NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
+eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen""".split()
 PLAIN_WORDS = """a about after all also an and any are as at because before both but by can could did do does during each either
 every few first for from had has have he her here his how however i if in into is it its let many more most my neither no not
 now of on one or our out over she should since so some than that the their then there these they this those though through to
@@ -57,7 +59,8 @@ def _small_letters() -> np.ndarray:
 
 
 _SMALL_LETTERS = _small_letters()
-_UNIT_HASHES, _PLAIN_HASHES = np.sort(_hash_of(UNITS)), np.sort(_hash_of(PLAIN_WORDS))
+_IS_CAPITAL = np.arange(1 << 16, dtype=np.uint16) != _SMALL_LETTERS
+_UNIT_HASHES, _PLAIN_HASHES, _NUMBER_HASHES = (np.sort(_hash_of(words)) for words in (UNITS, PLAIN_WORDS, NUMBER_WORDS))
 NUMBER, NAME, UNIT = _hash_of(["<number>", "<name>", "<unit>"])
 
 
@@ -88,8 +91,9 @@ def templates(part: Slice) -> list[Template]:
     A sure name is a capitalised word that does not start a sentence and is not
     in capitals throughout. A possible name may start a sentence, but is none of
     the plain words that often do. Names in a row are one name. Digits joined by
-    a point or comma are one number. A unit is a known unit word right after a
-    number.
+    a point or comma are one number, and so are number words in a row. A unit is
+    a known unit word right after a number. Capitals are those of all scripts
+    whose letters take at most two bytes.
     """
     found = tokens(part, PUNCTUATION_CLASSES)
     data, starts, ends = part.data, found.starts, found.ends
@@ -97,12 +101,15 @@ def templates(part: Slice) -> list[Template]:
     if not len(starts):
         return [Template(contents, contents, np.zeros(0, bool), np.zeros(0, bool), found.first)] * 3
     text = found.documents()
-    lead, after = data[starts], data[np.minimum(starts + 1, len(data) - 1)]
+    lead, after, third, fourth = (data[np.minimum(starts + k, len(data) - 1)] for k in range(4))
     mark = PUNCTUATION_CLASSES[lead] == 2
     digits = np.concatenate([[0], np.cumsum((data >= 48) & (data <= 57))])
-    number = digits[ends] > digits[starts]
-    capital = (lead >= 65) & (lead <= 90) | (lead == 0xC3) & (after >= 0x80) & (after <= 0x9E)
-    shouted = (ends - starts > 1) & (after >= 65) & (after <= 90)
+    spelled = np.isin(contents, _NUMBER_HASHES)
+    number = (digits[ends] > digits[starts]) | spelled
+    wide = _IS_CAPITAL[lead.astype(np.uint16) << 8 | after]  # a capital of two bytes
+    capital = (lead >= 65) & (lead <= 90) | wide
+    shouted = (ends - starts > 1) & (after >= 65) & (after <= 90) & ~wide
+    shouted |= (ends - starts > 3) & wide & _IS_CAPITAL[third.astype(np.uint16) << 8 | fourth]
 
     previous = np.arange(-1, len(starts) - 1)
     begins = np.ones(len(starts), dtype=bool)
@@ -117,7 +124,7 @@ def templates(part: Slice) -> list[Template]:
 
     def reading(name: np.ndarray) -> Template:
         continues = np.zeros(len(starts), dtype=bool)
-        continues[1:] = name[1:] & name[:-1] & ~begins[1:]
+        continues[1:] = (name[1:] & name[:-1] | spelled[1:] & spelled[:-1]) & ~begins[1:]
         silent = mark.copy()
         silent[:-1] |= continues[1:]
         continues[2:] |= joined
@@ -148,7 +155,7 @@ class Windows:
         for found in parts:
             for a, b in zip(found.first[:-1], found.first[1:], strict=True):
                 size = min(window, b - a)
-                own = gram_hashes(found.tokens[a:b], size) if size >= MIN_ITEM_TOKENS else found.tokens[:0]
+                own = gram_hashes(found.tokens[a:b], size) if size else found.tokens[:0]
                 hashes.append(own)
                 items.append(np.full(len(own), len(self.items)))
                 places.append(np.arange(len(own)))
@@ -174,6 +181,8 @@ class Windows:
             some = np.flatnonzero(known[own >> shift])
             low = np.searchsorted(hashes, own[some])
             same = (hashes[np.minimum(low, len(hashes) - 1)] == own[some]) & (text[some] == text[some + size - 1])
+            if size < MIN_ITEM_TOKENS:
+                same &= np.diff(found.first)[text[some]] == size
             some, low = some[same], low[same]
             high = np.searchsorted(hashes, own[some], side="right")
             for at, first, last in zip(some.tolist(), low, high, strict=True):
@@ -259,8 +268,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, items_per_pass: int
     Of an item's readings and occurrences the best is given: one that reaches min_share and
     min_consistent if there is one, then the largest share.
     The benchmark is held in memory items_per_pass items at a time; a larger one
-    takes more passes over the documents. Items of fewer than four template
-    tokens and null texts match nothing.
+    takes more passes over the documents. An item of fewer than four template
+    tokens only matches a text that holds nothing else; null texts match nothing.
     """
     items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
     passes = max(1, -(-items.count() // items_per_pass))

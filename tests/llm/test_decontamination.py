@@ -34,6 +34,14 @@ def test_names_that_open_sentences_and_copies_in_other_case_are_found(spark):
     assert [[x["item_id"] for x in out[k]] for k in range(6)] == [[2], [2], [1], [1], [3], []]
 
 
+def test_number_words_and_names_of_other_scripts_are_values(spark):
+    # Questions made up for this test.
+    russian = "Когда Иван пришёл в школу, у него было 12 яблок. Потом Иван отдал 5 яблок, и Анна купила ещё 3 груши. Сколько яблок осталось у него?"
+    spelled = QUESTION.replace("12", "nine").replace(" 5 ", " twenty two ").replace("3.5 km", "four miles").replace("Anna", "Li")
+    out = leaks(spark, [spelled, russian.replace("Иван", "Олег").replace("Анна", "Ольга").replace("12", "40"), russian.upper()], [(1, QUESTION), (2, russian)])
+    assert [[x["item_id"] for x in out[k]] for k in range(3)] == [[1], [2], [2]]
+
+
 def test_each_occurrence_is_judged_on_its_own(spark):
     def variant(k):  # made-up values
         return (QUESTION.replace("12", str(70 + k)).replace(" 5 ", f" {20 + k} ").replace("Tom Reed", f"Mr{'abcdef'[k]}")
@@ -45,7 +53,9 @@ def test_each_occurrence_is_judged_on_its_own(spark):
 def test_short_null_and_repeated_items(spark):
     items = [(1, "what is the capital city"), (2, None), (None, "one two three four five"), (4, "ok"), (1, "what is the capital city")]
     out = leaks(spark, ["so what is the capital city then", "ok", "one two three four five"], items)
-    assert [[x["item_id"] for x in out[k]] for k in range(3)] == [[1], [], [None]]
+    assert [[x["item_id"] for x in out[k]] for k in range(3)] == [[1], [4], [None]]
+    out = leaks(spark, ["Ok.", "ok then", "that is ok", ""], items)  # a short item is only found where it is the whole text
+    assert [[x["item_id"] for x in out[k]] for k in range(4)] == [[4], [], [], []]
     assert leaks(spark, ["what is the capital city"], [(5, None)]) == {0: []}
 
 
