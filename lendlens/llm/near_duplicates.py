@@ -205,8 +205,8 @@ def near_duplicate_components(docs: DataFrame, min_pct: int = MIN_SIMILARITY_PCT
         lambda table: _links(table, min_pct), "a long, b long"))
     group = components(tried.where("linked").select("a", "b").unionAll(final))
 
-    # Every document follows the representative of its own set.
-    equal = named.groupBy(*same_set).agg(F.min("doc_id").alias("r"))
+    # Every document follows the representative of its own set. That table is stored, so Spark can split the copies of one text.
+    equal = reliable_checkpoint(named.groupBy(*same_set).agg(F.min("doc_id").alias("r")))
     placed = (sketches.join(equal, same_set, "left").withColumn("r", F.coalesce("r", "doc_id"))
               .join(group.select(F.col("node").alias("r"), "component"), "r", "left"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "r"))
