@@ -1,3 +1,4 @@
+import itertools
 import math
 import random
 import re
@@ -8,7 +9,6 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from lendlens.llm import language_model as lm
-from lendlens.llm.chunks import pack
 
 
 def test_seating_follows_the_restaurant_process():
@@ -21,22 +21,23 @@ def test_seating_follows_the_restaurant_process():
         assert drawn.min() >= 1 and drawn.max() <= n and abs(drawn.mean() / mean - 1) < 0.05
 
 
-def test_probabilities_of_all_words_add_up_to_one():
-    rng = np.random.default_rng(3)
-    words = np.sort(rng.integers(0, 2 ** 63, 50, dtype=np.uint64))
-    counts = rng.geometric(0.2, 50 * 8).astype(np.int64)
-    own = lm.Words({"bucket": 0, "words": words.tobytes(), "sizes": pack(np.full(50, 8)),
-                    "contexts": pack(np.tile(np.arange(8, dtype=np.uint16), 50)), "counts": pack(counts)})
-    corpus = lm.Corpus(np.bincount(own.contexts, own.counts, lm.CONTEXTS), 50, 0.7, 0.6)
-    history = [own.first()]
-    for _ in range(lm.SWEEPS):
-        history.append(own.sweep(corpus, history)[0])
-    _, likely, left = own.sweep(corpus, history)
-    kept = history[lm.SKIPPED_SWEEPS + 1:]
-    assert abs(likely.sum() + np.mean([h.parent(corpus, 0, 0) for h in kept]) - 1) < 1e-9
-    tables = np.mean([h.tables for h in kept], axis=0)
-    mass = np.bincount(own.contexts, left, lm.CONTEXTS) + lm.STRENGTH + corpus.discount * tables
-    assert np.allclose(mass[:8], lm.STRENGTH + corpus.customers[:8])
+def test_probabilities_of_all_texts_add_up_to_one(spark):
+    """Texts of up to six words over the vocabulary and one unknown word hold nearly all of the probability."""
+    learned = ["", "", "a", "a", "b", "a b", "b", "", "b a", "a a"] * 4
+    texts = [" ".join(t) for n in range(7) for t in itertools.product(("a", "b", "other"), repeat=n)]
+    docs = spark.createDataFrame([(k, t, k < len(learned)) for k, t in enumerate(learned + texts)], "doc_id long, text string, learn boolean")
+    out = lm.score_texts(docs, F.col("learn"), chunk_bytes=2000).where("not document.learn").select("score").collect()
+    assert len(out) == len(texts) and 0.98 < sum(10 ** r["score"] for r in out) < 1 + 1e-6
+
+
+def test_every_previous_word_has_its_own_restaurant(spark):
+    """Each of many words is always followed by the same other word, so the follower is nearly certain wherever it stands."""
+    rng = random.Random(9)
+    rows = [(k, " ".join(f"x{w} y{w}" for w in rng.choices(range(20_000), k=200)), True) for k in range(1000)]
+    rows += [(2000, "x7 y7 x8 y8 x9 y9", False), (2001, "x7 y8 x8 y9 x9 y7", False)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
+    score = {r["document"]["doc_id"]: r["score"] for r in lm.score_texts(docs, F.col("learn"), chunk_bytes=300_000).where("not document.learn").collect()}
+    assert score[2000] - score[2001] > 3 * 3
 
 
 def test_counts_equal_a_plain_reading_and_the_model_predicts_unseen_text(spark):
