@@ -1,8 +1,8 @@
 """Toxicity scores from two Kneser-Ney language models, one of toxic and one of ordinary text.
 
-Both models discount every count and back off to word counts that they share,
-in which a word counts only as far as it was discounted. An expression too rare
-to judge is therefore about as likely under either. A text is as toxic as the toxic model
+Both models discount every count and back off to continuation counts that they
+share: the number of different words that a word follows in either class. An
+expression too rare to judge is therefore about as likely under either. A text is as toxic as the toxic model
 finds it likelier than the ordinary one, per word: over the whole text, and
 over its most telling short passages, so that length neither hides an insult
 nor makes one up. A logistic curve fitted on texts that the models have not
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lendlens.llm.text import PUNCTUATION_CLASSES, gram_hashes, text_slices, word_hashes
 
 TRAINING_TEXTS_PER_CLASS = 3000
-DISCOUNT = 3.0
+DISCOUNT = 4.0
 PASSAGE_WORDS = 4
 CUT_OFF = 0.3
 
@@ -89,7 +89,8 @@ class ClassModels:
         for k, s in enumerate(seen):
             times[k, np.searchsorted(vocabulary, s[0])] = s[1]
         total = times.sum(axis=1, keepdims=True) + 1
-        shared = np.minimum(times, discount).sum(axis=0) + 0.5
+        different = np.unique(np.concatenate([s[2] for s in seen]), return_index=True)[1]
+        shared = np.bincount(np.searchsorted(vocabulary, np.concatenate([s[5] for s in seen])[different]), minlength=size) + 0.5
         shared /= shared.sum()
         single = np.maximum(times - discount, 0) / total + (np.minimum(times, discount).sum(axis=1, keepdims=True) + 1) / total * shared
         self.word = _Table(vocabulary, np.log(single[0] / single[1]), 0.0)
@@ -114,7 +115,12 @@ class ClassModels:
         self.pair = _Table(pairs[telling], difference[telling], np.nan)
 
     def features(self, texts: pa.Array) -> np.ndarray:
-        """Per text: the difference per word over all words, and over its one and its three highest passages."""
+        """Per text: the difference per word over all words, and over its highest passages.
+
+        A passage may start at any word. Of those that start within one
+        passage's length the highest counts, and then the one and the three
+        highest of these.
+        """
         rows = []
         for words, first in _words(texts):
             pairs, at = _pairs(words, first)
@@ -127,9 +133,8 @@ class ClassModels:
                     rows.append((0.0, 0.0, 0.0))
                     continue
                 size = min(PASSAGE_WORDS, b - a)
-                cuts = np.append(np.arange(a, b - size + 1, size), b)
-                passages = np.diff(sums[cuts]) / np.diff(cuts)
-                top = np.sort(passages)[-3:]
+                passages = (sums[a + size: b + 1] - sums[a: b + 1 - size]) / size
+                top = np.sort(np.maximum.reduceat(passages, np.arange(0, len(passages), size)))[-3:]
                 rows.append(((sums[b] - sums[a]) / (b - a), top[-1], top.sum() / 3))
         return np.array(rows).reshape(-1, 3)
 

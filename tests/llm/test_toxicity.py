@@ -1,4 +1,6 @@
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -46,3 +48,29 @@ def test_texts_without_words_and_labels_without_a_class(spark):
     none = toxicity.fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert [r["score"] for r in toxicity.score_toxicity(docs, none).collect()] == [0, 0]
     assert toxicity.score_toxicity(docs.limit(0), none).count() == 0
+
+
+def test_word_models_equal_a_plain_reading():
+    texts, toxic = made_up(150, 3)
+    discount = 2.0
+    model = toxicity.ClassModels(pa.array(texts), toxic, discount)
+    times = [Counter(w for t, y in zip(texts, toxic, strict=True) if y == label for w in set(t.split())) for label in (True, False)]
+    pairs = {pair for t in texts for pair in zip(t.split(), t.split()[1:])}
+    follows = Counter(second for _, second in pairs)  # different words before it, in either class
+    vocabulary = sorted(set(times[0]) | set(times[1]))
+    mass = sum(follows[w] + 0.5 for w in vocabulary)
+    left = [sum(min(n, discount) for n in t.values()) + 1 for t in times]
+
+    def likely(k, word):
+        return (max(times[k][word] - discount, 0) + left[k] * (follows[word] + 0.5) / mass) / (sum(times[k].values()) + 1)
+    (words, _), = toxicity._words(pa.array([" ".join(vocabulary)]))
+    assert np.allclose(model.word(words), [math.log(likely(0, w) / likely(1, w)) for w in vocabulary], atol=1e-5)
+
+
+def test_an_insult_weighs_the_same_wherever_it_stands():
+    texts, toxic = made_up(400, 4)
+    model = toxicity.ClassModels(pa.array(texts), toxic)
+    filler = ["unknown"] * 40
+    shifted = [" ".join([*filler[:k], "insult1", "insult2", *filler[k:]]) for k in range(4, 12)]
+    highest = model.features(pa.array(shifted))[:, 1]
+    assert highest[0] > 0.5 and np.allclose(highest, highest[0], atol=1e-4)
