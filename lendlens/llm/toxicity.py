@@ -79,8 +79,10 @@ class ClassModels:
                 once = _once(found, text[at])
                 pairs.append(found[once])
                 firsts.append(np.stack([hashes[at - 1], hashes[at]])[:, once])
-            joined = np.concatenate(firsts, axis=1) if firsts else np.zeros((2, 0), np.uint64)
             pair, index, count = np.unique(np.concatenate([np.zeros(0, np.uint64), *pairs]), return_index=True, return_counts=True)
+            del pairs  # the driver fits the models, so large arrays go as soon as they have served
+            joined = np.concatenate(firsts, axis=1) if firsts else np.zeros((2, 0), np.uint64)
+            del firsts
             word, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *words]), return_counts=True)
             seen.append((word, times, pair, count, joined[0][index], joined[1][index]))
         vocabulary = np.unique(np.concatenate([s[0] for s in seen]))
@@ -89,8 +91,9 @@ class ClassModels:
         for k, s in enumerate(seen):
             times[k, np.searchsorted(vocabulary, s[0])] = s[1]
         total = times.sum(axis=1, keepdims=True) + 1
-        different = np.unique(np.concatenate([s[2] for s in seen]), return_index=True)[1]
-        shared = np.bincount(np.searchsorted(vocabulary, np.concatenate([s[5] for s in seen])[different]), minlength=size) + 0.5
+        pairs, index = np.unique(np.concatenate([s[2] for s in seen]), return_index=True)
+        before, after = (np.searchsorted(vocabulary, np.concatenate([s[k] for s in seen])[index]) for k in (4, 5))
+        shared = np.bincount(after, minlength=size) + 0.5
         shared /= shared.sum()
         single = np.maximum(times - discount, 0) / total + (np.minimum(times, discount).sum(axis=1, keepdims=True) + 1) / total * shared
         self.word = _Table(vocabulary, np.log(single[0] / single[1]), 0.0)
@@ -103,8 +106,6 @@ class ClassModels:
         left = np.where(context > 0, kinds / np.maximum(context, 1), 1.0)
         self.context = _Table(vocabulary, np.log(left[0] / left[1]), 0.0)
 
-        pairs, index = np.unique(np.concatenate([s[2] for s in seen]), return_index=True)
-        before, after = (np.searchsorted(vocabulary, np.concatenate([s[k] for s in seen])[index]) for k in (4, 5))
         likely = []
         for k, s in enumerate(seen):
             count = np.zeros(len(pairs))
@@ -168,6 +169,7 @@ class ToxicityModel:
         for k in (0, 1):
             rest = ClassModels(texts.filter(pa.array(half != k)), toxic[half != k])
             unseen[half == k] = rest.features(texts.filter(pa.array(half == k)))
+            del rest
         weights = np.where(toxic, toxic_share / toxic.mean(), (1 - toxic_share) / (1 - toxic.mean()))
         self.curve = fit_logistic(unseen, toxic.astype(float), weights)
         self.models = ClassModels(texts, toxic)
