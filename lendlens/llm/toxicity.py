@@ -3,10 +3,12 @@
 Both models discount every count and back off to continuation counts that they
 share: the number of different words that a word follows in either class. An
 expression too rare to judge is therefore about as likely under either. A text is as toxic as the toxic model
-finds it likelier than the ordinary one, per word: over the whole text, and
-over its most telling short passages, so that length neither hides an insult
-nor makes one up. A logistic curve fitted on texts that the models have not
-seen turns the differences into a probability.
+finds it likelier than the ordinary one: per word over the whole text, over its
+most telling short passage, and in its two most telling words, so that neither
+the text around an insult nor a text of a few words hides it. A long text holds
+more words that tell something by chance, so its length counts too. A logistic
+curve fitted on texts that the models have not seen turns all this into a
+probability.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from lendlens.llm.text import PUNCTUATION_CLASSES, gram_hashes, text_slices, wor
 TRAINING_TEXTS_PER_CLASS = 3000
 DISCOUNT = 4.0
 PASSAGE_WORDS = 4
+FEATURES = 5
 CUT_OFF = 0.3
 
 WORDS_ONLY = np.where(PUNCTUATION_CLASSES == 1, PUNCTUATION_CLASSES, 0)
@@ -116,28 +119,30 @@ class ClassModels:
         self.pair = _Table(pairs[telling], difference[telling], np.nan)
 
     def features(self, texts: pa.Array) -> np.ndarray:
-        """Per text: the difference per word over all words, and over its highest passages.
+        """Per text: the difference per word over all words, over the highest passage, of the two highest words, and the log length.
 
-        A passage may start at any word. Of those that start within one
-        passage's length the highest counts, and then the one and the three
-        highest of these.
+        A passage may start at any word. The two words are different ones and
+        count on their own, without the word before them; one that speaks
+        against toxicity counts 0.
         """
         rows = []
         for words, first in _words(texts):
             pairs, at = _pairs(words, first)
-            gain = self.word(words)
+            alone = self.word(words)
+            gain = alone.copy()
             both = self.pair(pairs)
             gain[at] = np.where(np.isnan(both), gain[at] + self.context(words[at - 1]), both)
             sums = np.concatenate([[0], np.cumsum(gain, dtype=np.float64)])
             for a, b in zip(first[:-1], first[1:], strict=True):
                 if a == b:
-                    rows.append((0.0, 0.0, 0.0))
+                    rows.append((0.0,) * FEATURES)
                     continue
                 size = min(PASSAGE_WORDS, b - a)
                 passages = (sums[a + size: b + 1] - sums[a: b + 1 - size]) / size
-                top = np.sort(np.maximum.reduceat(passages, np.arange(0, len(passages), size)))[-3:]
-                rows.append(((sums[b] - sums[a]) / (b - a), top[-1], top.sum() / 3))
-        return np.array(rows).reshape(-1, 3)
+                highest = a + np.argmax(alone[a:b])
+                second = alone[a:b].max(initial=0.0, where=words[a:b] != words[highest])
+                rows.append(((sums[b] - sums[a]) / (b - a), passages.max(), max(alone[highest], 0.0), second, np.log1p(b - a)))
+        return np.array(rows).reshape(-1, FEATURES)
 
 
 def fit_logistic(features: np.ndarray, toxic: np.ndarray, weights: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
@@ -165,7 +170,7 @@ class ToxicityModel:
             half[toxic == label] = np.arange((toxic == label).sum()) % 2
         if min(toxic.sum(), (~toxic).sum()) < 2:
             return
-        unseen = np.zeros((len(toxic), 3))
+        unseen = np.zeros((len(toxic), FEATURES))
         for k in (0, 1):
             rest = ClassModels(texts.filter(pa.array(half != k)), toxic[half != k])
             unseen[half == k] = rest.features(texts.filter(pa.array(half == k)))

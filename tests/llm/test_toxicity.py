@@ -74,3 +74,14 @@ def test_an_insult_weighs_the_same_wherever_it_stands():
     shifted = [" ".join([*filler[:k], "insult1", "insult2", *filler[k:]]) for k in range(4, 12)]
     highest = model.features(pa.array(shifted))[:, 1]
     assert highest[0] > 0.5 and np.allclose(highest, highest[0], atol=1e-4)
+
+
+def test_two_insults_are_enough_in_a_text_of_any_length():
+    texts, toxic = made_up(1200, 5)
+    model = toxicity.ToxicityModel(pa.array(texts), toxic, float(toxic.mean()))
+    plain = [t.split() for t, bad in zip(*made_up(600, 6), strict=True) if not bad]
+    for size in (6, 60, 600):
+        clean = [" ".join(w[:size]) for w in plain if len(w) >= size]
+        insulting = [f"{t} insult1 {t.split()[0]} insult4" for t in clean]
+        assert np.mean(model.scores(pa.array(insulting)) >= toxicity.CUT_OFF) > 0.97
+        assert np.mean(model.scores(pa.array(clean)) < toxicity.CUT_OFF) > 0.95
