@@ -83,11 +83,12 @@ def borrower_base(spark: SparkSession, data_dir: str) -> BorrowerBase:
     stmts = shared_table(("statements", data_dir), lambda: merge_statements(_t(spark, data_dir, "fin_statements")))
     ratios = bo.financial_ratios(stmts)
     fy0 = ratios.where(F.col("period") == "FY0")
-    trends = bo.trend_features(ratios)
+    # a row per borrower each, stored so that no task holds their sorts and hash tables along with those of the joins
+    trends = shared_table(("trends", data_dir), lambda: bo.trend_features(ratios))
     overlay = ref.industry_overlay(spark, ref.industry_score_scan(_t(spark, data_dir, "industry_scores")))
     snapshot = bo.borrower_snapshot(ratios, trends, overlay)
     bureau = latest_bureau_report(_t(spark, data_dir, "bureau_reports"))
-    bank = bo.bank_statement_summary(_t(spark, data_dir, "bank_months"))
+    bank = shared_table(("bank summary", data_dir), lambda: bo.bank_statement_summary(_t(spark, data_dir, "bank_months")))
     uw = _t(spark, data_dir, "underwriting").select("borrower_id", *UNDERWRITING_COLUMNS)
     joined = (snapshot.drop("borrower_name")
               .join(bureau, "borrower_id", "left")

@@ -147,3 +147,8 @@ def test_property_references_say_where_they_come_from(spark, tmp_path):
         read_table(spark, sf_dir("0.001"), table).write.parquet(f"{tmp_path}/{table}.parquet")
     joined = property_lending.property_reference_join(spark, str(tmp_path))
     assert joined.select("macro_housing_risk_score").distinct().collect() == [(2.2,)]
+
+
+def test_features_join_stored_bank_and_trend_summaries(spark):
+    plan = cashflow.borrower_base(spark, BOOK).eligibility._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "month_index" not in plan
