@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlens.functions.exprs import lit_double
-from lendlens.operators.ranking import group_rank, grouped_quantiles
+from lendlens.operators.ranking import counted_quantiles, group_rank
 from lendlens.session import reliable_checkpoint
 
 MAX_BINS = 5
@@ -75,14 +75,15 @@ def fit_bins(df: DataFrame, numeric: list[str], categorical: list[str], max_bins
     if not numeric:
         return list(fitted.values())
     long = df.select(*[F.col(c).cast("double").alias(c) for c in numeric]).unpivot([], list(numeric), "feature", "value")
-    stats = {r["feature"]: r for r in long.groupBy("feature").agg(
-        F.count_distinct("value").alias("nd"), F.min("value").alias("lo"), F.max("value").alias("hi"),
+    counts = reliable_checkpoint(long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("rows")))
+    stats = {r["feature"]: r for r in counts.groupBy("feature").agg(
+        F.count("value").alias("nd"), F.min("value").alias("lo"), F.max("value").alias("hi"),
         F.count_if(F.col("value").isNull()).alias("nulls")).collect()}
     probs = sorted({k / q for q in range(2, max_bins + 1) for k in range(q + 1)})
     many = [f for f, s in stats.items() if s["nd"] > max_bins]
     quant: dict[str, dict[float, float]] = {}
     if many:
-        for r in grouped_quantiles(long.where(F.col("feature").isin(*many)), ["feature"], "value", probs).collect():
+        for r in counted_quantiles(counts.where(F.col("feature").isin(*many)), ["feature"], "value", "rows", probs).collect():
             quant.setdefault(r["feature"], {})[r["q"]] = r["value"]
     for f, s in stats.items():
         edges: list[float] = []

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lendlens.operators import binning
 from lendlens.plans import cashflow, combined, ingest, property_lending
 from tests.conftest import sf_dir
 
@@ -121,3 +122,17 @@ def test_a_changed_table_gives_a_new_property_fit(spark, tmp_path):
     assert property_lending.saved_scorecard(spark, str(tmp_path)) == before
     ingest._t(spark, sf_dir("0.01"), "property_loans").write.mode("overwrite").parquet(f"{tmp_path}/property_loans.parquet")
     assert property_lending.saved_scorecard(spark, str(tmp_path)) != before
+
+
+def test_bins_are_fitted_in_one_pass_over_the_rows(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(400).selectExpr("CAST(id % 40 AS DOUBLE) AS many", "CAST(id % 3 AS DOUBLE) AS few")
+    bins = {b.feature: b.bins for b in binning.fit_bins(rows.mapInArrow(count, rows.schema), ["many", "few"], [])}
+    assert seen.value == 400
+    assert np.allclose([b.upper for b in bins["many"]], np.quantile(np.arange(400) % 40, [0.2, 0.4, 0.6, 0.8, 1])) and len(bins["few"]) == 3
