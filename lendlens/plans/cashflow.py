@@ -86,7 +86,7 @@ def borrower_base(spark: SparkSession, data_dir: str) -> BorrowerBase:
     # a row per borrower each, stored so that no task holds their sorts and hash tables along with those of the joins
     trends = shared_table(("trends", data_dir), lambda: bo.trend_features(ratios))
     overlay = ref.industry_overlay(spark, ref.industry_score_scan(_t(spark, data_dir, "industry_scores")))
-    snapshot = bo.borrower_snapshot(ratios, trends, overlay)
+    snapshot = shared_table(("snapshot", data_dir), lambda: bo.borrower_snapshot(ratios, trends, overlay), read_often=False)
     bureau = latest_bureau_report(_t(spark, data_dir, "bureau_reports"))
     bank = shared_table(("bank summary", data_dir), lambda: bo.bank_statement_summary(_t(spark, data_dir, "bank_months")))
     uw = _t(spark, data_dir, "underwriting").select("borrower_id", *UNDERWRITING_COLUMNS)
@@ -94,7 +94,7 @@ def borrower_base(spark: SparkSession, data_dir: str) -> BorrowerBase:
               .join(bureau, "borrower_id", "left")
               .join(bank, "borrower_id", "left")
               .join(uw, "borrower_id", "left"))
-    elig = eligibility_checks(with_product_terms(joined))
+    elig = shared_table(("eligibility", data_dir), lambda: eligibility_checks(with_product_terms(joined)), read_often=False)
     fills = {c: F.coalesce(F.col(c), F.lit(0)) for c in ZERO_FILLED}
     fills.update({
         "eligibility_status": F.coalesce(F.col("eligibility_status"), F.lit("Eligible")),
@@ -245,11 +245,11 @@ def facility_conditions(spark, data_dir):
 
 
 def policy_overlay(spark, data_dir, cash_rate_pct: float = po.DEFAULT_CASH_RATE_PCT) -> DataFrame:
-    f = policy_frame(spark, data_dir)
-    f = po.risk_based_pricing(f, cash_rate_pct)
-    f = po.limit_sizing(f)
-    f = po.credit_decision(f)
-    return po.facility_conditions(f)
+    def decided() -> DataFrame:
+        f = po.risk_based_pricing(policy_frame(spark, data_dir), cash_rate_pct)
+        return po.facility_conditions(po.credit_decision(po.limit_sizing(f)))
+
+    return shared_table(("policy overlay", data_dir, cash_rate_pct), decided, read_often=False)
 
 
 def attach_policy(spark, data_dir):

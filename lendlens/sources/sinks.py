@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,8 @@ class Publication:
     Tables go to a folder of their own. ``finish`` appends them to the folder's
     manifest, from which readers take the newest version. A run that fails
     before that leaves the version before in place, and versions that somebody
-    still reads are never deleted here.
+    still reads are never deleted here. For readers that do not know the
+    manifest, ``finish`` then replaces a plain copy of each table, at its name.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -47,6 +49,8 @@ class Publication:
     def finish(self) -> None:
         listed = self.spark.createDataFrame(self.rows, "output string, rows long, path string").withColumn("published_at", F.current_timestamp())
         listed.coalesce(1).write.mode("append").parquet(f"{self.folder}/manifest")
+        with ThreadPoolExecutor(4) as pool:  # most tables are small, so their jobs run side by side
+            list(pool.map(lambda t: write_table(self.spark.read.parquet(f"{self.folder}/{t[2]}"), f"{self.folder}/{t[0]}"), self.rows))
 
 
 def published(spark: SparkSession, folder: str) -> DataFrame:

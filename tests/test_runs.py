@@ -152,3 +152,11 @@ def test_property_references_say_where_they_come_from(spark, tmp_path):
 def test_features_join_stored_bank_and_trend_summaries(spark):
     plan = cashflow.borrower_base(spark, BOOK).eligibility._jdf.queryExecution().optimizedPlan().toString()
     assert "Window" not in plan and "month_index" not in plan
+
+
+def test_jobs_of_a_run_assemble_the_features_once(spark, monkeypatch):
+    calls, plain = [], cashflow.eligibility_checks
+    monkeypatch.setattr(cashflow, "eligibility_checks", lambda df: calls.append(1) or plain(df))
+    with shared_run(spark):
+        assert cashflow.feature_assembly(spark, BOOK).count() == cashflow.product_eligibility(spark, BOOK).count()
+    assert len(calls) == 1
