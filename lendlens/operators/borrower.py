@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlens.functions.exprs import clip, lit_double, pos_or_zero, safe_div
+from lendlens.session import spread_by_key
 
 RATIO_COLUMNS = ("ebitda_margin", "ebit_margin", "ocf_margin", "free_cash_flow_margin", "requested_limit_to_revenue",
                  "debt_to_ebitda", "debt_to_cashflow", "current_ratio", "quick_ratio", "icr", "dscr", "fccr",
@@ -88,7 +89,7 @@ BANK_SUMMARY_COLUMNS = ("borrower_id", "bank_statement_months", "avg_monthly_cre
 
 def distinct_bank_months(bank: DataFrame) -> DataFrame:
     """Repeated statement months count once; partitioned by borrower so later per-borrower work reuses it."""
-    return bank.repartition("borrower_id").dropDuplicates(["borrower_id", "month_index"])
+    return spread_by_key(bank, "borrower_id").dropDuplicates(["borrower_id", "month_index"])
 
 
 def conduct_flag() -> Column:

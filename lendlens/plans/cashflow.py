@@ -22,8 +22,8 @@ from lendlens.operators import scorecard as sc
 from lendlens.operators.benchmarks import listed_benchmarks as listed_bm
 from lendlens.operators.eligibility import eligibility_checks, with_product_terms
 from lendlens.operators.validation import band_of
-from lendlens.plans.ingest import sql_truthy_text
-from lendlens.session import run_folder, shared_run, shared_table
+from lendlens.plans.ingest import sql_truthy_text, statements
+from lendlens.session import run_folder, shared_run, shared_table, spread_by_key
 from lendlens.sources import reference as ref
 from lendlens.sources.bureau import latest_bureau_report
 from lendlens.sources.sinks import write_table
@@ -80,14 +80,16 @@ def _t(spark, d, name):
 
 def borrower_base(spark: SparkSession, data_dir: str) -> BorrowerBase:
     # the merged statements feed ratios, trends, the snapshot and the benchmarks: stored once, read by each
-    stmts = shared_table(("statements", data_dir), lambda: merge_statements(_t(spark, data_dir, "fin_statements")))
+    stmts = statements(spark, data_dir)
     ratios = bo.financial_ratios(stmts)
+    by_borrower = spread_by_key(ratios, "borrower_id")
     fy0 = ratios.where(F.col("period") == "FY0")
     # a row per borrower each, stored so that no task holds their sorts and hash tables along with those of the joins
-    trends = shared_table(("trends", data_dir), lambda: bo.trend_features(ratios))
+    trends = shared_table(("trends", data_dir), lambda: bo.trend_features(by_borrower))
     overlay = ref.industry_overlay(spark, ref.industry_score_scan(_t(spark, data_dir, "industry_scores")))
-    snapshot = shared_table(("snapshot", data_dir), lambda: bo.borrower_snapshot(ratios, trends, overlay), read_often=False)
-    bureau = latest_bureau_report(_t(spark, data_dir, "bureau_reports"))
+    snapshot = shared_table(("snapshot", data_dir), lambda: bo.borrower_snapshot(by_borrower, trends, overlay), read_often=False)
+    bureau = shared_table(("bureau", data_dir), lambda: latest_bureau_report(
+        spread_by_key(_t(spark, data_dir, "bureau_reports"), "borrower_id")))
     bank = shared_table(("bank summary", data_dir), lambda: bo.bank_statement_summary(_t(spark, data_dir, "bank_months")))
     uw = _t(spark, data_dir, "underwriting").select("borrower_id", *UNDERWRITING_COLUMNS)
     joined = (snapshot.drop("borrower_name")

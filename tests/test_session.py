@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from lendlens.session import reliable_checkpoint
+from lendlens.session import reliable_checkpoint, spread_by_key
 
 
 def test_stored_frame_round_trips(spark):
@@ -18,3 +18,12 @@ def test_void_column_falls_back_to_checkpoint(spark):
     out = reliable_checkpoint(df)
     assert out.count() == 3
     assert out.where(F.col("nothing").isNull()).count() == 3
+
+
+def test_tasks_hold_no_more_rows_when_a_table_grows(spark):
+    def largest_task(rows: int) -> int:
+        dealt = spread_by_key(spark.range(rows), "id", rows_per_task=100)
+        return dealt.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+    assert largest_task(20_000) < 1.5 * largest_task(2_000) < 300
+    assert spread_by_key(spark.range(20_000), "id", rows_per_task=100).distinct().count() == 20_000
