@@ -87,12 +87,13 @@ def borrower_base(spark: SparkSession, data_dir: str) -> BorrowerBase:
     # a row per borrower each, stored so that no task holds their sorts and hash tables along with those of the joins
     trends = shared_table(("trends", data_dir), lambda: bo.trend_features(by_borrower))
     overlay = ref.industry_overlay(spark, ref.industry_score_scan(_t(spark, data_dir, "industry_scores")))
-    snapshot = shared_table(("snapshot", data_dir), lambda: bo.borrower_snapshot(by_borrower, trends, overlay), read_often=False)
+    snapshot = shared_table(("snapshot", data_dir), lambda: bo.borrower_snapshot(by_borrower, trends, overlay))
     bureau = shared_table(("bureau", data_dir), lambda: latest_bureau_report(
         spread_by_key(_t(spark, data_dir, "bureau_reports"), "borrower_id")))
     bank = shared_table(("bank summary", data_dir), lambda: bo.bank_statement_summary(_t(spark, data_dir, "bank_months")))
     uw = _t(spark, data_dir, "underwriting").select("borrower_id", *UNDERWRITING_COLUMNS)
-    joined = (snapshot.drop("borrower_name")
+    # stored tables have lost their tasks: the snapshot sets the number for the joins, the others are shuffled to match
+    joined = (spread_by_key(snapshot.drop("borrower_name"), "borrower_id")
               .join(bureau, "borrower_id", "left")
               .join(bank, "borrower_id", "left")
               .join(uw, "borrower_id", "left"))

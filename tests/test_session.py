@@ -1,8 +1,12 @@
 """Lineage cuts: a stored frame reads back the same rows and schema, void columns included."""
 
+from functools import partial
+
 from pyspark.sql import functions as F
 
-from lendlens.session import reliable_checkpoint, spread_by_key
+from lendlens.plans import cashflow
+from lendlens.session import reliable_checkpoint, shared_run, spread_by_key
+from lendlens.sources.tables import SCHEMAS
 
 
 def test_stored_frame_round_trips(spark):
@@ -27,3 +31,20 @@ def test_tasks_hold_no_more_rows_when_a_table_grows(spark):
 
     assert largest_task(20_000) < 1.5 * largest_task(2_000) < 300
     assert spread_by_key(spark.range(20_000), "id", rows_per_task=100).distinct().count() == 20_000
+
+
+def test_borrower_join_spreads_over_more_tasks_when_the_book_grows(spark, tmp_path, monkeypatch):
+    def book_of(name: str, **given) -> None:
+        nothing = {f.name: F.lit(None).cast(f.dataType) for f in SCHEMAS[name]}
+        rows = spark.range(2_000).select(*[given.get(c, e).cast(SCHEMAS[name][c].dataType).alias(c) for c, e in nothing.items()])
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+
+    book_of("fin_statements", borrower_id=F.col("id"), period=F.lit("FY0"), facility_type=F.lit("Bank Guarantee"))
+    for name in ("bureau_reports", "bank_months", "underwriting"):
+        book_of(name, borrower_id=F.col("id"))
+    book_of("industry_scores", industry_name=F.lit("Retail Trade"))
+    monkeypatch.setattr(cashflow, "spread_by_key", partial(spread_by_key, rows_per_task=100))
+    with shared_run(spark):
+        joined = cashflow.borrower_base(spark, str(tmp_path)).eligibility
+        tasks = [r["count"] for r in joined.groupBy(F.input_file_name()).count().collect()]  # a task writes one file
+    assert sum(tasks) == 2_000 and max(tasks) < 150
