@@ -188,7 +188,7 @@ def labels(spark, data_dir) -> DataFrame:
 
 def labelled_dataset(spark, data_dir, seed: int = sc.DEFAULT_SEED) -> DataFrame:
     """Borrowers with an FY0 statement and a default label, split 70 / 30 within each class."""
-    b, known = borrower_base(spark, data_dir), labels(spark, data_dir)
+    b, known = borrower_base(spark, data_dir), spread_by_key(labels(spark, data_dir), "borrower_id")
     population = b.statements.where(F.col("period") == "FY0").select("borrower_id").join(known, "borrower_id")
     return sc.stratified_split(b.features.join(known, "borrower_id"), "borrower_id", "default_12m", seed, population=population)
 
