@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlens.functions.exprs import clip, lit_double, pos_or_zero, safe_div
-from lendlens.session import spread_by_key
+from lendlens.session import join_by_key, spread_by_key
 
 RATIO_COLUMNS = ("ebitda_margin", "ebit_margin", "ocf_margin", "free_cash_flow_margin", "requested_limit_to_revenue",
                  "debt_to_ebitda", "debt_to_cashflow", "current_ratio", "quick_ratio", "icr", "dscr", "fccr",
@@ -73,7 +73,7 @@ def borrower_snapshot(ratios: DataFrame, trends: DataFrame, profiles: DataFrame)
     fy0 = ratios.where(F.col("period") == "FY0")
     prof = profiles.select(F.col("industry").alias("canonical_industry"), "industry_risk_score", "risk_level",
                            "industry_overlay_source")
-    return (fy0.join(trends, "borrower_id", "left")
+    return (join_by_key(fy0, "borrower_id", trends)
             .join(F.broadcast(prof), "canonical_industry", "left")
             .withColumns({
                 "facility_id": F.concat(F.lit("CFL-"), F.col("borrower_id").cast("string")),
@@ -128,7 +128,7 @@ def floored_balance(bank: DataFrame, fy0: DataFrame) -> DataFrame:
     """
     months = distinct_bank_months(bank).select("borrower_id", "month_index", "net_cash_movement")
     terms = fy0.select("borrower_id", F.col("requested_limit").alias("_limit"), "cash", "facility_type")
-    joined = months.join(terms, "borrower_id")
+    joined = join_by_key(months, "borrower_id", terms, how="inner")
     w = Window.partitionBy("borrower_id").orderBy("month_index").rowsBetween(Window.unboundedPreceding, 0)
     b0 = F.greatest(lit_double(0.55) * F.coalesce(F.col("cash"), lit_double(0.0)), lit_double(0.02) * F.col("_limit"))
     floor_ = F.when(F.col("facility_type") == "Business Overdraft", -F.col("_limit")).otherwise(

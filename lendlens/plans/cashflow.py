@@ -23,7 +23,7 @@ from lendlens.operators.benchmarks import listed_benchmarks as listed_bm
 from lendlens.operators.eligibility import eligibility_checks, with_product_terms
 from lendlens.operators.validation import band_of
 from lendlens.plans.ingest import sql_truthy_text, statements
-from lendlens.session import run_folder, shared_run, shared_table, spread_by_key
+from lendlens.session import join_by_key, run_folder, shared_run, shared_table, spread_by_key
 from lendlens.sources import reference as ref
 from lendlens.sources.bureau import latest_bureau_report
 from lendlens.sources.sinks import write_table
@@ -93,10 +93,7 @@ def borrower_base(spark: SparkSession, data_dir: str) -> BorrowerBase:
     bank = shared_table(("bank summary", data_dir), lambda: bo.bank_statement_summary(_t(spark, data_dir, "bank_months")))
     uw = _t(spark, data_dir, "underwriting").select("borrower_id", *UNDERWRITING_COLUMNS)
     # stored tables have lost their tasks: the snapshot sets the number for the joins, the others are shuffled to match
-    joined = (spread_by_key(snapshot.drop("borrower_name"), "borrower_id")
-              .join(bureau, "borrower_id", "left")
-              .join(bank, "borrower_id", "left")
-              .join(uw, "borrower_id", "left"))
+    joined = join_by_key(spread_by_key(snapshot.drop("borrower_name"), "borrower_id"), "borrower_id", bureau, bank, uw)
     elig = shared_table(("eligibility", data_dir), lambda: eligibility_checks(with_product_terms(joined)), read_often=False)
     fills = {c: F.coalesce(F.col(c), F.lit(0)) for c in ZERO_FILLED}
     fills.update({
@@ -171,9 +168,8 @@ def benchmark_blend(spark, data_dir):
     scores = ref.industry_score_scan(_t(spark, data_dir, "industry_scores")).select(
         F.col("industry").alias("canonical_industry"), "ebitda_margin_pct_latest")
     bench = ingest.benchmark_fallback_join(spark, data_dir, b.statements).drop("industry")
-    base = (b.features.join(F.broadcast(listed), "canonical_industry", "left")
-            .join(F.broadcast(scores), "canonical_industry", "left")
-            .join(bench, "borrower_id", "left"))
+    base = join_by_key(b.features.join(F.broadcast(listed), "canonical_industry", "left")
+                       .join(F.broadcast(scores), "canonical_industry", "left"), "borrower_id", bench)
     return blend_measures(base).select("borrower_id", F.col("canonical_industry").alias("industry"), *BLEND_COLUMNS)
 
 
@@ -189,8 +185,8 @@ def labels(spark, data_dir) -> DataFrame:
 def labelled_dataset(spark, data_dir, seed: int = sc.DEFAULT_SEED) -> DataFrame:
     """Borrowers with an FY0 statement and a default label, split 70 / 30 within each class."""
     b, known = borrower_base(spark, data_dir), spread_by_key(labels(spark, data_dir), "borrower_id")
-    population = b.statements.where(F.col("period") == "FY0").select("borrower_id").join(known, "borrower_id")
-    return sc.stratified_split(b.features.join(known, "borrower_id"), "borrower_id", "default_12m", seed, population=population)
+    population = join_by_key(b.statements.where(F.col("period") == "FY0").select("borrower_id"), "borrower_id", known, how="inner")
+    return sc.stratified_split(join_by_key(b.features, "borrower_id", known, how="inner"), "borrower_id", "default_12m", seed, population=population)
 
 
 def saved_scorecard(spark: SparkSession, data_dir: str) -> str:
@@ -298,7 +294,7 @@ def final_pd_checks(spark, data_dir):
 def product_family_summary(spark, data_dir):
     b = borrower_base(spark, data_dir)
     labels = _t(spark, data_dir, "default_flags").select("borrower_id", "default_12m")
-    data = b.eligibility.join(labels, "borrower_id")
+    data = join_by_key(b.eligibility, "borrower_id", labels, how="inner")
     return (data.groupBy("product_family", "facility_type", "eligibility_status")
             .agg(F.count(F.lit(1)).alias("borrowers"), F.avg(F.col("default_12m").cast("double")).alias("default_rate"),
                  F.avg("requested_limit").alias("mean_requested_limit")))

@@ -33,18 +33,33 @@ def test_tasks_hold_no_more_rows_when_a_table_grows(spark):
     assert spread_by_key(spark.range(20_000), "id", rows_per_task=100).distinct().count() == 20_000
 
 
-def test_borrower_join_spreads_over_more_tasks_when_the_book_grows(spark, tmp_path, monkeypatch):
+def write_book(spark, folder: str) -> None:
+    """2,000 borrowers, each with one row in every table that their features come from."""
     def book_of(name: str, **given) -> None:
         nothing = {f.name: F.lit(None).cast(f.dataType) for f in SCHEMAS[name]}
         rows = spark.range(2_000).select(*[given.get(c, e).cast(SCHEMAS[name][c].dataType).alias(c) for c, e in nothing.items()])
-        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+        rows.write.parquet(f"{folder}/{name}.parquet")
 
     book_of("fin_statements", borrower_id=F.col("id"), period=F.lit("FY0"), facility_type=F.lit("Bank Guarantee"))
     for name in ("bureau_reports", "bank_months", "underwriting"):
         book_of(name, borrower_id=F.col("id"))
     book_of("industry_scores", industry_name=F.lit("Retail Trade"))
+
+
+def test_borrower_join_spreads_over_more_tasks_when_the_book_grows(spark, tmp_path, monkeypatch):
+    write_book(spark, str(tmp_path))
     monkeypatch.setattr(cashflow, "spread_by_key", partial(spread_by_key, rows_per_task=100))
     with shared_run(spark):
         joined = cashflow.borrower_base(spark, str(tmp_path)).eligibility
         tasks = [r["count"] for r in joined.groupBy(F.input_file_name()).count().collect()]  # a task writes one file
     assert sum(tasks) == 2_000 and max(tasks) < 150
+
+
+def test_no_task_gets_a_whole_borrower_table(spark, tmp_path, capsys):
+    write_book(spark, str(tmp_path))
+    joined = cashflow.borrower_base(spark, str(tmp_path)).eligibility
+    capsys.readouterr()
+    joined.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin [borrower_id" not in plan and plan.count("SortMergeJoin [borrower_id") == 3
+    assert joined.count() == 2_000
